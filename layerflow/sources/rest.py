@@ -20,12 +20,14 @@ the service.
 from __future__ import annotations
 
 import json
+import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,10 @@ from layerflow.functions.json_text import is_json_array, is_json_object, object_
 from layerflow.operators.dedup import latest_per_key
 from layerflow.session import shared_dir
 
+# Fetch functions run in Python workers; ship this module's code with them so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAGE_SIZE = 200
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
