@@ -297,3 +297,16 @@ def run_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     (runs,) = _inputs(spark, source_dir, "job_runs")
     return (runs.select("run_id", *partition_parts("started_at"))
                 .withColumn("partition_path", partition_path("year", "month", "day")))
+
+
+# Reference SQL (DuckDB) for each run's search time.
+RUN_TIMESTAMP_SQL = """
+SELECT run_id, date_trunc('second', timezone('UTC', started_at) - INTERVAL 3 HOUR) AS search_datetime FROM job_runs
+"""
+
+# Reference SQL (DuckDB) for each run's raw partition.
+PARTITION_COLUMNS_SQL = """
+SELECT run_id, CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, CAST(day(t) AS INTEGER) AS day,
+       format('year={}/month={}/day={}', year(t), month(t), day(t)) AS partition_path
+FROM (SELECT run_id, timezone('UTC', started_at) - INTERVAL 3 HOUR AS t FROM job_runs) r
+"""

@@ -121,3 +121,58 @@ def clean_run_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
     cores = sanitize_string("cores")
     return runs.select("run_id", sanitize_string("root_path").alias("root_path_clean"),
                        cores.alias("cores_clean"), digits_as_int(cores).alias("cores_value"))
+
+
+# Reference SQL (DuckDB) for run durations per task and result.
+RUN_DURATION_SQL = """
+SELECT task, result, count(*) AS n_runs,
+       avg(epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS avg_seconds,
+       max(epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS max_seconds
+FROM job_runs WHERE ended_at IS NOT NULL AND result IS NOT NULL
+GROUP BY task, result
+"""
+
+# Reference SQL (DuckDB) for overlapping runs of one dataset (a plain self join; fine for a check).
+OVERLAPPING_RUNS_SQL = """
+SELECT a.run_id AS run_a, b.run_id AS run_b, a.endpoint, a.context,
+       greatest(a.started_at, b.started_at) AS overlap_start,
+       (a.ended_at IS NULL OR b.ended_at IS NULL) AS open_ended
+FROM job_runs a JOIN job_runs b
+  ON a.endpoint = b.endpoint AND a.context = b.context AND a.run_id < b.run_id
+WHERE (a.ended_at IS NULL OR b.started_at < a.ended_at)
+  AND (b.ended_at IS NULL OR a.started_at < b.ended_at)
+  AND (a.ended_at IS NULL OR a.ended_at > a.started_at)
+  AND (b.ended_at IS NULL OR b.ended_at > b.started_at)
+"""
+
+# Reference SQL (DuckDB) for failed first attempts and their retries.
+FAILED_RETRIES_SQL = """
+WITH f AS (SELECT * FROM job_runs WHERE attempt = 1 AND result = 'FAILED'),
+     c AS (SELECT f.run_id, r.run_id AS retry_run_id, r.started_at AS r_start,
+                  row_number() OVER (PARTITION BY f.run_id ORDER BY r.started_at, r.run_id) AS rn
+           FROM f JOIN job_runs r
+             ON r.endpoint = f.endpoint AND r.context = f.context AND r.task = f.task AND r.attempt = 2
+            AND r.started_at > f.started_at AND r.started_at <= f.started_at + INTERVAL 24 HOUR)
+SELECT f.run_id, f.task, c.retry_run_id,
+       CAST(floor((epoch_us(c.r_start) - epoch_us(f.ended_at)) / 1e6) AS BIGINT) AS gap_seconds,
+       CAST(floor((epoch_us(c.r_start) - epoch_us(f.ended_at)) / 1e6) AS BIGINT) >= 60 AS spaced
+FROM f LEFT JOIN c ON c.run_id = f.run_id AND c.rn = 1
+"""
+
+# Reference SQL (DuckDB) for each dataset's restart point.
+RESTART_POINT_SQL = """
+WITH r AS (SELECT *, CAST(timezone('UTC', started_at) - INTERVAL 3 HOUR AS DATE) AS d FROM job_runs),
+     day AS (SELECT endpoint, context, d,
+                    bool_or(task = 'bronze' AND result = 'SUCCESS') AS b,
+                    bool_or(task = 'silver' AND result = 'SUCCESS') AS s,
+                    bool_or(task = 'gold' AND result = 'SUCCESS') AS g
+             FROM r GROUP BY endpoint, context, d),
+     ds AS (SELECT endpoint, context, max(d) AS latest_day, count(*) FILTER (WHERE ended_at IS NULL) AS open_runs
+            FROM r GROUP BY endpoint, context)
+SELECT ds.endpoint, ds.context, ds.latest_day,
+       (SELECT max(d) FROM day x WHERE x.endpoint = ds.endpoint AND x.context = ds.context
+          AND x.b AND x.s AND x.g) AS last_complete_day,
+       CASE WHEN NOT day.b THEN 'bronze' WHEN NOT day.s THEN 'silver' WHEN NOT day.g THEN 'gold' END AS resume_task,
+       ds.open_runs
+FROM ds JOIN day ON day.endpoint = ds.endpoint AND day.context = ds.context AND day.d = ds.latest_day
+"""

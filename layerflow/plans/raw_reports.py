@@ -163,3 +163,23 @@ def compact_raw_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     back = spark.read.schema("file_id string, value string, endpoint string, context string, "
                              "year int, month int, day int").json(root)
     return back.select("endpoint", "context", *PARTITION, "file_id", "value")
+
+
+# Reference SQL (DuckDB) for each raw file's latest write.
+CURRENT_FILES_SQL = """
+SELECT file_path, endpoint, context, year, month, day, landed_at, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY landed_at DESC, value DESC) AS rn
+  FROM raw_lines) t WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB) for writes landing off their partition date.
+LATE_LANDINGS_SQL = """
+SELECT endpoint, context, make_date(year, month, day) AS partition_date, count(*) AS writes,
+       count(*) FILTER (WHERE CAST(timezone('UTC', landed_at) AS DATE) <> make_date(year, month, day)) AS utc_differs,
+       count(*) FILTER (WHERE CAST(timezone('UTC', landed_at) - INTERVAL 3 HOUR AS DATE) > make_date(year, month, day))
+         AS late,
+       CAST(greatest(max(date_diff('day', make_date(year, month, day),
+                                   CAST(timezone('UTC', landed_at) - INTERVAL 3 HOUR AS DATE))), 0) AS INTEGER)
+         AS max_late_days
+FROM raw_lines GROUP BY endpoint, context, make_date(year, month, day)
+"""

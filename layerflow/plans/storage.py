@@ -58,3 +58,46 @@ def storage_by_layer_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def retention_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Data files of silver and gold tables that the 168-hour retention removes."""
     return expired_files(_files(spark, source_dir)).select("file_id", "table_path", "version", "file_name")
+
+
+# Reference SQL (DuckDB) for each table's current version and what it reads.
+TABLE_SCAN_SQL = """
+WITH cur AS (SELECT table_path, max(version) AS v FROM table_files WHERE committed GROUP BY table_path)
+SELECT f.table_path, min(f.layer) AS layer, cur.v AS current_version, count(*) AS n_files,
+       sum(f.row_count) AS total_rows, sum(f.size_bytes) AS total_bytes
+FROM table_files f JOIN cur ON f.table_path = cur.table_path AND f.version = cur.v
+GROUP BY f.table_path, cur.v
+"""
+
+# Reference SQL (DuckDB) for the version history of every stored table.
+VERSION_TIMELINE_SQL = """
+WITH cur AS (SELECT table_path, max(version) AS v FROM table_files WHERE committed GROUP BY table_path)
+SELECT f.table_path, f.version, bool_or(f.committed) AS committed, min(f.written_at) AS written_at,
+       max(f.superseded_at) AS superseded_at, count(*) AS n_files, sum(f.row_count) AS total_rows,
+       sum(f.size_bytes) AS total_bytes, coalesce(f.version = any_value(cur.v), false) AS is_current
+FROM table_files f LEFT JOIN cur ON f.table_path = cur.table_path
+GROUP BY f.table_path, f.version
+"""
+
+# Reference SQL (DuckDB) for live and stale storage per layer.
+STORAGE_BY_LAYER_SQL = """
+WITH cur AS (SELECT table_path, max(version) AS v FROM table_files WHERE committed GROUP BY table_path),
+     f AS (SELECT t.*, coalesce(t.version = cur.v, false) AS live
+           FROM table_files t LEFT JOIN cur ON t.table_path = cur.table_path)
+SELECT layer, count(DISTINCT table_path) AS tables,
+       count(*) FILTER (WHERE live) AS live_files, coalesce(sum(size_bytes) FILTER (WHERE live), 0) AS live_bytes,
+       count(*) FILTER (WHERE NOT live) AS stale_files,
+       coalesce(sum(size_bytes) FILTER (WHERE NOT live), 0) AS stale_bytes
+FROM f GROUP BY layer
+"""
+
+# Reference SQL (DuckDB) for the files that the 168-hour retention removes.
+RETENTION_SWEEP_SQL = """
+WITH s AS (SELECT * FROM table_files WHERE layer IN ('silver', 'gold')),
+     clock AS (SELECT max(written_at) - INTERVAL 168 HOUR AS lim FROM s),
+     cur AS (SELECT table_path, max(version) AS v FROM s WHERE committed GROUP BY table_path)
+SELECT s.file_id, s.table_path, s.version, s.file_name
+FROM s JOIN cur ON s.table_path = cur.table_path, clock
+WHERE s.version < cur.v
+  AND CASE WHEN s.committed THEN s.superseded_at <= clock.lim ELSE s.written_at <= clock.lim END
+"""
