@@ -27,7 +27,7 @@ from layerflow.schemas import DETAIL_FETCHES_SCHEMA, RAW_LINES_SCHEMA, RECORD_CO
 from layerflow.session import new_work_dir
 from layerflow.sources import rest
 from layerflow.sources.inputs import read_input
-from layerflow.sources.raw_zone import RECORD_ORDER, WRITE_ORDER, file_id, parse_files
+from layerflow.sources.raw_zone import RECORD_ORDER, WRITE_ORDER, parse_files
 
 
 # --------------------------------------------------------------------------- helpers
@@ -82,7 +82,8 @@ class BatchVersionedState:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/b{batches[-1]:012d}")
 
 
-FILE_STATE_SCHEMA = T.StructType([f for f in RAW_LINES_SCHEMA.fields] + [T.StructField("path_id", T.StringType())])
+FILE_STATE_SCHEMA = T.StructType([f for f in RAW_LINES_SCHEMA.fields]
+                                 + [T.StructField("parsed_id", T.StringType())])
 
 
 def _record_state_schema(spark: SparkSession) -> T.StructType:
@@ -99,17 +100,25 @@ class RawRecordState:
         self.records = BatchVersionedState(spark, f"{root}/records", _record_state_schema(spark))
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Fold a batch of raw writes in; returns the records of the ids the batch touched."""
+        """Fold a batch of raw writes in; returns the new records of the ids the batch affected.
+
+        Affected ids are the parsed ids of every file the batch wrote, before
+        and after the write, so a file whose body names another id than its
+        path, or that turns malformed, updates the right records.
+        """
         incoming = latest_per_key(batch.select(*RAW_LINES_SCHEMA.fieldNames()), ["file_path"], WRITE_ORDER)
-        incoming = incoming.withColumn("path_id", file_id())
-        files = latest_per_key(self.files.before(batch_id).unionByName(incoming), ["file_path"], WRITE_ORDER)
-        self.files.write(batch_id, files)
+        incoming = parse_files(incoming).select(*RAW_LINES_SCHEMA.fieldNames(), F.col("id").alias("parsed_id"))
+        previous = self.files.before(batch_id)
+        old_ids = previous.join(incoming.select("file_path"), "file_path", "left_semi").select("parsed_id")
+        affected = (incoming.select("parsed_id").unionByName(old_ids)
+                    .filter(F.col("parsed_id").isNotNull()).distinct().withColumnRenamed("parsed_id", "id"))
+        self.files.write(batch_id, latest_per_key(previous.unionByName(incoming), ["file_path"], WRITE_ORDER))
         files = self.files.latest()
-        touched = incoming.select(F.col("path_id").alias("id")).distinct()
-        parsed = parse_files(files.join(touched, files["path_id"] == touched["id"], "left_semi"))
+        candidates = files.join(affected, files["parsed_id"] == affected["id"], "left_semi")
+        parsed = parse_files(candidates.select(*RAW_LINES_SCHEMA.fieldNames()))
         fresh = latest_per_key(parsed.filter(F.col("id").isNotNull()).select(*RECORD_COLUMNS, *RECORD_ORDER),
                                ["id"], RECORD_ORDER)
-        kept = self.records.before(batch_id).join(touched, "id", "left_anti")
+        kept = self.records.before(batch_id).join(affected, "id", "left_anti")
         self.records.write(batch_id, kept.unionByName(fresh))
         return fresh
 
