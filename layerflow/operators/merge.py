@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerflow.session import shared_dir
+
 
 class MergeError(ValueError):
     """Raised for unusable keys or a source that repeats a key."""
@@ -53,7 +55,8 @@ def assert_unique_source(source: DataFrame, keys: list[str]) -> None:
         raise MergeError(f"source repeats merge key {[dup[0][k] for k in keys]}")
 
 
-def upsert_by_key(target: DataFrame, source: DataFrame, keys, check_unique: bool = True) -> DataFrame:
+def upsert_by_key(target: DataFrame, source: DataFrame, keys, check_unique: bool = True,
+                  materialize: bool = True) -> DataFrame:
     """Keyed upsert (update all, insert all, no delete).  Output has the target's columns.
 
     The source must have every target column (extra source columns are
@@ -64,6 +67,11 @@ def upsert_by_key(target: DataFrame, source: DataFrame, keys, check_unique: bool
     if missing:
         raise MergeError(f"source lacks target columns {missing}")
     src = source.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in target.columns])
+    if materialize:
+        # The source feeds the key check and both sides of the plan; computing it once
+        # (written to the shared checkpoint folder) keeps its upstream scan from running three times.
+        shared_dir(src.sparkSession)
+        src = src.checkpoint(eager=True)
     if check_unique:
         assert_unique_source(src, keys)
 

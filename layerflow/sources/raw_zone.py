@@ -19,13 +19,29 @@ WRITE_ORDER = ["landed_at", "value"]
 RECORD_ORDER = ["year", "month", "day", "landed_at", "value"]
 
 
+def _on_or_after(d) -> "F.Column":
+    y, m, dd = F.col("year"), F.col("month"), F.col("day")
+    return (y > d.year) | ((y == d.year) & ((m > d.month) | ((m == d.month) & (dd >= d.day))))
+
+
+def _on_or_before(d) -> "F.Column":
+    y, m, dd = F.col("year"), F.col("month"), F.col("day")
+    return (y < d.year) | ((y == d.year) & ((m < d.month) | ((m == d.month) & (dd <= d.day))))
+
+
 def restrict_dates(raw: DataFrame, from_date=None, to_date=None) -> DataFrame:
-    """Keep partitions dated within [from_date, to_date]; filters on partition columns only."""
-    d = partition_date()
+    """Keep partitions dated within [from_date, to_date] (``datetime.date`` or ISO text).
+
+    The bounds are plain comparisons on the year, month and day columns, so
+    Parquet can skip row groups (and a partitioned layout whole folders).
+    """
+    from datetime import date
     if from_date is not None:
-        raw = raw.filter(d >= F.lit(from_date).cast("date"))
+        d = from_date if isinstance(from_date, date) else date.fromisoformat(str(from_date))
+        raw = raw.filter(_on_or_after(d))
     if to_date is not None:
-        raw = raw.filter(d <= F.lit(to_date).cast("date"))
+        d = to_date if isinstance(to_date, date) else date.fromisoformat(str(to_date))
+        raw = raw.filter(_on_or_before(d))
     return raw
 
 
