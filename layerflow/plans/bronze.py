@@ -310,3 +310,23 @@ SELECT run_id, CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS mo
        format('year={}/month={}/day={}', year(t), month(t), day(t)) AS partition_path
 FROM (SELECT run_id, timezone('UTC', started_at) - INTERVAL 3 HOUR AS t FROM job_runs) r
 """
+
+# Reference SQL (DuckDB) for the pages of each complete listing.
+PAGINATED_SCAN_SQL = """
+WITH ans AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, page
+                                               ORDER BY requested_at DESC, request_id DESC) AS rn
+                 FROM list_pages WHERE status_code = 200) t WHERE rn = 1),
+a AS (SELECT run_id, endpoint, context, page, request_id,
+             coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'ARRAY', false) AS is_arr,
+             CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN json_array_length(body) END END
+               AS n
+      FROM ans),
+e AS (SELECT run_id, min(page) AS end_page FROM a WHERE is_arr AND n = 0 GROUP BY run_id),
+ok AS (SELECT e.run_id, e.end_page,
+              count(DISTINCT a.page) FILTER (WHERE a.is_arr AND a.page >= 1 AND a.page < e.end_page) AS good
+       FROM e LEFT JOIN a ON a.run_id = e.run_id GROUP BY e.run_id, e.end_page)
+SELECT a.run_id, a.endpoint, a.context, a.page, a.request_id, CAST(a.n AS INTEGER) AS n_elements
+FROM a JOIN ok ON a.run_id = ok.run_id AND ok.good = ok.end_page - 1
+WHERE a.page >= 1 AND a.page < ok.end_page
+"""
