@@ -19,8 +19,8 @@ equal ids are all written; an empty table gives empty segments and an empty code
 from __future__ import annotations
 
 import os
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -35,35 +35,72 @@ from layerflow.session import new_work_dir
 END_ID = 2
 TOKENS_PER_OFFSET = 512
 TOKENS_PER_SEGMENT = 1 << 18
-#: Distinct words whose ids a task keeps; beyond it the store starts afresh.
-WORDS_KEPT = 300_000
+#: Distinct words whose ids a worker keeps; beyond it the store starts afresh.
+WORDS_KEPT = 600_000
 SEGMENT_SCHEMA = ("part int, seq int, n_tokens long, doc_ids binary, doc_tokens binary, null_ids int, "
                   "offsets binary, payload binary")
 
 
 class WordEncoder:
-    """Token ids of texts for a tokenizer that never joins characters across white space.
+    """Token ids of texts for a tokenizer that ignores case, splits letters, digits and signs from each
+    other and ends every such piece with a token of its own kind (``...</w>``).
 
-    The ids of a text are then those of its words one after the other, and a word that was met before
-    need not be tokenized again.
+    The ids of a text are those of its pieces one after the other, so a word that was met before need not
+    be tokenized again, and new words of letters only can be tokenized together and told apart afterwards.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.ends_piece = np.zeros(1 << 16, bool)
+        self.ends_piece[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids as little-endian unsigned 16-bit integers."""
-        words = (text or "").encode("utf-8", "replace").split()  # bytes.split knows ASCII white space only
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2")
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 16-bit integers."""
+        split = []
+        for text in texts:
+            data = (text or "").encode("utf-8", "replace")
+            # special tokens are the one thing in which case matters; bytes.split knows ASCII white space only
+            split.append((data if b"<|" in data else data.lower()).split())
         if len(self.known) > WORDS_KEPT:
             self.known = {}
-        missing = [w for w in set(words) if w not in self.known]
-        for start in range(0, len(missing), 4096):
-            some = missing[start:start + 4096]
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u2").tobytes()) for w, c in zip(some, coded))
-        return b"".join([self.known[w] for w in words])
+        self._learn(set().union(*split).difference(self.known))
+        return [b"".join([self.known[w] for w in words]) for words in split]
+
+    def _learn(self, words: set[bytes]) -> None:
+        stems = {}
+        for word in words:
+            stem = word.rstrip(b".,;:!?")
+            if stem.decode().isalpha():
+                stems[word] = stem
+            else:
+                self.known[word] = self._ids(word.decode()).tobytes()
+        new = list(set(stems.values()).difference(self.known))
+        for start in range(0, len(new), 2000):
+            some = new[start:start + 2000]
+            ids = self._ids(b" ".join(some).decode())
+            ends = (np.flatnonzero(self.ends_piece[ids]) * 2 + 2).tolist()
+            if len(ends) == len(some):
+                raw = ids.tobytes()
+                self.known.update(zip(some, [raw[a:b] for a, b in zip([0, *ends], ends)]))
+            else:  # a letter whose lower case has a sign of its own
+                self.known.update((w, self._ids(w.decode()).tobytes()) for w in some)
+        for word, stem in stems.items():
+            if word != stem:
+                signs = word[len(stem):]
+                if signs not in self.known:
+                    self.known[signs] = self._ids(signs.decode()).tobytes()
+                self.known[word] = self.known[stem] + self.known[signs]
+
+
+@cache
+def _word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for each worker process, so that later tasks find its known words."""
+    return WordEncoder(tokenizer_json)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -73,9 +110,10 @@ def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     end = np.array([END_ID], "<u2").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(shared.value)
+        encoder = _word_encoder(shared.value)
         for batch in batches:
-            batch["ids"] = [encoder.encode(t) + end for t in batch.pop("text")]
+            texts = batch.pop("text").tolist()
+            batch["ids"] = [ids + end for i in range(0, len(texts), 100) for ids in encoder.encode(texts[i:i + 100])]
             yield batch
 
     return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary")
