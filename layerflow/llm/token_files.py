@@ -35,6 +35,8 @@ from layerflow.session import new_work_dir
 END_ID = 2
 TOKENS_PER_OFFSET = 512
 TOKENS_PER_SEGMENT = 1 << 18
+#: Signs around a word that form pieces of their own; an apostrophe may belong to the letters after it.
+SIGNS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Distinct words whose ids a worker keeps; beyond it the store starts afresh.
 WORDS_KEPT = 600_000
 SEGMENT_SCHEMA = ("part int, seq int, n_tokens long, doc_ids binary, doc_tokens binary, null_ids int, "
@@ -74,8 +76,8 @@ class WordEncoder:
     def _learn(self, words: set[bytes]) -> None:
         stems = {}
         for word in words:
-            stem = word.rstrip(b".,;:!?")
-            if stem.decode().isalpha():
+            stem = word.strip(SIGNS)
+            if stem.decode().isalpha() and b"<|" not in word:
                 stems[word] = stem
             else:
                 self.known[word] = self._ids(word.decode()).tobytes()
@@ -91,10 +93,13 @@ class WordEncoder:
                 self.known.update((w, self._ids(w.decode()).tobytes()) for w in some)
         for word, stem in stems.items():
             if word != stem:
-                signs = word[len(stem):]
-                if signs not in self.known:
-                    self.known[signs] = self._ids(signs.decode()).tobytes()
-                self.known[word] = self.known[stem] + self.known[signs]
+                before, _, after = word.partition(stem)
+                self.known[word] = self._sign_ids(before) + self.known[stem] + self._sign_ids(after)
+
+    def _sign_ids(self, signs: bytes) -> bytes:
+        if signs not in self.known:
+            self.known[signs] = self._ids(signs.decode()).tobytes()
+        return self.known[signs]
 
 
 @cache
