@@ -62,13 +62,14 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fp`` for every row."""
+    """``doc_id, fp, _text`` for every row; ``_text`` is a hash of the text."""
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "_text": batch["_text"],
                                 "fp": np.array([fingerprint(t, shingle_words) for t in batch["text"]], np.int64)})
 
-    return docs.select("doc_id", "text").mapInPandas(compute, "doc_id long, fp long")
+    rows = docs.select("doc_id", "text", F.coalesce(F.xxhash64("text"), F.lit(0)).alias("_text"))
+    return rows.mapInPandas(compute, "doc_id long, _text long, fp long")
 
 
 def reference_distances(fp: str) -> Column:
@@ -107,7 +108,7 @@ def near_links(distinct: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fp, component_id`` for every row; ``component_id`` is the smallest doc_id reachable."""
+    """``doc_id, _text, fp, component_id`` for every row; ``component_id`` is the smallest doc_id reachable."""
     shared_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle_words).checkpoint()
     distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("low")).checkpoint()
@@ -115,7 +116,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     grouped = distinct.join(labels, "fp", "left").withColumn("label", F.coalesce("label", "fp"))
     lowest = grouped.groupBy("label").agg(F.min("low").alias("component_id"))
     components = grouped.join(lowest, "label").select("fp", "component_id")
-    return marked.join(components, "fp").select("doc_id", "fp", "component_id")
+    return marked.join(components, "fp").select("doc_id", "_text", "fp", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """One row of each component, with all its columns: the one with the smallest doc_id."""
+    groups = near_duplicates(docs, shingle_words)
+    row_id, text_id = F.coalesce("doc_id", F.lit(-(1 << 63))), F.coalesce(F.xxhash64("text"), F.lit(0))
+    first = (groups.groupBy("component_id").agg(F.min(F.struct(row_id.alias("_id"), "_text")).alias("k"))
+                   .select("k.*").distinct())
+    marked = docs.withColumns({"_row_id": row_id, "_text_id": text_id})
+    return (marked.join(first, (F.col("_row_id") == F.col("_id")) & (F.col("_text_id") == F.col("_text")), "left_semi")
+                  .dropDuplicates(["_row_id", "_text_id"]).drop("_row_id", "_text_id"))
 
 
 def near_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:

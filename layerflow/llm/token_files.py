@@ -38,7 +38,7 @@ TOKENS_PER_SEGMENT = 1 << 18
 #: Signs around a word that form pieces of their own; an apostrophe may belong to the letters after it.
 SIGNS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Distinct words whose ids a worker keeps; beyond it the store starts afresh.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 1_200_000
 SEGMENT_SCHEMA = ("part int, seq int, n_tokens long, doc_ids binary, doc_tokens binary, null_ids int, "
                   "offsets binary, payload binary")
 

@@ -6,7 +6,7 @@ import xxhash
 
 from odd_rows import odd_documents
 
-from layerflow.llm.simhash import MAX_DISTANCE, fingerprint, near_duplicates, near_links
+from layerflow.llm.simhash import MAX_DISTANCE, drop_near_duplicates, fingerprint, near_duplicates, near_links
 from layerflow.operators.components import link_components
 
 
@@ -56,3 +56,9 @@ def test_odd_rows(spark, odd_documents):
     got = sorted(((r.doc_id, r.component_id) for r in near_duplicates(odd_documents).collect()), key=repr)
     assert got == sorted([(1, 1), (1, 1), (6, 1), (2, 2), (3, 2), (4, 2), (5, 5), (None, None)], key=repr)
     assert near_duplicates(odd_documents.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark, odd_documents):
+    kept = drop_near_duplicates(odd_documents)
+    assert kept.columns == odd_documents.columns
+    assert sorted((r.doc_id for r in kept.collect()), key=repr) == [1, 2, 5, None]
