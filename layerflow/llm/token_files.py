@@ -63,15 +63,25 @@ class WordEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 16-bit integers."""
-        split = []
+        if len(self.known) > WORDS_KEPT:
+            self.known = {}
+        split, missing = [], set()
         for text in texts:
             data = (text or "").encode("utf-8", "replace")
             # special tokens are the one thing in which case matters; bytes.split knows ASCII white space only
-            split.append((data if b"<|" in data else data.lower()).split())
-        if len(self.known) > WORDS_KEPT:
-            self.known = {}
-        self._learn(set().union(*split).difference(self.known))
-        return [b"".join([self.known[w] for w in words]) for words in split]
+            words = (data if b"<|" in data else data.lower()).split()
+            ids = list(map(self.known.get, words))
+            gaps, at = [], -1
+            for _ in range(ids.count(None)):
+                at = ids.index(None, at + 1)
+                gaps.append(at)
+                missing.add(words[at])
+            split.append((words, ids, gaps))
+        self._learn(missing)
+        for words, ids, gaps in split:
+            for at in gaps:
+                ids[at] = self.known[words[at]]
+        return [b"".join(ids) for _, ids, _ in split]
 
     def _learn(self, words: set[bytes]) -> None:
         stems = {}
