@@ -1,9 +1,8 @@
 """JSON shape tests, typed member access and encoding, all on the JVM.
 
-Spark's JSON readers are lenient: ``from_json`` and ``json_object_keys`` accept
-trailing text after an object, and ``from_json`` with a struct schema returns a
-row of nulls for an array.  The shape tests below therefore check both that the
-text parses and that nothing follows the closing bracket.
+Spark's JSON functions are lenient: they stop reading after the first complete value, accept single
+quotes, and rewrite numbers.  The tests below therefore read the text once more inside an array and
+inside an object: text that follows the value, or a bracket too many, breaks one of the two.
 """
 
 from __future__ import annotations
@@ -17,16 +16,33 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: A JSON string with its quotes.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def _is_one_value(c: Column) -> Column:
+    alone = ((F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1)
+             & F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull())
+    single_quotes = c.contains("'") & F.regexp_replace(c, _STRING, "").contains("'")
+    return alone & ~single_quotes
+
+
 def is_json_object(c) -> Column:
     """True when the whole text is one JSON object (white space around it allowed)."""
     c = _col(c)
-    return F.coalesce(F.json_object_keys(c).isNotNull() & c.rlike("\\}\\s*\\z"), F.lit(False))
+    return F.coalesce(F.json_object_keys(c).isNotNull() & _is_one_value(c), F.lit(False))
 
 
 def is_json_array(c) -> Column:
     """True when the whole text is one JSON array (white space around it allowed)."""
     c = _col(c)
-    return F.coalesce(F.json_array_length(c).isNotNull() & c.rlike("\\]\\s*\\z"), F.lit(False))
+    return F.coalesce(F.json_array_length(c).isNotNull() & _is_one_value(c), F.lit(False))
+
+
+def _quote_numbers(c: Column, names: list[str]) -> Column:
+    """Turn the numbers of the named members into strings, so that reading keeps them as written."""
+    members = r'([{,]\s*"(?:' + "|".join(names) + r')"\s*:\s*)(-?\d[\d.eE+-]*)(?=\s*[,}])'
+    return F.regexp_replace(c, members, '$1"$2"')
 
 
 def parse_object(c, schema: T.StructType) -> Column:
@@ -34,10 +50,11 @@ def parse_object(c, schema: T.StructType) -> Column:
 
     Missing members are null and unknown members are ignored.  A member whose
     JSON type does not fit an integer column is null on its own; a JSON number
-    in a string column keeps its number text.
+    in a string column keeps its text as written.
     """
     c = _col(c)
-    return F.when(is_json_object(c), F.from_json(c, schema))
+    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return F.when(is_json_object(c), F.from_json(_quote_numbers(c, texts) if texts else c, schema))
 
 
 def variant_of(c) -> Column:

@@ -6,10 +6,9 @@ row is replaced whole by it (a source null overwrites a value), unmatched
 source rows are inserted, and all other target rows stay.  Keys compare null
 safely, so a null key matches a null key.
 
-The plan avoids a full outer join.  Unmatched target rows come from an anti
-join, and matched source rows are repeated once per matching target row from a
-per-key count that is aggregated before the shuffle, so a key repeated many
-times in the target never gathers its rows in one task.
+The plan avoids a full outer join.  Unmatched target rows and inserted source rows come from anti joins,
+and each matched target row is replaced through an inner join on the key columns alone, which adaptive
+execution can split when a key is repeated many times in the target.
 """
 
 from __future__ import annotations
@@ -77,14 +76,11 @@ def upsert_by_key(target: DataFrame, source: DataFrame, keys, check_unique: bool
 
     kept = target.join(src.select(*keys), null_safe_condition(target, src, keys), "left_anti")
 
-    counts = target.groupBy(*keys).agg(F.count(F.lit(1)).alias("_matches"))
-    replaced = (src.join(counts, null_safe_condition(src, counts, keys), "left")
-                   .select(*[src[c] for c in target.columns],
-                           F.coalesce(F.col("_matches"), F.lit(1)).alias("_matches")))
-    replaced = (replaced
-                .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_matches").cast("int"))))
-                .drop("_copy", "_matches"))
-    return kept.unionByName(replaced)
+    matched = target.select(*[F.col(k).alias(f"_target_{k}") for k in keys])
+    same = reduce(lambda a, b: a & b, [matched[f"_target_{k}"].eqNullSafe(src[k]) for k in keys])
+    replaced = matched.join(src, same).select(*target.columns)
+    inserted = src.join(matched, same, "left_anti")
+    return kept.unionByName(replaced).unionByName(inserted)
 
 
 def upsert_all_columns(target: DataFrame, source: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ def daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     ident = F.when(F.col("_obj"), string_member(variant_of(F.col("value")), "id"))
     content = files.groupBy(*keys).agg(F.count_if(~F.col("_obj")).alias("malformed_files"),
                                        F.count_distinct(ident).alias("distinct_ids"))
-    return writes.join(content, keys).select(*keys, "writes", "files", "malformed_files", "distinct_ids")
+    # a partition whose files were all written again under another one has writes but no content of its own
+    return (writes.join(content, keys, "left").na.fill(0, ["malformed_files", "distinct_ids"])
+                  .select(*keys, "writes", "files", "malformed_files", "distinct_ids"))
 
 
 def late_landings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,7 +105,10 @@ def field_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def type_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per stored column and JSON type found: files, and whether reading keeps, converts or loses it."""
+    """Per stored column and JSON type found: files, and whether reading keeps, converts or loses it.
+
+    A type is lost if any of its values is, as with integers beyond the column's range.
+    """
     members = (_object_members(effective_files(_raw(spark, source_dir)))
                .filter(F.col("field").isin(*RECORD_COLUMNS))
                .withColumn("json_type", _json_type()))
@@ -117,7 +122,7 @@ def type_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
                 .otherwise(F.lit("lost")))
     return (members.withColumn("outcome", outcome)
                    .groupBy("field", "json_type")
-                   .agg(F.count_distinct("file_path").alias("n_files"), F.first("outcome").alias("outcome")))
+                   .agg(F.count_distinct("file_path").alias("n_files"), F.max("outcome").alias("outcome")))
 
 
 # --------------------------------------------------------------------------- writers
@@ -150,19 +155,21 @@ def land_objects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def compact_raw_zone(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rewrite each day's record files as one JSON Lines file set and read it back.
+    """Rewrite each day's record files as few JSON Lines files and read them back.
 
-    Each line holds the record file's id and its text unchanged, malformed text
-    included; only the rewritten partitions are replaced.
+    Lines are the records' own text, malformed text included, so the compacted zone reads like the raw
+    one.  Which file each line came from is kept in a table beside it.
     """
-    files = effective_files(_raw(spark, source_dir)).select("endpoint", "context", *PARTITION,
-                                                            file_id().alias("file_id"), "value")
+    keys = ["endpoint", "context", *PARTITION]
+    files = effective_files(_raw(spark, source_dir)).select(*keys, file_id().alias("file_id"), "value",
+                                                            F.xxhash64("value").alias("line_hash"))
     root = new_work_dir(spark, "raw-compact")
-    (files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("endpoint", "context", *PARTITION).json(root))
-    back = spark.read.schema("file_id string, value string, endpoint string, context string, "
-                             "year int, month int, day int").json(root)
-    return back.select("endpoint", "context", *PARTITION, "file_id", "value")
+    write_raw_partitions(files.hint("rebalance", *keys), f"{root}/records")
+    files.drop("value").write.parquet(f"{root}/file_ids")
+    lines = (spark.read.schema("value string, endpoint string, context string, year int, month int, day int")
+                  .text(f"{root}/records").withColumn("line_hash", F.xxhash64("value")).distinct())
+    return (spark.read.parquet(f"{root}/file_ids").join(lines, [*keys, "line_hash"])
+                 .select(*keys, "file_id", "value"))
 
 
 # Reference SQL (DuckDB) for each raw file's latest write.

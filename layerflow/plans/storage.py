@@ -94,7 +94,7 @@ FROM f GROUP BY layer
 # Reference SQL (DuckDB) for the files that the 168-hour retention removes.
 RETENTION_SWEEP_SQL = """
 WITH s AS (SELECT * FROM table_files WHERE layer IN ('silver', 'gold')),
-     clock AS (SELECT max(written_at) - INTERVAL 168 HOUR AS lim FROM s),
+     clock AS (SELECT max(written_at) - INTERVAL 168 HOUR AS lim FROM table_files),
      cur AS (SELECT table_path, max(version) AS v FROM s WHERE committed GROUP BY table_path)
 SELECT s.file_id, s.table_path, s.version, s.file_name
 FROM s JOIN cur ON s.table_path = cur.table_path, clock

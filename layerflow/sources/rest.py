@@ -59,8 +59,13 @@ def _element_id(e: Column) -> Column:
 
 
 def array_elements(body: Column) -> Column:
-    """The elements of a JSON array body as VARIANT values (null when not an array)."""
-    return F.when(is_json_array(body), F.try_variant_get(variant_of(body), "$", "array<variant>"))
+    """The elements of a JSON array body as VARIANT values (null when not an array).
+
+    A VARIANT cannot hold an object that repeats a member.  An array with such an element is split into
+    texts first, so that only this element becomes null and not the whole page.
+    """
+    one_by_one = F.transform(F.from_json(body, "array<string>"), variant_of)
+    return F.when(is_json_array(body), F.coalesce(F.try_variant_get(variant_of(body), "$", "array<variant>"), one_by_one))
 
 
 def decode_list_responses(list_pages: DataFrame) -> DataFrame:

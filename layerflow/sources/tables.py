@@ -252,9 +252,9 @@ def expired_files(files: DataFrame, retention_hours: float = DEFAULT_RETENTION_H
     superseded (if committed) or written (if not) at least ``retention_hours``
     before now; files of the current version or newer are never listed.
     """
-    files = files.filter(F.col("layer").isin(*layers))
     if now_micros is None:
-        now_micros = listing_clock_micros(files)
+        now_micros = listing_clock_micros(files)  # every layer's files tell the time
+    files = files.filter(F.col("layer").isin(*layers))
     if now_micros is None:
         return files.limit(0)
     limit = F.lit(int(now_micros - retention_hours * 3600 * 1_000_000))

@@ -46,6 +46,12 @@ def test_components_match_union_find(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e", "f": "e", "g": "g"}
 
 
+def test_a_long_chain_is_one_component(spark):
+    edges = [(f"r{i:04d}", f"k{k}") for i in range(300) for k in (i, i + 1)]
+    rows = connected_components(spark.createDataFrame(edges, "id string, key string").repartition(4)).collect()
+    assert len(rows) == 300 and {r.label for r in rows} == {"r0000"}
+
+
 def test_duplicate_clusters_match_brute_force(spark, odd):
     recs = silver.rebuild_from_history(spark, odd)
     keys = quality.match_keys(recs).collect()

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from layerflow.plans import bronze
 from layerflow.schemas import DETAIL_FETCHES_SCHEMA, JOB_RUNS_SCHEMA, LIST_PAGES_SCHEMA
@@ -52,6 +53,13 @@ def test_failed_page_makes_listing_incomplete(spark):
         bronze.raise_for_incomplete(pages)
 
 
+def test_one_odd_element_does_not_hide_its_page(spark):
+    body = '[{"id":"a"},{"id":"b","id":"c"},{"id":"d"}]'
+    df = spark.createDataFrame([(body,)], "body string")
+    elements = df.select(F.explode(rest.array_elements(F.col("body"))).alias("e")).select(F.to_json("e")).collect()
+    assert [r[0] for r in elements] == ['{"id":"a"}', None, '{"id":"d"}']
+
+
 def test_retry_answer_counts(spark):
     pages = pages_df(spark, [(1, 429, "slow"), (1, 200, [obj("a")]), (2, 200, [])])
     assert rest.listing_status(pages).first().complete

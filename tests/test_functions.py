@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.clock import partition_parts, partition_path, run_timestamp
 from layerflow.functions.geo import coordinate_status, haversine_km, parse_decimal
-from layerflow.functions.json_text import encode_record, is_json_array, is_json_object, object_string_id
+from layerflow.functions.json_text import encode_record, is_json_array, is_json_object, object_string_id, parse_object
 from layerflow.functions.text import digits_as_int, normalize_name, sanitize_string, website_host
 
 
@@ -47,6 +47,22 @@ def test_json_shapes(spark):
         (True, False, None), (False, False, None)]
 
 
+def test_only_one_whole_value_counts_as_json(spark):
+    rows = ['{"id":"a"} {"id":"b"}', '{"id":"a"}}', "[1] [2]", "[1]]", "{'id':'a'}", "['a']", '{"a":1}],[{"b":1}']
+    good = ['{"id":"it\'s \\" fine"}', '["it\'s"]']
+    df = spark.createDataFrame([(r,) for r in rows + good], "v string")
+    assert [tuple(r) for r in df.select(is_json_object("v"), is_json_array("v")).collect()] == (
+        [(False, False)] * len(rows) + [(True, False), (False, True)])
+
+
+def test_numbers_in_text_columns_keep_their_text(spark):
+    row = '{"longitude": -81.50, "latitude":1e5, "name":"a, \\"city\\": 1.0,", "country": 12}'
+    schema = "longitude string, latitude string, name string, country int"
+    df = spark.createDataFrame([(row,)], "v string")
+    parsed = df.select(parse_object("v", spark.createDataFrame([], schema).schema).alias("p")).first().p
+    assert tuple(parsed) == ("-81.50", "1e5", 'a, "city": 1.0,', 12)
+
+
 def test_encode_record_keeps_nulls_and_text(spark):
     df = spark.createDataFrame([("São", None, 'q"\\\n')], "a string, b string, c string")
     line = df.select(encode_record(["a", "b", "c"])).first()[0]
