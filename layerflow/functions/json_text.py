@@ -30,13 +30,13 @@ def _is_one_value(c: Column) -> Column:
 def is_json_object(c) -> Column:
     """True when the whole text is one JSON object (white space around it allowed)."""
     c = _col(c)
-    return F.coalesce(F.json_object_keys(c).isNotNull() & _is_one_value(c), F.lit(False))
+    return F.coalesce(c.rlike(r"\A\s*\{") & _is_one_value(c), F.lit(False))
 
 
 def is_json_array(c) -> Column:
     """True when the whole text is one JSON array (white space around it allowed)."""
     c = _col(c)
-    return F.coalesce(F.json_array_length(c).isNotNull() & _is_one_value(c), F.lit(False))
+    return F.coalesce(c.rlike(r"\A\s*\[") & _is_one_value(c), F.lit(False))
 
 
 def _quote_numbers(c: Column, names: list[str]) -> Column:

@@ -2,7 +2,8 @@
 
 Points become unit vectors; chord length orders pairs the same way as
 great-circle distance.  Search runs over grids of growing cell size h: a point
-looks only at the 27 cells around its own, and is settled once its best match
+looks only at the 27 cells around its own, starting where cells hold a few points
+each, and is settled once its best match
 is within chord h, since every point closer than that lies in those cells.
 Unsettled points move to the next, coarser grid; at h >= 2 every point is a
 neighbour, so the search always ends exact.  A point still unsettled at level k
@@ -31,7 +32,17 @@ def _unit_vectors(df: DataFrame) -> DataFrame:
                      F.sin(lat).alias("z"))
 
 
-def nearest_neighbours(points: DataFrame, start_cell: float = 1e-6, growth: float = 8.0) -> DataFrame:
+def _first_cell(positions: DataFrame, crowd: float = 6.0) -> float:
+    """The largest of several cell sizes at which a point shares its cell with at most ``crowd`` on average."""
+    sizes = [2.0 / 4 ** k for k in range(1, 11)]
+    cells = positions.select(F.explode(F.array(*[
+        F.struct(F.lit(h).alias("h"), *[F.floor(F.col(a) / h).alias(f"k{a}") for a in ("x", "y", "z")])
+        for h in sizes])).alias("c")).groupBy("c").count()
+    shared = cells.groupBy("c.h").agg((F.sum(F.col("count") * F.col("count")) / F.sum("count")).alias("points"))
+    return max((r.h for r in shared.collect() if r.points <= crowd), default=sizes[-1])
+
+
+def nearest_neighbours(points: DataFrame, start_cell: float | None = None, growth: float = 4.0) -> DataFrame:
     """For ``points(id, lat, lon)``: one row per id with nearest_id and distance_km (ties: smallest id)."""
     spark = points.sparkSession
     shared_dir(spark)
@@ -51,7 +62,7 @@ def nearest_neighbours(points: DataFrame, start_cell: float = 1e-6, growth: floa
 
     settled = []
     pending = positions.filter(F.col("n") == 1).select("pos", "min_id", "lat", "lon", "x", "y", "z")
-    h = start_cell
+    h = start_cell or _first_cell(positions)
     while True:
         grid = positions.select(F.col("pos").alias("c_pos"), F.col("min_id").alias("c_id"),
                                 F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"),

@@ -19,7 +19,7 @@ from layerflow.operators.merge import null_safe_match_counts, upsert_all_columns
 from layerflow.schemas import RECORD_COLUMNS, RECORD_SCHEMA, STRING_RECORD_COLUMNS, TEXT_RECORD_SCHEMA
 from layerflow.sources import rest
 from layerflow.sources.inputs import read_input
-from layerflow.sources.raw_zone import latest_records, null_key_count, scan_raw
+from layerflow.sources.raw_zone import latest_raw_records, latest_records, null_key_count, scan_raw
 from layerflow.sources.tables import VersionedTable
 from layerflow.session import new_work_dir
 
@@ -49,7 +49,7 @@ def raw_scan(spark: SparkSession, source_dir: str, from_date=None, to_date=None)
 
 def rebuild_from_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The keyed table recreated from the whole raw history: latest record per id."""
-    return latest_records(scan_raw(_raw(spark, source_dir))).select(*RECORD_COLUMNS)
+    return latest_raw_records(_raw(spark, source_dir))
 
 
 def set_aside_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def set_aside_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def curate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The keyed table after upserting the latest raw record of every id."""
-    source = latest_records(scan_raw(_raw(spark, source_dir))).select(*RECORD_COLUMNS)
+    source = latest_raw_records(_raw(spark, source_dir))
     return upsert_by_key(_state(spark, source_dir), source, ["id"])
 
 
@@ -70,7 +70,7 @@ def incremental_curate(spark: SparkSession, source_dir: str, from_date=None) ->
     """Curate from recent partitions only (default: the latest partition date)."""
     raw = _raw(spark, source_dir)
     from_date = from_date if from_date is not None else latest_partition_date(raw)
-    source = latest_records(scan_raw(raw, from_date=from_date)).select(*RECORD_COLUMNS)
+    source = latest_raw_records(raw, from_date=from_date)
     return upsert_by_key(_state(spark, source_dir), source, ["id"])
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from layerflow.functions.clock import partition_date
 from layerflow.functions.json_text import is_json_object, parse_object
@@ -81,6 +82,19 @@ def latest_records(parsed: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["id"], RECORD_ORDER)
 
 
+def latest_raw_records(raw_lines: DataFrame, from_date=None, to_date=None) -> DataFrame:
+    """``latest_records(scan_raw(...))`` for whole histories, without the order columns.
+
+    Only the id is read from every file; the other columns are parsed once per id, from its latest file,
+    and only the file's text travels to get there.
+    """
+    files = effective_files(restrict_dates(raw_lines, from_date, to_date))
+    ident = parse_object(F.col("value"), StructType([RECORD_SCHEMA["id"]]))["id"]
+    keyed = files.select(ident.alias("id"), *RECORD_ORDER).filter(F.col("id").isNotNull())
+    record = parse_object(F.col("value"), RECORD_SCHEMA)
+    return latest_per_key(keyed, ["id"], RECORD_ORDER).select(*[record[c].alias(c) for c in RECORD_COLUMNS])
+
+
 def null_key_count(parsed: DataFrame) -> DataFrame:
     """One-row report of the files set aside because their parsed id is null."""
     return parsed.agg(F.count_if(F.col("id").isNull()).alias("null_key_rows"))
