@@ -9,6 +9,8 @@ compacted and swept.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +68,28 @@ def curate(spark: SparkSession, source_dir: str) -> DataFrame:
     return upsert_by_key(_state(spark, source_dir), source, ["id"])
 
 
+def curate_report(spark: SparkSession, source_dir: str, audit_path: str | None = None) -> DataFrame:
+    """One row on a curating run: rows updated, changed, inserted and kept, and raw files set aside.
+
+    The row is appended to the audit table at ``audit_path`` (by default a new one in the shared folder).
+    """
+    state, raw = _state(spark, source_dir), _raw(spark, source_dir)
+    source = latest_raw_records(raw)
+    new = source.select(F.col("id"), F.struct(*RECORD_COLUMNS).alias("_new"))
+    differs = ~F.struct(*RECORD_COLUMNS).eqNullSafe(F.col("_new"))
+    counts = [
+        state.join(new, "id").agg(F.count("*").alias("updated"), F.count_if(differs).alias("changed")),
+        source.join(state, "id", "left_anti").agg(F.count("*").alias("inserted")),
+        state.join(source, "id", "left_anti").agg(F.count("*").alias("kept")),
+        null_key_count(scan_raw(raw)).withColumnRenamed("null_key_rows", "set_aside"),
+    ]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    report = together.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c)
+                            for c in ("updated", "changed", "inserted", "kept", "set_aside")]).checkpoint()
+    report.write.mode("append").parquet(audit_path or f"{new_work_dir(spark, 'silver-audit')}/runs")
+    return report
+
+
 def incremental_curate(spark: SparkSession, source_dir: str, from_date=None) -> DataFrame:
     """Curate from recent partitions only (default: the latest partition date)."""
     raw = _raw(spark, source_dir)
