@@ -108,22 +108,26 @@ def near_links(distinct: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, _text, fp, component_id`` for every row; ``component_id`` is the smallest doc_id reachable."""
+    """``doc_id, _text, fp, label, component_id`` for every row.
+
+    ``label`` is a fingerprint that only the rows of one component have; ``component_id`` is the smallest
+    doc_id reachable, which is null or shared with other components where doc_ids are missing or repeated.
+    """
     shared_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle_words).checkpoint()
     distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("low")).checkpoint()
     labels = link_components(near_links(distinct.select("fp"))).withColumnRenamed("id", "fp")
     grouped = distinct.join(labels, "fp", "left").withColumn("label", F.coalesce("label", "fp"))
     lowest = grouped.groupBy("label").agg(F.min("low").alias("component_id"))
-    components = grouped.join(lowest, "label").select("fp", "component_id")
-    return marked.join(components, "fp").select("doc_id", "_text", "fp", "component_id")
+    components = grouped.join(lowest, "label").select("fp", "label", "component_id")
+    return marked.join(components, "fp").select("doc_id", "_text", "fp", "label", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row of each component, with all its columns: the one with the smallest doc_id."""
     groups = near_duplicates(docs, shingle_words)
     row_id, text_id = F.coalesce("doc_id", F.lit(-(1 << 63))), F.coalesce(F.xxhash64("text"), F.lit(0))
-    first = (groups.groupBy("component_id").agg(F.min(F.struct(row_id.alias("_id"), "_text")).alias("k"))
+    first = (groups.groupBy("label").agg(F.min(F.struct(row_id.alias("_id"), "_text")).alias("k"))
                    .select("k.*").distinct())
     marked = docs.withColumns({"_row_id": row_id, "_text_id": text_id})
     return (marked.join(first, (F.col("_row_id") == F.col("_id")) & (F.col("_text_id") == F.col("_text")), "left_semi")

@@ -62,3 +62,11 @@ def test_one_row_of_each_group_stays(spark, odd_documents):
     kept = drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
     assert sorted((r.doc_id for r in kept.collect()), key=repr) == [1, 2, 5, None]
+
+
+def test_unlike_texts_stay_when_ids_are_missing_or_equal(spark):
+    rng = random.Random(6)
+    texts = [" ".join("w%d" % rng.randrange(9000) for _ in range(50)) for _ in range(10)]
+    rows = [(None if i < 5 else 7, t) for i, t in enumerate(texts)] * 2
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
