@@ -118,8 +118,13 @@ def _whole_runs(text: bytes) -> np.ndarray:
 
 
 def _repeated_texts(runs: np.ndarray, ids: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort runs by bucket, text and place, and tell which are not the first with their text."""
+    """Sort runs by bucket, text and place, and tell which are not the first with their text.
+
+    Runs at the same place of rows equal in doc_id and text are one run.
+    """
     runs = runs[np.lexsort([runs["start"], marks[runs["doc"]], ids[runs["doc"]], runs["text"], runs["bucket"]])]
+    place = [runs["bucket"], runs["text"], ids[runs["doc"]], marks[runs["doc"]], runs["start"]]
+    runs = runs[np.concatenate([[True], np.any([x[1:] != x[:-1] for x in place], axis=0)])[:len(runs)]]
     again = np.zeros(len(runs), bool)
     again[1:] = (runs["bucket"][1:] == runs["bucket"][:-1]) & (runs["text"][1:] == runs["text"][:-1])
     return runs, again
@@ -253,7 +258,9 @@ def _sorted_runs(texts: DataFrame, spans: DataFrame, shares: int) -> DataFrame:
         return pd.concat(found)
 
     schema = "share int, bucket long, _id long, _mark long, start long, data binary"
-    return (texts.join(wanted, ["_id", "_mark"]).mapInPandas(cut, schema)
+    # the join has brought equal rows together, so keeping one of them moves no text
+    return (texts.select("_id", "_mark", "data").join(wanted, ["_id", "_mark"]).dropDuplicates(["_id", "_mark"])
+                 .mapInPandas(cut, schema)
                  .groupBy("share").applyInPandas(sort, SPAN_SCHEMA))
 
 

@@ -42,6 +42,18 @@ def test_matches_a_plain_search(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
+def test_equal_rows_are_one_document(spark):
+    rng = random.Random(12)
+    texts = ["".join(rng.choices("abcdefgh ", k=400)) for _ in range(4)]
+    texts[3] = texts[3][:200] + texts[0][:150] + texts[3][200:]
+    rows = [(None, texts[0]), (1, texts[1]), (2, texts[2]), (3, texts[3])]
+    got = remove_repeats(spark.createDataFrame(rows * 3, "doc_id long, text string").repartition(4)).collect()
+    want = plain_removal([(-1 if i is None else i, t) for i, t in rows])
+    assert len(got) == 12
+    assert all((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == want[-1 if r.doc_id is None else r.doc_id] for r in got)
+    assert {r.doc_id for r in got if r.n_removed} == {3}
+
+
 def test_odd_rows(spark, odd_documents):
     rows = remove_repeats(odd_documents).collect()
     assert len(rows) == 8
