@@ -1,4 +1,5 @@
-"""A training corpus from raw documents: filtered, deduplicated, mixed and written as token files.
+"""A training corpus from raw documents: filtered, deduplicated, mixed and written as token files in
+training order.
 
 Each stage takes the documents that the one before it kept and works on all of them.
 """
@@ -25,11 +26,11 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    return mixing.mix(docs)
+    return mixing.mix(docs, position="position")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    return token_files.token_digest(docs)
+    return token_files.token_digest(docs, order=("position", "doc_id"))
 
 
 STAGES = [

@@ -133,15 +133,19 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats:
                        positions.alias("positions"))
 
 
-def mix(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus in training order: the input's rows, repeated or left out as planned."""
+def mix(docs: DataFrame, position: str | None = None, **options) -> DataFrame:
+    """The mixed corpus in training order: the input's rows, repeated or left out as planned.
+
+    ``position`` names a column to add that holds each row's place in training, from 0 to 1.
+    """
     plan = plan_mix(docs, **options).select("doc_id", "source", "size", "positions")
     kept = docs.columns
     sized = docs.withColumn("_size", word_count("text"))
     plan = plan.withColumnRenamed("size", "_size").withColumnRenamed("positions", "_positions")
     return (null_safe_join(sized, plan, ["doc_id", "source", "_size"])
             .withColumn("_position", F.explode("_positions"))
-            .repartitionByRange("_position").sortWithinPartitions("_position", "doc_id").select(*kept))
+            .repartitionByRange("_position").sortWithinPartitions("_position", "doc_id")
+            .select(*kept, *([F.col("_position").alias(position)] if position else [])))
 
 
 def mixing_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,22 +4,23 @@ Documents are tokenized once, their ids counted over the whole corpus, and every
 canonical Huffman code of at most 16 bits.  A token folder holds two Parquet tables:
 
 ``codebook``  token, length: the code, which follows from the lengths alone
-``segments``  part, seq: position of the segment in the corpus, in ascending doc_id order;
+``segments``  part, seq: position of the segment in the corpus, which is in ascending doc_id order or in
+              the order asked for;
               n_tokens; doc_ids, doc_tokens: little-endian int64 arrays, one entry per document;
-              null_ids: number of leading documents without an id;
+              null_ids: little-endian int64 places, within the segment, of documents without an id;
               offsets: little-endian int64 bit offset of every 512th id; payload: the bit string
 
 Each run of 512 ids can be decoded on its own from its offset.  Segments hold whole documents and about
 256 thousand ids, so both writing and reading need memory for one segment (or one longer document).
 
-Results for odd input: a null or empty text is only its end id; a null doc_id comes first; rows with
-equal ids are all written; an empty table gives empty segments and an empty codebook.
+Results for odd input: a null or empty text is only its end id; in doc_id order a null comes first; rows
+with equal ids are all written; an empty table gives empty segments and an empty codebook.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -39,7 +40,7 @@ TOKENS_PER_SEGMENT = 1 << 18
 SIGNS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Distinct words whose ids a worker keeps; beyond it the store starts afresh.
 WORDS_KEPT = 1_200_000
-SEGMENT_SCHEMA = ("part int, seq int, n_tokens long, doc_ids binary, doc_tokens binary, null_ids int, "
+SEGMENT_SCHEMA = ("part int, seq int, n_tokens long, doc_ids binary, doc_tokens binary, null_ids binary, "
                   "offsets binary, payload binary")
 
 
@@ -118,8 +119,11 @@ def _word_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id, ids``: each whole text's token ids and the end id, as little-endian 16-bit integers."""
+def tokenize(docs: DataFrame, tokenizer_path: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id, ids``: each whole text's token ids and the end id, as little-endian 16-bit integers.
+
+    The columns ``keep`` stand between the two.
+    """
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary file, a few megabytes
     end = np.array([END_ID], "<u2").tobytes()
@@ -131,7 +135,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             batch["ids"] = [ids + end for i in range(0, len(texts), 100) for ids in encoder.encode(texts[i:i + 100])]
             yield batch
 
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary")
+    kept = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *keep)
+    return docs.select("doc_id", *keep, "text").mapInPandas(encode, kept.schema.add("ids", "binary"))
 
 
 def count_tokens(tokens: DataFrame) -> pd.DataFrame:
@@ -150,11 +155,11 @@ def count_tokens(tokens: DataFrame) -> pd.DataFrame:
                   .groupBy("token").agg(F.sum("n").alias("n")).orderBy("token").toPandas())
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> None:
-    """Write ``docs`` to the token folder ``folder``, which must not exist yet."""
+def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, order: Sequence[str] = ("doc_id",)) -> None:
+    """Write ``docs``, sorted by the columns ``order``, to the token folder ``folder``, which must not exist yet."""
     spark = docs.sparkSession
     scratch = f"{new_work_dir(spark, 'tokens')}/ids"
-    tokenize(docs, tokenizer_path).write.option("compression", "zstd").parquet(scratch)
+    tokenize(docs, tokenizer_path, [c for c in order if c != "doc_id"]).write.option("compression", "zstd").parquet(scratch)
     tokens = spark.read.parquet(scratch)
     counts = count_tokens(tokens)
     symbols = counts["token"].to_numpy(np.int64)
@@ -173,7 +178,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> None
                 "part": [part], "seq": [seq], "n_tokens": [len(values)],
                 "doc_ids": [known.fillna(0).to_numpy("<i8").tobytes()],
                 "doc_tokens": [np.array([len(x) // 2 for x in ids], "<i8").tobytes()],
-                "null_ids": [int(known.isna().sum())],
+                "null_ids": [np.flatnonzero(known.isna()).astype("<i8").tobytes()],
                 "offsets": [offsets.astype("<i8").tobytes()], "payload": [payload]})
 
         ids, doc_ids, size = [], [], 0
@@ -188,8 +193,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> None
         if ids:
             yield segment(ids, doc_ids)
 
-    (tokens.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), "ids")
-           .repartitionByRange(F.col("no_id").desc(), "doc_id").sortWithinPartitions(F.col("no_id").desc(), "doc_id")
+    (tokens.repartitionByRange(*order).sortWithinPartitions(*order)
+           .select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), "ids")
            .mapInPandas(encode, SEGMENT_SCHEMA)
            .write.option("compression", "uncompressed").parquet(f"{folder}/segments"))
 
@@ -207,7 +212,7 @@ def _decoded(spark: SparkSession, folder: str) -> DataFrame:
                 ends = np.cumsum(np.frombuffer(row.doc_tokens, "<i8"))
                 starts = np.concatenate([[0], ends[:-1]])
                 doc_ids = pd.Series(np.frombuffer(row.doc_ids, "<i8")).astype("Int64")
-                doc_ids[:row.null_ids] = pd.NA
+                doc_ids[np.frombuffer(row.null_ids, "<i8")] = pd.NA
                 yield pd.DataFrame({"part": row.part, "seq": row.seq, "doc_id": doc_ids, "_start": starts,
                                     "n_tokens": ends - starts,
                                     "ids": [ids[a:b].astype("<u4").tobytes() for a, b in zip(starts, ends)]})
@@ -234,12 +239,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return _with_start(_decoded(spark, folder), folder)
 
 
-def token_digest(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def token_digest(docs: DataFrame, tokenizer_path: str | None = None, order: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Write the documents' token files and describe each document as read back from them."""
     spark = docs.sparkSession
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     folder = f"{new_work_dir(spark, 'token-files')}/corpus"
-    write_token_files(docs, path, folder)
+    write_token_files(docs, path, folder, order)
     digests = _decoded(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return _with_start(digests, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
 

@@ -33,3 +33,6 @@ def test_stages_work_together(spark):
     assert seen == [clean | copies | leaks, clean | leaks, clean]
     result = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in result.collect()} <= clean and result.count() > 100
+    mixed = corpus_pipeline.mix_sources(spark, table, folder).orderBy("position", "doc_id").collect()
+    written = [r.doc_id for r in result.orderBy("start").collect()]
+    assert written == [r.doc_id for r in mixed] != sorted(written)

@@ -51,6 +51,14 @@ def test_files_hold_every_document(spark, odd_documents, tmp_path):
         start += len(ids)
 
 
+def test_files_keep_the_order_asked_for(spark, tmp_path):
+    rows = [(3, "one", 0.1), (None, "two", 0.2), (1, "three", 0.3), (3, "one", 0.4), (None, "four", 0.5), (2, "five", 0.6)]
+    docs = spark.createDataFrame(rows[::-1], "doc_id long, text string, position double")
+    write_token_files(docs, TOKENIZER, f"file:{tmp_path}/ordered", order=["position", "doc_id"])
+    read = sorted(read_token_files(spark, f"file:{tmp_path}/ordered").collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in read] == [r[0] for r in rows]
+
+
 def test_an_empty_table(spark, odd_documents, tmp_path):
     write_token_files(odd_documents.limit(0), TOKENIZER, f"file:{tmp_path}/none")
     assert read_token_files(spark, f"file:{tmp_path}/none").count() == 0
