@@ -20,8 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PERIOD_DAYS = 30
-#: Labels of a host and directories of a path that entries can name.
-MOST_LABELS, MOST_DIRECTORIES = 8, 4
 
 
 def url_host(url: str) -> Column:
@@ -30,15 +28,19 @@ def url_host(url: str) -> Column:
     return F.nullif(F.rtrim(found, F.lit(".")), F.lit(""))
 
 
-def entry_keys(url: str) -> Column:
-    """All entries that would cover a URL, the most specific first."""
+def entry_keys(url: str, most_labels: int | None = None, most_directories: int | None = None) -> Column:
+    """All entries that would cover a URL, the most specific first.
+
+    Where no entry has more than ``most_labels`` host labels or ``most_directories`` directories, longer
+    ones can be left out.
+    """
     labels = F.split(url_host(url), r"\.")
-    n = F.least(F.size(labels), F.lit(MOST_LABELS))
+    n = F.size(labels) if most_labels is None else F.least(F.size(labels), F.lit(max(most_labels, 1)))
     hosts = F.transform(F.sequence(F.lit(0), n - 1),
                         lambda i: F.array_join(F.slice(labels, F.size(labels) - n + i + 1, n - i), "."))
     path = F.regexp_extract(F.col(url), r"^\s*[^:/?#]+://[^/?#]*(/[^?#]*)", 1)
     directories = F.filter(F.split(path, "/"), lambda part: part != "")
-    depth = F.least(F.size(directories), F.lit(MOST_DIRECTORIES))
+    depth = F.size(directories) if most_directories is None else F.least(F.size(directories), F.lit(most_directories))
     paths = F.when(depth > 0, F.transform(
         F.sequence(depth, F.lit(1), F.lit(-1)),
         lambda k: F.concat(url_host(url), F.lit("/"), F.array_join(F.slice(directories, F.lit(1), k), "/"))))
@@ -72,10 +74,13 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     pieces = (validity_intervals(changes.withColumn("changed_at", F.col("changed_at").cast("timestamp")))
               .filter(F.col("valid_from") <= last)
               .withColumn("period", F.explode(F.sequence(_period("valid_from"), _period(F.least("valid_to", last))))))
+    # crawled URLs can be far deeper than any entry
+    parts = F.split("entry", "/")
+    deepest = changes.agg(F.max(F.size(F.split(parts[0], r"\."))), F.max(F.size(parts) - 1)).first()
     # a page's verdict depends on its URL and time alone, so equal ones are looked up once
     asked = pages.filter(F.col("fetched_at").isNotNull()).select("url", "fetched_at").distinct()
     keys = (asked.select("url", "fetched_at", _period("fetched_at").alias("period"),
-                         F.posexplode(entry_keys("url")).alias("rank", "entry")))
+                         F.posexplode(entry_keys("url", deepest[0] or 0, deepest[1] or 0)).alias("rank", "entry")))
     in_force = (keys.join(pieces, ["entry", "period"])
                     .filter((F.col("fetched_at") >= F.col("valid_from"))
                             & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))))

@@ -34,3 +34,15 @@ def test_entries_of_the_fetch_time_decide(spark):
     assert {r.page_id for r in rows if r.list_name == "good"} == {6, 9}
     assert judge_captures(captures.limit(0), changes).count() == 0
     assert judge_captures(captures, changes.limit(0)).filter("blocked").count() == 0
+
+
+def test_long_hosts_and_deep_paths_are_looked_up(spark):
+    """Invented entries of ten host labels and seven directories."""
+    host, path = "a.b.c.d.e.f.g.h.site.example", "site.example/1/2/3/4/5/6/7"
+    changes = spark.createDataFrame([("bad", False, host, True, day(0)), ("bad", False, path, True, day(0))],
+                                    "list_name string, allows boolean, entry string, active boolean, changed_at timestamp")
+    urls = [f"http://{host}/", f"http://x.{host}/y", f"http://{path}", f"http://{path}/8/9?z", "http://b.c.d.e.f.g.h.site.example/",
+            "http://site.example/1/2/3/4/5/6/8"]
+    captures = spark.createDataFrame([(i, u, day(1)) for i, u in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    assert {r.page_id: r.entry for r in judge_captures(captures, changes).collect() if r.blocked} == {
+        0: host, 1: host, 2: path, 3: path}
