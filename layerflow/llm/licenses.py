@@ -21,22 +21,107 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerflow.llm.texts import read_documents
 
-#: Notices by SPDX identifier.
+def _gnu_notices() -> dict[str, str]:
+    found = {}
+    for name, kind, version, date in (
+            ("GPL-2.0", "General", "2", "June 1991"), ("GPL-3.0", "General", "3", "29 June 2007"),
+            ("LGPL-2.0", "Library General", "2", "June 1991"), ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+            ("LGPL-3.0", "Lesser General", "3", "29 June 2007"), ("AGPL-3.0", "Affero General", "3", "19 November 2007")):
+        title = f"GNU {kind} Public License"
+        found |= {
+            f"{name}-or-later header": "This program is free software: you can redistribute it and/or modify it under the terms "
+                                       f"of the «{title}» as published by the Free Software Foundation, either «version "
+                                       f"{version} of the License», or (at your option) any «later version»",
+            f"{name}-or-later notice": f"under the «{title}, version {version} or later»",
+            f"{name}-or-later any": f"under the «{title}, version {version} or any later version»",
+            f"{name}-only header": f"under the terms of the «{title} version {version} as published» by the Free Software "
+                                   "Foundation",
+            f"{name}-only published": f"under the terms of the «{title}» as published by the Free Software «Foundation, "
+                                      f"version {version}»",
+            f"{name}-only notice": f"licensed under the «{title}, version {version}»",
+            f"{name}-only short": f"licensed under the «{title} v{version}»",
+            f"{name}-only text": f"«{title} Version {version}, {date}»",
+        }
+    return found
+
+
+def _creative_commons_notices() -> dict[str, str]:
+    parts = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+    found = {}
+    for version, area in (("4.0", "International"), ("3.0", "Unported")):
+        for code in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+            title = "-".join(parts[c] for c in code.split("-"))
+            if version == "3.0":
+                title = title.replace("NoDerivatives", "NoDerivs")
+            found |= {
+                f"CC-{code}-{version}": f"This work is licensed under a «Creative Commons {title} {version} {area}» License",
+                f"CC-{code}-{version} short": f"Licensed under «CC {code} {version}»",
+                f"CC-{code}-{version} link": f"«creativecommons.org/licenses/{code.lower()}/{version}»",
+            }
+    return found | {
+        f"CC-{code}-4.0 text": f"«Creative Commons {'-'.join(parts[c] for c in code.split('-'))} 4.0 International Public License»"
+        for code in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")}
+
+
+_BINARY_FORM = ("Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+                "following disclaimer in the documentation and/or other materials provided with the ")
+_ENDORSE = ("the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+            "derived from this software without specific prior written permission")
+_PERMISSION = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+               "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+               "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+               "Software, and to permit persons to whom the Software is furnished to ")
+_ANY_PURPOSE = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+
+#: Standard headers, notices and texts by SPDX identifier and, after a space, what tells those of one license
+#: apart.  Words in «» must stand together: they distinguish licenses that share most of their wording.  Long
+#: texts are known by their titles or first sentences.  "All rights reserved" is reported wherever it stands,
+#: also beside a license.
 NOTICES = {
-    "Apache-2.0": 'Licensed under the Apache License, Version 2.0',
-    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
-                "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
-                "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so",
-    "ISC-text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-                "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
-                "copies",
+    "Apache-2.0": "Licensed under the «Apache License, Version 2.0»",
+    "Apache-2.0 short": "Licensed under the «Apache License 2.0»",
+    "Apache-2.0 name": "Licensed under the «Apache 2.0 License»",
+    "Apache-2.0 text": "«Apache License Version 2.0, January 2004»",
+    "MIT": "Released under the «MIT License»",
+    "MIT licensed": "Licensed under the «MIT License»",
+    "MIT distributed": "Distributed under the «MIT License»",
+    "MIT text": _PERMISSION + "«do so, subject to»",
+    "MIT-0 text": _PERMISSION + "«do so. THE SOFTWARE IS» PROVIDED",
+    "ISC text": _ANY_PURPOSE + "«hereby granted, provided that» the above copyright notice and this permission notice appear "
+                               "in all copies",
+    "0BSD text": _ANY_PURPOSE + "«hereby granted. THE SOFTWARE» IS PROVIDED \"AS IS\"",
+    "BSD-2-Clause": "Licensed under the «BSD 2-Clause» License",
+    "BSD-2-Clause text": _BINARY_FORM + "«distribution. THIS SOFTWARE IS» PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "
+                                        "\"AS IS\"",
+    "BSD-3-Clause": "Licensed under the «BSD 3-Clause» License",
+    "BSD-3-Clause text": _BINARY_FORM + "«distribution. Neither» " + _ENDORSE,
+    "BSD-3-Clause numbered": _BINARY_FORM + "«distribution. 3. Neither» " + _ENDORSE,
+    "BSD-4-Clause text": "All advertising materials mentioning features or use of this software must display the following "
+                         "acknowledgement: This product includes software developed by",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the «Mozilla Public License, v. 2.0»",
+    "MPL-2.0 text": "«Mozilla Public License Version 2.0»",
+    "EPL-1.0": "made available under the terms of the «Eclipse Public License v1.0»",
+    "EPL-2.0": "made available under the terms of the «Eclipse Public License 2.0»",
+    "EPL-2.0 version": "made available under the terms of the «Eclipse Public License v2.0»",
+    "BSL-1.0": "Distributed under the «Boost Software License, Version 1.0»",
+    "BSL-1.0 text": "«Boost Software License - Version 1.0 - August 17th, 2003»",
+    "Zlib text": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+                 "to alter it and redistribute it freely, subject to the following restrictions",
+    "Unlicense text": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+                      "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled "
+                      "binary, for any purpose, commercial or non-commercial, and by any means",
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+               "this work",
+    "CC0-1.0 text": "«CC0 1.0 Universal»",
+    "CC0-1.0 link": "«creativecommons.org/publicdomain/zero/1.0»",
+    "LicenseRef-proprietary": "Unauthorized copying of this file, via any medium, is strictly prohibited. Proprietary and "
+                              "confidential",
+    "LicenseRef-all-rights-reserved": "«All rights reserved»",
+    **_gnu_notices(),
+    **_creative_commons_notices(),
 }
+#: What turns a notice for one version into one for later versions too.
+OR_LATER = re.compile(r"(0 )?(of the licen[sc]e )?or (at your option )?(any |a )?(later|newer|higher)\b")
 MIN_COVERAGE = 0.85
 #: A matched stretch may be this much longer than its template.
 MAX_STRETCH = 1.5
@@ -95,9 +180,18 @@ class Templates:
         self.min_coverage = min_coverage
         self.words = {name: WORD.findall(text.lower()) for name, text in notices.items()}
         self.counts = {name: Counter(words) for name, words in self.words.items()}
+        self.phrases = {name: [WORD.findall(x.lower()) for x in re.findall("«(.*?)»", text, re.S)]
+                        for name, text in notices.items()}
+        self.needed = {name: {w for phrase in phrases for w in phrase} for name, phrases in self.phrases.items()}
+
+    def is_own(self, text: list[str], first: int, last: int, name: str) -> bool:
+        """Whether a matched stretch has the template's distinguishing phrases and is not continued by "or later"."""
+        stretch = f" {' '.join(text[first:last + 1])} "
+        return (all(f" {' '.join(phrase)} " in stretch for phrase in self.phrases[name])
+                and not (name.split(" ")[0].endswith("-only") and OR_LATER.match(" ".join(text[last + 1:last + 12]))))
 
     def coverage(self, text: list[str], name: str) -> float:
-        """Largest share of the template's words aligned within one stretch of the text.
+        """Largest share of the template's words aligned within one stretch of the text, 0 if it is too small.
 
         The text is aligned in overlapping stretches, so that a word that occurs again elsewhere can
         still be an anchor.
@@ -119,7 +213,9 @@ class Templates:
                     for last, (a, _) in enumerate(pairs):
                         while pairs[first][0] <= a - length:
                             first += 1
-                        best = max(best, last - first + 1)
+                        if last - first + 1 >= max(need, best + 1) and self.is_own(
+                                text, places[start] + pairs[first][0], places[start] + a, name):
+                            best = last - first + 1
                     done = places[start] + length - 1
         return best / n if n else 0.0
 
@@ -128,7 +224,8 @@ class Templates:
         known = set(words)
         found = {}
         for name, counts in self.counts.items():
-            if sum(n for w, n in counts.items() if w in known) >= self.min_coverage * counts.total():
+            if (self.needed[name] <= known
+                    and sum(n for w, n in counts.items() if w in known) >= self.min_coverage * counts.total()):
                 share = self.coverage(words, name)
                 if share >= self.min_coverage:
                     found[name] = share
@@ -136,14 +233,18 @@ class Templates:
 
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """``doc_id, licenses, coverage`` for every row: the notices found and the largest coverage."""
+    """``doc_id, licenses, coverage`` for every row: the licenses found and the largest coverage.
+
+    A license is named by its notice's name up to the first space.
+    """
     notices = dict(notices)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         templates = Templates(notices, min_coverage)
         for batch in batches:
             found = [templates.find(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "licenses": [sorted(f) for f in found],
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
+                                "licenses": [sorted({name.split(" ")[0] for name in f}) for f in found],
                                 "coverage": [max(f.values(), default=0.0) for f in found]})
 
     return docs.select("doc_id", "text").mapInPandas(scan, "doc_id long, licenses array<string>, coverage double")
