@@ -7,7 +7,7 @@ inside an object: text that follows the value, or a bracket too many, breaks one
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,16 +45,100 @@ def _quote_numbers(c: Column, names: list[str]) -> Column:
     return F.regexp_replace(c, members, '$1"$2"')
 
 
+def object_members(c) -> Column:
+    """``name, value`` of each member of text that is one JSON object, both exactly as written there.
+
+    The text is read token by token: strings, signs, and what stands between them.  A sign at the outer
+    level ends a name or a value; everything deeper belongs to the value.
+    """
+    tokens = F.regexp_extract_all(_col(c), F.lit(f'({_STRING}|[{{}}\\[\\],:]|[^"{{}}\\[\\],:]++)'), F.lit(1))
+    member = "struct<name: string, value: string>"
+    start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("name"), F.lit("").alias("text"),
+                     F.array().cast(f"array<{member}>").alias("members"))
+
+    def state(depth, name, text, members):
+        return F.struct(depth.alias("depth"), name.alias("name"), text.alias("text"), members.alias("members"))
+
+    def read(s, token):
+        opens, closes = token.isin("{", "["), token.isin("}", "]")
+        depth = s["depth"] + F.when(opens, 1).when(closes, -1).otherwise(0)
+        done = F.when(s["name"].isNull(), s["members"]).otherwise(
+            F.concat(s["members"], F.array(F.struct(s["name"].alias("name"), F.trim(s["text"], F.lit(" \t\r\n")).alias("value")))))
+        nothing, empty = F.lit(None).cast("string"), F.lit("")
+        return (F.when(opens & (s["depth"] == 0), state(depth, nothing, empty, s["members"]))
+                 .when((s["depth"] == 1) & (closes | (token == ",")), state(depth, nothing, empty, done))
+                 .when((s["depth"] == 1) & (token == ":"), state(depth, F.trim(s["text"], F.lit(" \t\r\n")), empty, s["members"]))
+                 .otherwise(state(depth, s["name"], F.concat(s["text"], token), s["members"])))
+
+    return F.aggregate(tokens, start, read, lambda s: s["members"])
+
+
+def array_objects(c) -> Column:
+    """The text of each element of a JSON array, exactly as written; null for elements that are not objects.
+
+    The text is read bracket by bracket: what lies between two brackets, strings included, is one token.
+    """
+    tokens = F.regexp_extract_all(_col(c), F.lit(f'([{{}}\\[\\]]|(?:[^"{{}}\\[\\]]++|{_STRING})++)'), F.lit(1))
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"), F.array().cast("array<string>").alias("found"))
+
+    def state(depth, text, found):
+        return F.struct(depth.alias("depth"), text.alias("text"), found.alias("found"))
+
+    def others(text):
+        """Nulls for the elements between two bracketed ones, whose commas and strings are in ``text``."""
+        plain = F.regexp_replace(text, _STRING, "0")
+        return F.array_repeat(F.lit(None).cast("string"), F.size(F.regexp_extract_all(plain, F.lit("([^,\\s]+)"), F.lit(1))))
+
+    def read(s, token):
+        depth = s["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        text = F.concat(s["text"], token)
+        whole = F.when(text.startswith("{"), text)
+        return (F.when((s["depth"] == 0) | (depth == 0), state(depth, F.lit(""), s["found"]))
+                 .when((s["depth"] == 1) & (depth == 1), state(depth, F.lit(""), F.concat(s["found"], others(token))))
+                 .when(depth == 1, state(depth, F.lit(""), F.concat(s["found"], F.array(whole))))
+                 .otherwise(state(depth, text, s["found"])))
+
+    return F.aggregate(tokens, start, read, lambda s: s["found"])
+
+
+def _quote_values(c: Column, names: list[str]) -> Column:
+    """Like ``_quote_numbers`` for objects with nested values: these too become strings that hold their text."""
+    def member(m):
+        text = m["value"]
+        for raw, escaped in (("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
+            text = F.replace(text, F.lit(raw), F.lit(escaped))
+        quoted = m["name"].isin(*[f'"{n}"' for n in names]) & m["value"].rlike(r"\A[-0-9{\[]")
+        return F.concat(m["name"], F.lit(":"), F.when(quoted, F.concat(F.lit('"'), text, F.lit('"'))).otherwise(m["value"]))
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(object_members(c), member), ","), F.lit("}"))
+
+
 def parse_object(c, schema: T.StructType) -> Column:
     """Parse text that is one JSON object under a declared schema; anything else gives null.
 
     Missing members are null and unknown members are ignored.  A member whose
-    JSON type does not fit an integer column is null on its own; a JSON number
-    in a string column keeps its text as written.
+    JSON type does not fit an integer column is null on its own; a number, object
+    or array in a string column keeps its text as written.
     """
     c = _col(c)
     texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
-    return F.when(is_json_object(c), F.from_json(_quote_numbers(c, texts) if texts else c, schema))
+    if not texts:
+        return F.when(is_json_object(c), F.from_json(c, schema))
+    nested = c.rlike(r"\A[^{]*+\{[^{\[]*+[{\[]")
+    readable = F.when(nested, _quote_values(c, texts)).otherwise(_quote_numbers(c, texts))
+    return F.when(is_json_object(c), F.from_json(readable, schema))
+
+
+def read_records(df: DataFrame, text: str, schema: T.StructType, keep: list, whether: str | None = None) -> DataFrame:
+    """The columns ``keep`` and those of ``schema``, parsed from ``text``; ``whether`` names a column that says
+    if the text was an object.
+
+    Parsing is a step of its own: taking every column straight from the expression would parse once for each.
+    """
+    parsed = df.select(*keep, parse_object(text, schema).alias("_record"))
+    kept = [c for c in parsed.columns if c != "_record"]
+    found = [] if whether is None else [F.col("_record").isNotNull().alias(whether)]
+    return parsed.select(*kept, *[F.col(f"_record.{f}").alias(f) for f in schema.fieldNames()], *found)
 
 
 def variant_of(c) -> Column:

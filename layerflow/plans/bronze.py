@@ -13,6 +13,8 @@ DataFrame; the DataFrame-level functions beside them hold the logic.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from layerflow.functions.json_text import object_string_id
 from layerflow.operators.dedup import latest_per_key
 from layerflow.sources import rest
 from layerflow.sources.inputs import read_input
+from layerflow.sources.raw_store import one_line
 from layerflow.sources.raw_zone import effective_files, file_id
 
 LOADED = "Loaded"
@@ -118,8 +121,12 @@ def enforce_completeness(report: DataFrame) -> None:
         raise CompletenessError(f"bronze completeness check failed for {detail}")
 
 
-def landed_objects(detail_fetches: DataFrame, job_runs: DataFrame, offset_hours: float = 3) -> DataFrame:
-    """Objects to land: latest usable answer per dataset, local run date and body id."""
+def landed_objects(detail_fetches: DataFrame, job_runs: DataFrame, offset_hours: float = 3,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Objects to land: latest usable answer per dataset, local run date and body id.
+
+    Columns of the answer named by ``keep`` come along.
+    """
     body_id = rest.loaded_body_id(F.col("status_code"), F.col("body"))
     answers = (detail_fetches.select("run_id", "endpoint", "context", "requested_at", "fetch_id",
                                      body_id.alias("id"), "body")
@@ -129,8 +136,7 @@ def landed_objects(detail_fetches: DataFrame, job_runs: DataFrame, offset_hours:
     latest = latest_per_key(answers.drop("run_id"), ["endpoint", "context", "year", "month", "day", "id"],
                             ["requested_at", "fetch_id"])
     # A JSON text may span lines only through white space between tokens; one line per object.
-    return latest.select("endpoint", "context", "year", "month", "day", "id",
-                         F.regexp_replace("body", "[\\r\\n]+", " ").alias("value"))
+    return latest.select("endpoint", "context", "year", "month", "day", "id", *keep, one_line("body").alias("value"))
 
 
 def raw_partition_contents(raw_lines: DataFrame) -> DataFrame:
@@ -148,6 +154,16 @@ def merge_landed(existing: DataFrame, landed: DataFrame) -> DataFrame:
     return landed.unionByName(kept)
 
 
+def latest_complete_runs(list_pages: DataFrame, job_runs: DataFrame) -> DataFrame:
+    """``endpoint, context, run_id``: each dataset's latest run with a complete listing.
+
+    Runs are ordered by start time, unknown ones first, then by run_id.
+    """
+    complete = rest.listing_status(list_pages).filter("complete").select("run_id", "endpoint", "context")
+    started = complete.join(job_runs.select("run_id", "started_at"), "run_id", "left")
+    return latest_per_key(started, ["endpoint", "context"], ["started_at", "run_id"]).select("endpoint", "context", "run_id")
+
+
 # --------------------------------------------------------------------------- reports over a folder
 
 

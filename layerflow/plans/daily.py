@@ -17,12 +17,12 @@ from layerflow.functions.clock import partition_parts
 from layerflow.operators.dedup import latest_per_key
 from layerflow.plans import bronze
 from layerflow.plans.gold import publish_summary
-from layerflow.plans.raw_reports import write_raw_partitions
 from layerflow.plans.silver import curate_into_table
 from layerflow.schemas import GOLD_SCHEMA
 from layerflow.session import new_work_dir
 from layerflow.sources import rest
 from layerflow.sources.inputs import read_input
+from layerflow.sources.raw_store import write_lines
 from layerflow.sources.tables import VersionedTable
 
 
@@ -51,7 +51,7 @@ def run_bronze(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     pages, fetches, runs = (read_input(spark, source_dir, n) for n in ("list_pages", "detail_fetches", "job_runs"))
     raw = read_input(spark, source_dir, "raw_lines")
     landed = bronze.merge_landed(bronze.raw_partition_contents(raw), bronze.landed_objects(fetches, runs))
-    write_raw_partitions(landed, f"{root}/bronze-layer/raw-data")
+    write_lines(landed, f"{root}/bronze-layer/raw-data")
     latest = latest_runs(pages, runs)
     pages_latest = pages.join(latest, "run_id", "left_semi")
     log = bronze.load_log(pages_latest, fetches, runs)

@@ -10,17 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from layerflow.functions.clock import local_date
+from layerflow.functions.json_text import read_records
 from layerflow.operators.aggregate import (group_approx_distinct, group_count_distinct,
                                            rollup_count_distinct, top_n_per_group)
 from layerflow.operators.dedup import latest_per_key
-from layerflow.schemas import GOLD_SCHEMA, RECORD_COLUMNS
+from layerflow.schemas import GOLD_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
 from layerflow.session import new_work_dir
 from layerflow.sources.inputs import read_input
 from layerflow.sources.raw_zone import scan_raw
 from layerflow.sources.tables import VersionedTable
 
 DIMS = ["brewery_type", "city", "state_province"]
+KEYED_DIMS = StructType([RECORD_SCHEMA[c] for c in ("id", *DIMS)])
 
 # Reference SQL (DuckDB) for the gold summary over the stored keyed table.
 GOLD_SUMMARY_SQL = """
@@ -190,6 +194,77 @@ def backfill_summaries(state: DataFrame, raw: DataFrame) -> DataFrame:
                  .select("snapshot_date", *DIMS, F.col("ids").cast("long").alias("quantity_of_breweries")))
 
 
+def _spans_of_ids(writes: DataFrame) -> DataFrame:
+    """``id, *DIMS, snapshot_date``: the record of each id on every date on which it has one.
+
+    ``writes`` say from which date on, and until which (excluded; null: for good) they hold.  Of those that
+    hold on a date, the one with the latest partition date, write time and text counts.
+    """
+    order = ["_day", "landed_at", "value"]
+    # a write matters only until a greater one comes to stay
+    greater = (Window.partitionBy("id").orderBy(*[F.col(c).desc() for c in order])
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    replaced = F.min(F.when(F.col("_to").isNull(), F.col("_from"))).over(greater)
+    dates = F.filter("_dates", lambda d: (d >= F.col("_from")) & F.coalesce(d < F.col("_until"), F.lit(True)))
+    held = (writes.withColumn("_until", F.least("_to", replaced))
+                  .filter(F.col("_until").isNull() | (F.col("_until") > F.col("_from")))
+                  .select("id", *DIMS, *order, F.explode(dates).alias("snapshot_date")))
+    return latest_per_key(held, ["id", "snapshot_date"], order).select("id", *DIMS, "snapshot_date")
+
+
+def restated_summaries(state: DataFrame, raw: DataFrame) -> DataFrame:
+    """Past summary figures that differ from those that could be computed on their own date.
+
+    Only ids in files that were written after their partition's date can differ, so only these are followed
+    through both histories; what they change is then set against the restated summary.
+    """
+    days = sorted(r[0] for r in partition_dates(raw).collect())  # one row per day of history
+    day, landed = F.make_date("year", "month", "day"), local_date("landed_at")
+    late_files = raw.filter(landed > day).select("file_path").distinct()
+    files = (read_records(raw.join(late_files, "file_path", "left_semi"), "value", KEYED_DIMS, ["file_path", "landed_at", "value",
+                          day.alias("_day"), F.greatest(day, landed).alias("_from")]))
+    ids = files.select("id").filter(F.col("id").isNotNull()).distinct().checkpoint()
+    if ids.isEmpty():
+        return backfill_summaries(state, raw).select("snapshot_date", *DIMS, F.lit(0).cast("long").alias("published"),
+                                                     F.lit(0).cast("long").alias("restated"),
+                                                     F.lit(0).cast("long").alias("delta")).limit(0)
+    # all writes of all files that ever held one of these ids
+    parsed = read_records(raw, "value", KEYED_DIMS, ["file_path", "landed_at", "value", day.alias("_day"),
+                                                     F.greatest(day, landed).alias("_from")])
+    paths = parsed.join(ids, "id", "left_semi").select("file_path").distinct()
+    writes = parsed.join(paths, "file_path", "left_semi").distinct().withColumn("_dates", F.lit(days)).checkpoint()
+
+    later = Window.partitionBy("file_path").orderBy("landed_at", "value")
+    published = writes.withColumn("_to", F.lead("_from").over(later))
+    last = Window.partitionBy("file_path").orderBy(F.desc("landed_at"), F.desc("value"))
+    restated = (writes.withColumn("_rank", F.row_number().over(last)).filter("_rank = 1").drop("_rank")
+                      .withColumn("_from", F.col("_day")).withColumn("_to", F.lit(None).cast("date")))
+
+    stored = (state.select("id", *DIMS).distinct().join(ids, "id", "left_semi")
+                   .withColumn("snapshot_date", F.explode(F.lit(days))))
+
+    def members(history: DataFrame, sign: int) -> DataFrame:
+        raw_rows = _spans_of_ids(history.filter(F.col("id").isNotNull())).join(ids, "id", "left_semi")
+        kept = stored.join(raw_rows, ["id", "snapshot_date"], "left_anti")
+        return raw_rows.unionByName(kept).withColumn("_n", F.lit(sign))
+
+    changes = (members(restated, 1).unionByName(members(published, -1))
+               .groupBy("snapshot_date", *DIMS).agg(F.sum("_n").alias("delta")).filter(F.col("delta") != 0))
+    now = backfill_summaries(state, raw).select(F.col("snapshot_date").alias("_d"), *[F.col(c).alias(f"_{c}") for c in DIMS],
+                                                "quantity_of_breweries")
+    same = F.col("snapshot_date") == F.col("_d")
+    for c in DIMS:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    figure = F.coalesce("quantity_of_breweries", F.lit(0))
+    return changes.join(now, same, "left").select("snapshot_date", *DIMS, (figure - F.col("delta")).alias("published"),
+                                                  figure.alias("restated"), "delta")
+
+
+def restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Past gold figures that late raw writes have changed since they were published."""
+    return restated_summaries(_state(spark, source_dir), read_input(spark, source_dir, "raw_lines"))
+
+
 def backfill_gold_history(spark: SparkSession, source_dir: str, out_path: str) -> list:
     """Write one gold snapshot per partition date under ``out_path``, resuming after a stop.
 

@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.functions.clock import local_date, utc_date
+from layerflow.functions.clock import local_date, partition_parts, utc_date
 from layerflow.functions.json_text import is_json_object, string_member, variant_of, variant_type
-from layerflow.plans.bronze import landed_objects, merge_landed, raw_partition_contents
+from layerflow.operators.dedup import latest_per_key
+from layerflow.plans.bronze import LOADED, NOT_LOADED, landed_objects, merge_landed, raw_partition_contents
 from layerflow.schemas import INT_RECORD_COLUMNS, RECORD_COLUMNS
 from layerflow.session import new_work_dir
 from layerflow.sources.inputs import read_input
+from layerflow.sources.raw_store import PLACE, one_line, read_files, write_files, write_lines
 from layerflow.sources.raw_zone import effective_files, file_id
+from layerflow.sources.rest import loaded_body_id
 
 PARTITION = ["year", "month", "day"]
 
@@ -128,13 +131,6 @@ def type_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- writers
 
 
-def write_raw_partitions(rows: DataFrame, raw_root: str) -> None:
-    """Replace only the (dataset, day) partitions present in ``rows`` with their JSON lines."""
-    (rows.select("value", "endpoint", "context", *PARTITION)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("endpoint", "context", *PARTITION).text(raw_root))
-
-
 def land_objects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the current runs' usable answers in the raw zone by local run date.
 
@@ -145,31 +141,51 @@ def land_objects(spark: SparkSession, source_dir: str) -> DataFrame:
     fetches = read_input(spark, source_dir, "detail_fetches")
     runs = read_input(spark, source_dir, "job_runs")
     merged = merge_landed(raw_partition_contents(_raw(spark, source_dir)), landed_objects(fetches, runs))
+    merged = merged.withColumn("value", one_line("value")).checkpoint()
     root = new_work_dir(spark, "raw-zone")
-    write_raw_partitions(merged, root)
-    written = spark.read.text(root).count()
-    expected = merged.count()
+    write_lines(merged, root)
+    written, expected = spark.read.text(root).count(), merged.count()
     if written != expected:
         raise RuntimeError(f"raw zone write holds {written} lines, expected {expected}")
     return merged.select("endpoint", "context", *PARTITION, "id", "value")
 
 
-def compact_raw_zone(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rewrite each day's record files as few JSON Lines files and read them back.
+def landing_status(sent: DataFrame, root: str) -> DataFrame:
+    """Land the objects that runs sent, read them back, and say of each whether it is there.
 
-    Lines are the records' own text, malformed text included, so the compacted zone reads like the raw
-    one.  Which file each line came from is kept in a table beside it.
+    ``sent`` has ``endpoint, context, run_id, id, page, requested_at, fetch_id, value`` and the partition, which
+    is null where it is unknown.  Of several objects for one file, the last one counts, whichever run sent it.
     """
-    keys = ["endpoint", "context", *PARTITION]
-    files = effective_files(_raw(spark, source_dir)).select(*keys, file_id().alias("file_id"), "value",
-                                                            F.xxhash64("value").alias("line_hash"))
+    place = ["endpoint", "context", *PARTITION, "id"]
+    last = latest_per_key(sent.filter(F.col("day").isNotNull()).select(*place, "requested_at", "fetch_id", "run_id", "value"),
+                          place, ["requested_at", "fetch_id"]).checkpoint()
+    write_files(last.withColumnRenamed("id", "file_id").withColumnRenamed("requested_at", "landed_at"), root)
+    back = read_files(sent.sparkSession, root).select(*PARTITION, "endpoint", "context", F.col("file_id").alias("id"),
+                                                      F.col("value").alias("_read"))
+    there = (last.join(back, place).filter(F.col("_read") == F.col("value"))
+                 .select(*place, F.col("run_id").alias("current_run")))
+    return (sent.groupBy("run_id", *place).agg(F.min("page").alias("page"), F.count("*").alias("sent"))
+                .join(there, place, "left")
+                .select("endpoint", "context", "run_id", "id", "page", "sent",
+                        F.when(F.col("current_run").isNotNull(), LOADED).otherwise(NOT_LOADED).alias("load_status"),
+                        "current_run"))
+
+
+def landing_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every object that the current runs fetched, as Loaded or Not Loaded by what the raw zone holds."""
+    fetches = read_input(spark, source_dir, "detail_fetches")
+    runs = read_input(spark, source_dir, "job_runs").select("run_id", *partition_parts("started_at"))
+    sent = (fetches.withColumn("id", loaded_body_id(F.col("status_code"), F.col("body"))).filter(F.col("id").isNotNull())
+                   .withColumnRenamed("body", "value").join(runs, "run_id", "left"))
+    return landing_status(sent, new_work_dir(spark, "landing"))
+
+
+def compact_raw_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rewrite each day's record files as few JSON Lines files and read them back, every text unchanged."""
+    files = effective_files(_raw(spark, source_dir)).select(*PLACE, file_id().alias("file_id"), "landed_at", "value")
     root = new_work_dir(spark, "raw-compact")
-    write_raw_partitions(files.hint("rebalance", *keys), f"{root}/records")
-    files.drop("value").write.parquet(f"{root}/file_ids")
-    lines = (spark.read.schema("value string, endpoint string, context string, year int, month int, day int")
-                  .text(f"{root}/records").withColumn("line_hash", F.xxhash64("value")).distinct())
-    return (spark.read.parquet(f"{root}/file_ids").join(lines, [*keys, "line_hash"])
-                 .select(*keys, "file_id", "value"))
+    write_files(files, root)
+    return read_files(spark, root).select(*PLACE, "file_id", "value")
 
 
 # Reference SQL (DuckDB) for each raw file's latest write.

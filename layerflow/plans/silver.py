@@ -13,15 +13,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from layerflow.functions.json_text import encode_record, parse_object
+from layerflow.functions.json_text import encode_record, parse_object, read_records
 from layerflow.functions.text import sanitize_string
 from layerflow.operators.dedup import latest_per_key
 from layerflow.operators.merge import null_safe_match_counts, upsert_all_columns, upsert_by_key
-from layerflow.schemas import RECORD_COLUMNS, RECORD_SCHEMA, STRING_RECORD_COLUMNS, TEXT_RECORD_SCHEMA
+from layerflow.plans.bronze import latest_complete_runs, manifest
+from layerflow.schemas import INT_RECORD_COLUMNS, RECORD_COLUMNS, RECORD_SCHEMA, STRING_RECORD_COLUMNS, TEXT_RECORD_SCHEMA
 from layerflow.sources import rest
 from layerflow.sources.inputs import read_input
-from layerflow.sources.raw_zone import latest_raw_records, latest_records, null_key_count, scan_raw
+from layerflow.sources.raw_zone import effective_files, latest_raw_records, latest_records, null_key_count, scan_raw
 from layerflow.sources.tables import VersionedTable
 from layerflow.session import new_work_dir
 
@@ -104,8 +106,7 @@ def verified_answers(detail_fetches: DataFrame) -> DataFrame:
         rest.detail_reason(F.col("requested_id"), F.col("status_code"), F.col("body")) == "ok")
     latest = latest_per_key(ok.select("requested_id", "requested_at", "fetch_id", "body"),
                             ["requested_id"], ["requested_at", "fetch_id"])
-    rec = parse_object(F.col("body"), RECORD_SCHEMA)
-    return latest.select(*[rec[c].alias(c) for c in RECORD_COLUMNS])
+    return read_records(latest, "body", RECORD_SCHEMA, [])
 
 
 def upsert_answers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,6 +181,52 @@ def overwrite_state_replacing_schema(spark: SparkSession, source_dir: str) -> Da
     return table.read()
 
 
+def refill_text(state: DataFrame, records: DataFrame) -> DataFrame:
+    """The keyed table with text country and state, taken from each id's record or else from the stored integer."""
+    names = records.filter(F.col("id").isNotNull()).select("id", *[F.col(c).alias(f"_{c}") for c in INT_RECORD_COLUMNS])
+    columns = [F.coalesce(f"_{c}", F.col(c).cast("string")).alias(c) if c in INT_RECORD_COLUMNS else F.col(c)
+               for c in state.columns]
+    return state.join(names, "id", "left").select(*columns)
+
+
+def migrate_to_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Migrate the stored keyed table to text country and state, refilled from the raw history.
+
+    The integer columns could not hold the names that the raw files carry.  The new schema comes with a new
+    version; until that is complete, readers get the old one.
+    """
+    state = _state(spark, source_dir)
+    table = _seeded_table(spark, "text-migration", state)
+    records = latest_raw_records(_raw(spark, source_dir), schema=TEXT_RECORD_SCHEMA)
+    table.write(refill_text(table.read(), records), schema_mode="replace")
+    return table.read()
+
+
+def unlisted_ids(raw_lines: DataFrame, list_pages: DataFrame, job_runs: DataFrame) -> DataFrame:
+    """Ids with raw files of which every dataset has a complete current listing without them."""
+    dataset = ["endpoint", "context"]
+    current = latest_complete_runs(list_pages, job_runs)
+    listed = (manifest(list_pages.join(current, "run_id", "left_semi"), job_runs)
+              .select(*dataset, "id").distinct().withColumn("_listed", F.lit(True)))
+    ident = parse_object("value", StructType([RECORD_SCHEMA["id"]]))["id"]
+    belongs = effective_files(raw_lines).select(*dataset, ident.alias("id")).filter(F.col("id").isNotNull()).distinct()
+    stays = F.col("_known").isNull() | F.col("_listed").isNotNull()
+    return (belongs.join(current.select(*dataset, F.lit(True).alias("_known")), dataset, "left")
+                   .join(listed, [*dataset, "id"], "left")
+                   .groupBy("id").agg(F.bool_or(stays).alias("_stays")).filter(~F.col("_stays")).select("id"))
+
+
+def retire_unlisted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The keyed table without the records that their datasets no longer list; those go to an archive table."""
+    state = _state(spark, source_dir)
+    gone = unlisted_ids(_raw(spark, source_dir), read_input(spark, source_dir, "list_pages"),
+                        read_input(spark, source_dir, "job_runs")).checkpoint()
+    table = _seeded_table(spark, "retire", state)
+    VersionedTable(spark, f"{table.path}-archive").create(state.join(gone, "id", "left_semi"))
+    table.write(state.join(gone, "id", "left_anti"), schema_mode="keep")
+    return table.read()
+
+
 def compact_state(spark: SparkSession, source_dir: str, target_file_bytes: int | None = None) -> DataFrame:
     """Store the keyed table, compact its files into a new version, and read the rows back."""
     table = _seeded_table(spark, "compact", _state(spark, source_dir))

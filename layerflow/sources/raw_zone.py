@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from layerflow.functions.clock import partition_date
-from layerflow.functions.json_text import is_json_object, parse_object
+from layerflow.functions.json_text import parse_object, read_records
 from layerflow.operators.dedup import latest_per_key
 from layerflow.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 
@@ -61,14 +61,9 @@ def parse_files(files: DataFrame) -> DataFrame:
 
     A value that is not one complete JSON object gives null in all 16 columns.
     """
-    rec = parse_object(F.col("value"), RECORD_SCHEMA)
-    return files.select(
-        "file_path",
-        *[rec[c].alias(c) for c in RECORD_COLUMNS],
-        "year", "month", "day", "landed_at", "value",
-        is_json_object("value").alias("is_object"),
-        *[c for c in ("endpoint", "context") if c in files.columns],
-    )
+    own = ["file_path", "year", "month", "day", "landed_at", "value"]
+    own += [c for c in ("endpoint", "context") if c in files.columns]
+    return read_records(files, "value", RECORD_SCHEMA, own, whether="is_object")
 
 
 def scan_raw(raw_lines: DataFrame, from_date=None, to_date=None) -> DataFrame:
@@ -82,7 +77,8 @@ def latest_records(parsed: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["id"], RECORD_ORDER)
 
 
-def latest_raw_records(raw_lines: DataFrame, from_date=None, to_date=None) -> DataFrame:
+def latest_raw_records(raw_lines: DataFrame, from_date=None, to_date=None,
+                       schema: StructType = RECORD_SCHEMA) -> DataFrame:
     """``latest_records(scan_raw(...))`` for whole histories, without the order columns.
 
     Only the id is read from every file; the other columns are parsed once per id, from its latest file,
@@ -91,8 +87,7 @@ def latest_raw_records(raw_lines: DataFrame, from_date=None, to_date=None) -> Da
     files = effective_files(restrict_dates(raw_lines, from_date, to_date))
     ident = parse_object(F.col("value"), StructType([RECORD_SCHEMA["id"]]))["id"]
     keyed = files.select(ident.alias("id"), *RECORD_ORDER).filter(F.col("id").isNotNull())
-    record = parse_object(F.col("value"), RECORD_SCHEMA)
-    return latest_per_key(keyed, ["id"], RECORD_ORDER).select(*[record[c].alias(c) for c in RECORD_COLUMNS])
+    return read_records(latest_per_key(keyed, ["id"], RECORD_ORDER), "value", schema, [])
 
 
 def null_key_count(parsed: DataFrame) -> DataFrame:

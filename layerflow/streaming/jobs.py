@@ -1,4 +1,4 @@
-"""Streaming versions of the raw dedup, fetch monitoring, load log and silver upsert.
+"""Streaming versions of the raw dedup, fetch monitoring, load log, silver upsert and gold summary.
 
 Each job reads its input with ``readStream`` from a folder of Parquet files
 (new files are new data) and keeps its progress in a checkpoint under the
@@ -6,28 +6,28 @@ shared folder, so a stopped job resumes where it left off.
 
 State that a built-in stateful operator cannot express (a latest-per-key
 table fed by two levels of "latest": per file, then per record id) is kept in
-tables versioned by micro-batch id: batch ``k`` reads the newest state written
-by a batch before ``k`` and writes its own version.  A batch replayed after a
-failure therefore rewrites the same version from the same input, and the
-result never counts a batch twice.
+keyed tables of which a micro-batch rewrites only the buckets it touches, see
+``streaming.state``.  A batch replayed after a failure rewrites the same
+version from the same input, and the result never counts a batch twice.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layerflow.functions.json_text import parse_object, read_records
 from layerflow.operators.dedup import latest_per_key
 from layerflow.operators.merge import upsert_by_key
 from layerflow.plans.bronze import LOADED, NOT_LOADED, manifest
-from layerflow.schemas import DETAIL_FETCHES_SCHEMA, RAW_LINES_SCHEMA, RECORD_COLUMNS
+from layerflow.plans.gold import DIMS
+from layerflow.schemas import DETAIL_FETCHES_SCHEMA, RAW_LINES_SCHEMA, RECORD_SCHEMA
 from layerflow.session import new_work_dir
 from layerflow.sources import rest
 from layerflow.sources.inputs import read_input
-from layerflow.sources.raw_zone import RECORD_ORDER, WRITE_ORDER, parse_files
+from layerflow.sources.raw_zone import RECORD_ORDER, WRITE_ORDER
+from layerflow.streaming.state import BucketedTable
 
 
 # --------------------------------------------------------------------------- helpers
@@ -39,6 +39,13 @@ def stage_as_files(df: DataFrame, order_col: str, n_files: int, path: str) -> st
     return path
 
 
+def stage_feed(df: DataFrame, order_col: str, n_batches: int, path: str) -> tuple[str, int]:
+    """A feed for ``n_batches`` micro-batches, written by as many tasks as a shuffle has; and its files per batch."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_batch = max(1, -(-tasks // n_batches))
+    return stage_as_files(df, order_col, n_batches * per_batch, path), per_batch
+
+
 def _run_to_end(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -82,45 +89,49 @@ class BatchVersionedState:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/b{batches[-1]:012d}")
 
 
-FILE_STATE_SCHEMA = T.StructType([f for f in RAW_LINES_SCHEMA.fields]
-                                 + [T.StructField("parsed_id", T.StringType())])
-
-
-def _record_state_schema(spark: SparkSession) -> T.StructType:
-    probe = parse_files(spark.createDataFrame([], RAW_LINES_SCHEMA))
-    cols = RECORD_COLUMNS + RECORD_ORDER
-    return T.StructType([probe.schema[c] for c in cols])
+FILE_SCHEMA = T.StructType([*RAW_LINES_SCHEMA, T.StructField("id", T.StringType())])
+ID_KEYED_SCHEMA = T.StructType([FILE_SCHEMA[c] for c in ("id", "file_path", *RECORD_ORDER)])
 
 
 class RawRecordState:
-    """Latest write per raw file and latest record per id, updated one micro-batch at a time."""
+    """The raw zone's files as they stand, by path and by the id of the record they hold."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.files = BatchVersionedState(spark, f"{root}/files", FILE_STATE_SCHEMA)
-        self.records = BatchVersionedState(spark, f"{root}/records", _record_state_schema(spark))
+        self.files = BucketedTable(spark, f"{root}/files", FILE_SCHEMA, ["file_path"])
+        self.by_id = BucketedTable(spark, f"{root}/by-id", ID_KEYED_SCHEMA, ["id"])
 
-    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Fold a batch of raw writes in; returns the new records of the ids the batch affected.
+    def apply(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Fold a batch of raw writes in; returns the ids it affected, and the records of those that have one.
 
-        Affected ids are the parsed ids of every file the batch wrote, before
-        and after the write, so a file whose body names another id than its
-        path, or that turns malformed, updates the right records.
+        A file may come to hold another id, or none; the id that it held before is affected too.
         """
-        incoming = latest_per_key(batch.select(*RAW_LINES_SCHEMA.fieldNames()), ["file_path"], WRITE_ORDER)
-        incoming = parse_files(incoming).select(*RAW_LINES_SCHEMA.fieldNames(), F.col("id").alias("parsed_id"))
-        previous = self.files.before(batch_id)
-        old_ids = previous.join(incoming.select("file_path"), "file_path", "left_semi").select("parsed_id")
-        affected = (incoming.select("parsed_id").unionByName(old_ids)
-                    .filter(F.col("parsed_id").isNotNull()).distinct().withColumnRenamed("parsed_id", "id"))
-        self.files.write(batch_id, latest_per_key(previous.unionByName(incoming), ["file_path"], WRITE_ORDER))
-        files = self.files.latest()
-        candidates = files.join(affected, files["parsed_id"] == affected["id"], "left_semi")
-        parsed = parse_files(candidates.select(*RAW_LINES_SCHEMA.fieldNames()))
-        fresh = latest_per_key(parsed.filter(F.col("id").isNotNull()).select(*RECORD_COLUMNS, *RECORD_ORDER),
-                               ["id"], RECORD_ORDER)
-        kept = self.records.before(batch_id).join(affected, "id", "left_anti")
-        self.records.write(batch_id, kept.unionByName(fresh))
-        return fresh
+        ident = parse_object("value", T.StructType([FILE_SCHEMA["id"]]))["id"]
+        columns = RAW_LINES_SCHEMA.fieldNames()
+        incoming = latest_per_key(batch.select(*columns), ["file_path"], WRITE_ORDER).withColumn("id", ident).checkpoint()
+        touched = self.files.touched_by(incoming)
+        stored = self.files.read(batch_id, touched)
+        self.files.write(batch_id, latest_per_key(stored.unionByName(incoming), ["file_path"], WRITE_ORDER), touched)
+
+        order = F.struct(*WRITE_ORDER)
+        before = stored.select("file_path", F.col("id").alias("_old_id"), order.alias("_old"))
+        changed = (incoming.join(before, "file_path", "left")
+                           .filter(F.col("_old").isNull() | (order > F.col("_old"))).checkpoint())
+        ids = (changed.select("id").unionByName(changed.select(F.col("_old_id").alias("id")))
+                      .filter(F.col("id").isNotNull()).distinct().checkpoint())
+        touched = self.by_id.touched_by(ids)
+        gone = changed.select(F.col("_old_id").alias("id"), "file_path")
+        now = (self.by_id.read(batch_id, touched).join(gone, ["id", "file_path"], "left_anti")
+                   .unionByName(changed.filter(F.col("id").isNotNull()).select(*ID_KEYED_SCHEMA.fieldNames())))
+        self.by_id.write(batch_id, now, touched)
+        return ids, latest_of_ids(self.by_id.read(batch_id + 1, touched).join(ids, "id", "left_semi"))
+
+    def records(self) -> DataFrame:
+        return latest_of_ids(self.by_id.read())
+
+
+def latest_of_ids(files: DataFrame) -> DataFrame:
+    """The record in each id's latest file."""
+    return read_records(latest_per_key(files.select("id", *RECORD_ORDER), ["id"], RECORD_ORDER), "value", RECORD_SCHEMA, [])
 
 
 # --------------------------------------------------------------------------- jobs
@@ -131,14 +142,14 @@ def raw_dedup_stream(spark: SparkSession, feed: str, work: str, files_per_batch:
     state = RawRecordState(spark, f"{work}/state")
     stream = spark.readStream.schema(RAW_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(feed)
     _run_to_end(stream.writeStream.foreachBatch(lambda df, k: state.apply(df, k)), f"{work}/checkpoint")
-    return state.records.latest().select(*RECORD_COLUMNS)
+    return state.records()
 
 
-def stream_raw_dedup(spark: SparkSession, source_dir: str, n_batches: int = 8) -> DataFrame:
+def stream_raw_dedup(spark: SparkSession, source_dir: str, n_batches: int = 4) -> DataFrame:
     """Replay raw_lines as a stream of ``n_batches`` files in landed_at order and dedup it."""
     work = new_work_dir(spark, "stream-raw-dedup")
-    feed = stage_as_files(read_input(spark, source_dir, "raw_lines"), "landed_at", n_batches, f"{work}/feed")
-    return raw_dedup_stream(spark, feed, work)
+    feed, per_batch = stage_feed(read_input(spark, source_dir, "raw_lines"), "landed_at", n_batches, f"{work}/feed")
+    return raw_dedup_stream(spark, feed, work, per_batch)
 
 
 def status_class(status) -> F.Column:
@@ -180,11 +191,11 @@ def fetch_window_stream(spark: SparkSession, feed: str, work: str, files_per_bat
     return table.latest()
 
 
-def stream_fetch_status_windows(spark: SparkSession, source_dir: str, n_batches: int = 8) -> DataFrame:
+def stream_fetch_status_windows(spark: SparkSession, source_dir: str, n_batches: int = 4) -> DataFrame:
     """Replay detail_fetches as a stream and count fetches per ten-minute window and status class."""
     work = new_work_dir(spark, "stream-fetch-windows")
-    feed = stage_as_files(read_input(spark, source_dir, "detail_fetches"), "requested_at", n_batches, f"{work}/feed")
-    return fetch_window_stream(spark, feed, work)
+    feed, per_batch = stage_feed(read_input(spark, source_dir, "detail_fetches"), "requested_at", n_batches, f"{work}/feed")
+    return fetch_window_stream(spark, feed, work, per_batch)
 
 
 def load_log_stream(spark: SparkSession, listing: DataFrame, feed: str, work: str,
@@ -209,39 +220,111 @@ def load_log_stream(spark: SparkSession, listing: DataFrame, feed: str, work: st
                           F.when(F.col("_loaded"), F.lit(LOADED)).otherwise(F.lit(NOT_LOADED)).alias("load_status")))
 
 
-def stream_load_log(spark: SparkSession, source_dir: str, n_batches: int = 8) -> DataFrame:
+def stream_load_log(spark: SparkSession, source_dir: str, n_batches: int = 4) -> DataFrame:
     """Replay detail_fetches as a stream against the current manifests; return the final log."""
     work = new_work_dir(spark, "stream-load-log")
     listing = manifest(read_input(spark, source_dir, "list_pages"), read_input(spark, source_dir, "job_runs"))
-    feed = stage_as_files(read_input(spark, source_dir, "detail_fetches"), "requested_at", n_batches, f"{work}/feed")
-    return load_log_stream(spark, listing, feed, work)
+    feed, per_batch = stage_feed(read_input(spark, source_dir, "detail_fetches"), "requested_at", n_batches, f"{work}/feed")
+    return load_log_stream(spark, listing, feed, work, per_batch)
+
+
+class KeyedTableState:
+    """The keyed table: version 0 is the table at the start, version ``k + 1`` what batch ``k`` made of it."""
+
+    def __init__(self, spark: SparkSession, root: str, initial: DataFrame):
+        self.table = BucketedTable(spark, f"{root}/table", initial.schema, ["id"])
+        if not self.table.batches():
+            self.table.write(0, initial, list(range(self.table.n_buckets)))
+
+    def apply(self, ids: DataFrame, records: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Upsert the records of the affected ids; returns the ids' rows before and after.
+
+        An id whose last raw record is gone gets back the rows it had at the start.
+        """
+        touched = self.table.touched_by(ids)
+        before = self.table.read(batch_id + 1, touched)
+        lost = ids.join(records, "id", "left_anti")
+        restored = self.table.read(1, touched).join(lost, "id", "left_semi")
+        self.table.write(batch_id + 1, upsert_by_key(before.join(lost, "id", "left_anti"), records, ["id"])
+                         .unionByName(restored), touched)
+        after = self.table.read(batch_id + 2, touched)
+        return before.join(ids, "id", "left_semi"), after.join(ids, "id", "left_semi")
+
+
+class SummaryState:
+    """Distinct ids per group, kept by counting how many rows each group has of each id."""
+
+    def __init__(self, spark: SparkSession, root: str, initial: DataFrame):
+        dims = [initial.schema[c] for c in DIMS]
+        rows, ids = T.StructField("n_rows", T.LongType()), T.StructField("n_ids", T.LongType())
+        self.members = BucketedTable(spark, f"{root}/members", T.StructType([*dims, initial.schema["id"], rows]), DIMS)
+        self.groups = BucketedTable(spark, f"{root}/groups", T.StructType([*dims, ids, rows]), DIMS)
+        if not self.groups.batches():
+            self._change(initial.select(*DIMS, "id", F.lit(1).alias("n")), 0)
+
+    def apply(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
+        """Take rows out of their groups and put those that replace them into theirs."""
+        self._change(before.select(*DIMS, "id", F.lit(-1).alias("n"))
+                           .unionByName(after.select(*DIMS, "id", F.lit(1).alias("n"))), batch_id + 1)
+
+    def _change(self, rows: DataFrame, version: int) -> None:
+        changes = (rows.groupBy(*DIMS, "id").agg(F.sum("n").alias("change")).filter(F.col("change") != 0)).checkpoint()
+        touched = self.groups.touched_by(changes)
+        members = (self.members.read(version, touched).withColumn("change", F.lit(0).cast("long"))
+                       .unionByName(changes.withColumn("n_rows", F.lit(0).cast("long")))
+                       .groupBy(*DIMS, "id").agg(F.sum("n_rows").alias("old"), F.sum("change").alias("change"))
+                       .withColumn("n_rows", F.col("old") + F.col("change")).checkpoint())
+        self.members.write(version, members.filter(F.col("n_rows") > 0), touched)
+        entered = (F.col("n_rows") > 0).cast("long") - (F.col("old") > 0).cast("long")
+        moved = (members.filter(F.col("change") != 0).groupBy(*DIMS)
+                        .agg(F.sum(F.when(F.col("id").isNotNull(), entered).otherwise(0)).alias("n_ids"),
+                             F.sum("change").alias("n_rows")))
+        groups = (self.groups.read(version, touched).unionByName(moved).groupBy(*DIMS)
+                      .agg(F.sum("n_ids").alias("n_ids"), F.sum("n_rows").alias("n_rows")).filter(F.col("n_rows") > 0))
+        self.groups.write(version, groups, touched)
+
+    def summary(self) -> DataFrame:
+        return self.groups.read().select(*DIMS, F.col("n_ids").alias("quantity_of_breweries"))
 
 
 def silver_upsert_stream(spark: SparkSession, initial: DataFrame, feed: str, work: str,
                          files_per_batch: int = 1) -> DataFrame:
     """Upsert raw writes into the keyed table per micro-batch; returns the final table.
 
-    Each batch updates the per-file and per-id raw state, then upserts the
-    records of the ids it touched into the table, written as that batch's
-    version: a record is only ever replaced by one that is later by partition
-    date, write time and text, because the per-id state keeps the maximum.
+    A record is only ever replaced by one that is later by partition date, write time and text.
     """
-    state = RawRecordState(spark, f"{work}/state")
-    table = BatchVersionedState(spark, f"{work}/table", initial.schema)
-    seed = initial
+    raw, table = RawRecordState(spark, f"{work}/state"), KeyedTableState(spark, work, initial)
+    stream = spark.readStream.schema(RAW_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(feed)
+    _run_to_end(stream.writeStream.foreachBatch(lambda batch, k: table.apply(*raw.apply(batch, k), k)), f"{work}/checkpoint")
+    return table.table.read()
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        fresh = state.apply(batch, batch_id).select(*RECORD_COLUMNS)
-        previous = table.before(batch_id) if table._batches() and min(table._batches()) < batch_id else seed
-        table.write(batch_id, upsert_by_key(previous, fresh, ["id"]))
+
+def gold_refresh_stream(spark: SparkSession, initial: DataFrame, feed: str, work: str,
+                        files_per_batch: int = 1) -> DataFrame:
+    """Keep the gold summary while raw writes are upserted into the keyed table; returns the final summary.
+
+    A batch changes only the groups that its records leave or enter.
+    """
+    raw, table = RawRecordState(spark, f"{work}/state"), KeyedTableState(spark, work, initial)
+    summary = SummaryState(spark, f"{work}/summary", initial)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        summary.apply(*table.apply(*raw.apply(batch, batch_id), batch_id), batch_id)
 
     stream = spark.readStream.schema(RAW_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(feed)
-    _run_to_end(stream.writeStream.foreachBatch(upsert), f"{work}/checkpoint")
-    return table.latest() if table._batches() else seed
+    _run_to_end(stream.writeStream.foreachBatch(refresh), f"{work}/checkpoint")
+    return summary.summary()
 
 
-def stream_silver_upsert(spark: SparkSession, source_dir: str, n_batches: int = 8) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, source_dir: str, n_batches: int = 4) -> DataFrame:
     """Replay raw_lines as a stream of micro-batches upserted into directory_state."""
-    work = new_work_dir(spark, f"stream-silver-{uuid.uuid4().hex[:6]}")
-    feed = stage_as_files(read_input(spark, source_dir, "raw_lines"), "landed_at", n_batches, f"{work}/feed")
-    return silver_upsert_stream(spark, read_input(spark, source_dir, "directory_state"), feed, work)
+    work = new_work_dir(spark, "stream-silver")
+    feed, per_batch = stage_feed(read_input(spark, source_dir, "raw_lines"), "landed_at", n_batches, f"{work}/feed")
+    return silver_upsert_stream(spark, read_input(spark, source_dir, "directory_state"), feed, work, per_batch)
+
+
+def stream_gold_refresh(spark: SparkSession, source_dir: str, n_batches: int = 4) -> DataFrame:
+    """Replay raw_lines as a stream through the keyed table into the gold summary."""
+    work = new_work_dir(spark, "stream-gold")
+    feed, per_batch = stage_feed(read_input(spark, source_dir, "raw_lines"), "landed_at", n_batches, f"{work}/feed")
+    return gold_refresh_stream(spark, read_input(spark, source_dir, "directory_state"), feed, work, per_batch)
