@@ -2,10 +2,10 @@
 
 Layout under the root path (every table is a versioned Parquet table)::
 
-    {root}/bronze-layer/raw-data/endpoint=E/context=C/year=Y/month=M/day=D/   JSON lines
-    {root}/bronze-layer/log-data/                                             load log
-    {root}/silver-layer/                                                      keyed table
-    {root}/gold-layer/                                                        summary
+    {root}/bronze-layer/raw-data/    JSON lines by dataset and day
+    {root}/bronze-layer/log-data/    load log
+    {root}/silver-layer/             keyed table
+    {root}/gold-layer/               summary
 """
 
 from __future__ import annotations
@@ -13,16 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.functions.clock import partition_parts
 from layerflow.operators.dedup import latest_per_key
 from layerflow.plans import bronze
+from layerflow.plans.datasets import with_landed
 from layerflow.plans.gold import publish_summary
 from layerflow.plans.silver import curate_into_table
 from layerflow.schemas import GOLD_SCHEMA
 from layerflow.session import new_work_dir
-from layerflow.sources import rest
 from layerflow.sources.inputs import read_input
-from layerflow.sources.raw_store import write_lines
+from layerflow.sources.raw_store import PLACE, as_writes, read_files, write_files
 from layerflow.sources.tables import VersionedTable
 
 
@@ -33,25 +32,15 @@ def latest_runs(list_pages: DataFrame, job_runs: DataFrame) -> DataFrame:
     return latest_per_key(ranked, ["endpoint", "context"], ["started_at", "run_id"]).select("run_id")
 
 
-def new_raw_rows(detail_fetches: DataFrame, job_runs: DataFrame) -> DataFrame:
-    """Usable answers shaped as raw-zone writes (file path, partition, write time, text)."""
-    body_id = rest.loaded_body_id(F.col("status_code"), F.col("body"))
-    rows = (detail_fetches.select("run_id", "endpoint", "context", "requested_at", body_id.alias("id"), "body")
-            .filter(F.col("id").isNotNull())
-            .join(job_runs.select("run_id", *partition_parts("started_at")), "run_id"))
-    path = F.format_string("bronze-layer/%s/raw-data/%s/year=%d/month=%d/day=%d/%s.json",
-                           "endpoint", "context", "year", "month", "day", "id")
-    return rows.select(path.alias("file_path"), "endpoint", "context", "year", "month", "day",
-                       F.col("requested_at").alias("landed_at"),
-                       F.regexp_replace("body", "[\\r\\n]+", " ").alias("value"))
-
-
 def run_bronze(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Land objects, store each dataset's latest log, and enforce completeness on those runs."""
+    """Land objects, store each dataset's latest log, and enforce completeness on those runs.
+
+    Returns the partitions written, as read back from the raw zone.
+    """
     pages, fetches, runs = (read_input(spark, source_dir, n) for n in ("list_pages", "detail_fetches", "job_runs"))
     raw = read_input(spark, source_dir, "raw_lines")
-    landed = bronze.merge_landed(bronze.raw_partition_contents(raw), bronze.landed_objects(fetches, runs))
-    write_lines(landed, f"{root}/bronze-layer/raw-data")
+    touched = bronze.landed_objects(fetches, runs).select(*PLACE).distinct()
+    write_files(with_landed(raw, fetches, runs).join(touched, PLACE, "left_semi"), f"{root}/bronze-layer/raw-data")
     latest = latest_runs(pages, runs)
     pages_latest = pages.join(latest, "run_id", "left_semi")
     log = bronze.load_log(pages_latest, fetches, runs)
@@ -61,18 +50,14 @@ def run_bronze(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     else:
         log_table.create(log)
     bronze.enforce_completeness(bronze.completeness(pages_latest, log_table.read()))
-    return new_raw_rows(fetches, runs)
+    return as_writes(read_files(spark, f"{root}/bronze-layer/raw-data"))
 
 
-def run_daily(spark: SparkSession, source_dir: str, root: str, cores: int = 8,
-              retention_hours: float = 168) -> VersionedTable:
-    """Bronze, silver, gold in order; a failed stage stops the chain.
+def run_recorded(spark: SparkSession, source_dir: str, root: str, retention_hours: float = 168) -> VersionedTable:
+    """Bronze, silver, gold in order over recorded traffic; a failed stage stops the chain.
 
-    ``cores`` bounds the concurrency of live detail fetches; replayed traffic
-    needs none.  Returns the gold table.
+    ``fetch_job.run_daily`` does the same with requests of its own.  Returns the gold table.
     """
-    if cores < 1:
-        raise ValueError("cores must be a positive integer")
     fresh = run_bronze(spark, source_dir, root)
     raw = read_input(spark, source_dir, "raw_lines").unionByName(fresh)
     silver = VersionedTable(spark, f"{root}/silver-layer")
@@ -88,7 +73,7 @@ def daily_layered_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily job in a fresh root folder; the gold summary, or no rows when bronze fails."""
     root = new_work_dir(spark, "daily")
     try:
-        gold = run_daily(spark, source_dir, root)
+        gold = run_recorded(spark, source_dir, root)
     except bronze.CompletenessError:
         return spark.createDataFrame([], GOLD_SCHEMA)
     return gold.read().select(*GOLD_SCHEMA.fieldNames())

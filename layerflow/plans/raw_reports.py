@@ -16,7 +16,7 @@ from layerflow.plans.bronze import LOADED, NOT_LOADED, landed_objects, merge_lan
 from layerflow.schemas import INT_RECORD_COLUMNS, RECORD_COLUMNS
 from layerflow.session import new_work_dir
 from layerflow.sources.inputs import read_input
-from layerflow.sources.raw_store import PLACE, one_line, read_files, write_files, write_lines
+from layerflow.sources.raw_store import PLACE, merge_files, one_line, read_files, write_files, write_lines
 from layerflow.sources.raw_zone import effective_files, file_id
 from layerflow.sources.rest import loaded_body_id
 
@@ -159,7 +159,7 @@ def landing_status(sent: DataFrame, root: str) -> DataFrame:
     place = ["endpoint", "context", *PARTITION, "id"]
     last = latest_per_key(sent.filter(F.col("day").isNotNull()).select(*place, "requested_at", "fetch_id", "run_id", "value"),
                           place, ["requested_at", "fetch_id"]).checkpoint()
-    write_files(last.withColumnRenamed("id", "file_id").withColumnRenamed("requested_at", "landed_at"), root)
+    merge_files(last.withColumnRenamed("id", "file_id").withColumnRenamed("requested_at", "landed_at"), root)
     back = read_files(sent.sparkSession, root).select(*PARTITION, "endpoint", "context", F.col("file_id").alias("id"),
                                                       F.col("value").alias("_read"))
     there = (last.join(back, place).filter(F.col("_read") == F.col("value"))

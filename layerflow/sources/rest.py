@@ -19,16 +19,16 @@ the service.
 
 from __future__ import annotations
 
-import json
 import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,7 +41,6 @@ from layerflow.session import shared_dir
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE_SIZE = 200
-RETRY_STATUSES = (429, 500, 502, 503, 504)
 
 # --------------------------------------------------------------------------- decoding
 
@@ -188,106 +187,108 @@ def http_transport(url: str, params: dict, headers: dict, timeout: float) -> tup
         return None, None
 
 
-def _call_with_retries(transport: Transport, url: str, params: dict, timeout: float,
-                       retries: int, backoff: float) -> tuple:
-    status, body = transport(url, params, {}, timeout)
-    attempt = 0
-    while (status is None or status in RETRY_STATUSES) and attempt < retries:
-        attempt += 1
-        time.sleep(backoff * attempt)
+def replay_transport(answers: list) -> Transport:
+    """A transport that gives the k-th request the k-th (status, body); the last one repeats."""
+    sent = []
+
+    def transport(url, params, headers, timeout):
+        sent.append(url)
+        return answers[min(len(sent), len(answers)) - 1]
+    return transport
+
+
+def _call_with_retries(transport: Transport, url: str, params: dict, timeout: float, attempts: int,
+                       backoff: float) -> tuple:
+    """Status, body and number of requests.  Throttling and server errors are retried; so is silence, on the network."""
+    for attempt in range(1, attempts + 1):
         status, body = transport(url, params, {}, timeout)
-    return status, body
+        again = status == 429 or 500 <= status <= 599 if status is not None else transport is http_transport
+        if not again or attempt == attempts:
+            return status, body, attempt
+        time.sleep(backoff * attempt)
 
 
+DATASET = ["endpoint", "context"]
+ANSWERS = "array<struct<status_code: int, body: string>>"
 RESPONSE_SCHEMA = T.StructType([
-    T.StructField("page", T.LongType()),
-    T.StructField("requested_id", T.StringType()),
-    T.StructField("status_code", T.IntegerType()),
-    T.StructField("body", T.StringType()),
-    T.StructField("requested_at", T.TimestampType()),
-])
-
-
-def fetch_pages(spark: SparkSession, endpoint: str, context: str, transport: Transport = http_transport,
-                wave_size: int = 32, max_pages: int = 100_000, timeout: float = 30.0,
-                retries: int = 3, backoff: float = 1.0) -> DataFrame:
-    """List a live dataset: fetch page numbers in waves until an answer is an empty array.
-
-    Each wave is ``spark.range`` over page numbers mapped by a Spark task per
-    page; only a per-wave summary (whether the end was seen) reaches the
-    driver.  Pages that still fail after retries keep their status, so the
-    listing check reports the run as incomplete instead of cutting it short.
-    Returns the responses as rows shaped like the recorded listing.
-    """
-    url = f"https://{endpoint}/{context}"
-    shared_dir(spark)
+    T.StructField("endpoint", T.StringType()), T.StructField("context", T.StringType()), T.StructField("page", T.LongType()),
+    T.StructField("requested_id", T.StringType()), T.StructField("requested_at", T.TimestampType()),
+    T.StructField("status_code", T.IntegerType()), T.StructField("body", T.StringType()), T.StructField("requests", T.LongType())])
 
-    def fetch(batches: Iterator) -> Iterator:
-        import pandas as pd
-        for batch in batches:
-            rows = []
-            for page in batch["id"].tolist():
-                status, body = _call_with_retries(
-                    transport, url, {"per_page": PAGE_SIZE, "page": int(page)}, timeout, retries, backoff)
-                rows.append({"page": int(page), "requested_id": None, "status_code": status,
-                             "body": body, "requested_at": pd.Timestamp.now(tz="UTC")})
-            yield pd.DataFrame(rows, columns=RESPONSE_SCHEMA.fieldNames())
-
-    waves: list[DataFrame] = []
-    first = 1
-    while first <= max_pages:
-        # A reliable checkpoint in the shared folder: each page is requested once,
-        # and the responses survive the loss of the executor that fetched them.
-        wave = (spark.range(first, first + wave_size, numPartitions=min(wave_size, 8))
-                     .mapInPandas(fetch, RESPONSE_SCHEMA)
-                     .checkpoint(eager=True))
-        waves.append(wave)
-        ended = wave.filter((F.col("status_code") == 200) & is_json_array(F.col("body"))
-                            & (F.json_array_length("body") == 0)).limit(1).count()
-        if ended:
-            break
-        first += wave_size
-    else:
-        raise RuntimeError(f"listing of {url} did not end within {max_pages} pages")
-    out = waves[0]
-    for w in waves[1:]:
-        out = out.unionByName(w)
-    return out.select(F.monotonically_increasing_id().alias("request_id"), F.lit(endpoint).alias("endpoint"),
-                      F.lit(context).alias("context"), F.col("page"), F.lit(PAGE_SIZE).alias("per_page"),
-                      "requested_at", "status_code", "body")
-
-
-def fetch_details(ids: DataFrame, endpoint: str, context: str, transport: Transport = http_transport,
-                  concurrency: int = 8, timeout: float = 30.0, retries: int = 3,
-                  backoff: float = 1.0) -> DataFrame:
-    """Fetch each distinct (id, page) once; ``concurrency`` partitions bound the parallel requests.
-
-    Returns rows shaped like the recorded detail fetches (requested_id, page,
-    status_code, body, requested_at).  Empty ids are recorded unsent.
+
+def recorded_answers(recorded: DataFrame, key: str, order: list[str], most: int = 5) -> DataFrame:
+    """The first answers recorded for each page or id of a dataset, over all runs, to be replayed in this order."""
+    turn = F.row_number().over(Window.partitionBy(*DATASET, key).orderBy(*order))
+    rows = recorded.select(*DATASET, key, turn.alias("turn"), "status_code", "body").filter(F.col("turn") <= most)
+    answers = F.array_sort(F.collect_list(F.struct("turn", "status_code", "body")))
+    return (rows.groupBy(*DATASET, key).agg(answers.alias("answers"))
+                .select(*DATASET, key, F.transform("answers", lambda a: F.struct(a["status_code"], a["body"]))
+                        .cast(ANSWERS).alias("answers")))
+
+
+def _send(requests: DataFrame, transport: Transport, replay: DataFrame | None, unknown: tuple, concurrency: int,
+          timeout: float, attempts: int, backoff: float) -> DataFrame:
+    """Send one request per row, and retries; at most ``concurrency`` at a time.
+
+    With ``replay``, its answers are given instead, and ``unknown`` where it has none.  The answers are written
+    to the shared folder at once: each request is sent once, and an answer survives its executor.
     """
-    url = f"https://{endpoint}/{context}"
-    distinct_ids = ids.select(F.col("id").alias("requested_id"), "page").distinct()
+    key = "page" if "requested_id" not in requests.columns else "requested_id"
+    if replay is None:
+        requests = requests.withColumn("answers", F.lit(None).cast(ANSWERS))
+    else:
+        requests = requests.join(replay, [*DATASET, key], "left").withColumn("answers", F.coalesce(
+            "answers", F.array(F.struct(F.lit(unknown[0]), F.lit(unknown[1]))).cast(ANSWERS)))
+    if key == "page":
+        requests = requests.withColumn("requested_id", F.lit(None).cast("string"))
 
     def fetch(batches: Iterator) -> Iterator:
         import pandas as pd
         for batch in batches:
             rows = []
-            for rid, page in zip(batch["requested_id"].tolist(), batch["page"].tolist()):
-                if not rid:
-                    status, body = None, None
-                else:
-                    status, body = _call_with_retries(
-                        transport, f"{url}/{urllib.parse.quote(str(rid))}", {}, timeout, retries, backoff)
-                rows.append({"page": page, "requested_id": rid, "status_code": status, "body": body,
-                             "requested_at": pd.Timestamp.now(tz="UTC")})
-            yield pd.DataFrame(rows, columns=RESPONSE_SCHEMA.fieldNames())
+            for r in batch.itertuples(index=False):
+                call = transport if r.answers is None else replay_transport(
+                    [(None if a["status_code"] is None else int(a["status_code"]), a["body"]) for a in r.answers])
+                url, params = f"https://{r.endpoint}/{r.context}", {"per_page": PAGE_SIZE, "page": int(r.page)}
+                if key == "requested_id":
+                    url, params = f"{url}/{urllib.parse.quote(r.requested_id, safe='')}", {}
+                status, body, sent = _call_with_retries(call, url, params, timeout, attempts, backoff if r.answers is None else 0)
+                rows.append((r.endpoint, r.context, r.page, r.requested_id, pd.Timestamp.now(tz="UTC"), status, body, sent))
+            out = pd.DataFrame(rows, columns=RESPONSE_SCHEMA.fieldNames())
+            yield out.astype({"status_code": "Int32"})
+
+    shared_dir(requests.sparkSession)
+    return (requests.select(*DATASET, "page", "requested_id", "answers").repartition(concurrency)
+                    .mapInPandas(fetch, RESPONSE_SCHEMA).checkpoint(eager=True))
+
+
+def fetch_pages(datasets: DataFrame, transport: Transport = http_transport, replay: DataFrame | None = None,
+                concurrency: int = 8, timeout: float = 30.0, attempts: int = 5, backoff: float = 1.0) -> DataFrame:
+    """List datasets (``endpoint, context``) page by page, until a page is empty or fails for good.
+
+    Pages are requested in waves, each twice as long as the one before; whether a dataset goes on is decided
+    in Spark.  Returns the answers as rows shaped like the recorded listing, with a ``run_id`` per dataset.
+    """
+    going_on, waves, first, size = datasets.select(*DATASET).distinct(), [], 1, concurrency
+    while not going_on.isEmpty():
+        pages = F.explode(F.sequence(*[F.lit(p).cast("long") for p in (first, first + size - 1)]))
+        wave = _send(going_on.withColumn("page", pages), transport, replay, (200, "[]"), concurrency, timeout, attempts, backoff)
+        waves.append(wave)
+        more = (F.col("status_code") == 200) & is_json_array("body") & (F.json_array_length("body") > 0)
+        ended = wave.filter(~F.coalesce(more, F.lit(False))).select(*DATASET).distinct()
+        going_on = going_on.join(ended, DATASET, "left_anti").checkpoint()
+        first, size = first + size, 2 * size
+    answers = reduce(DataFrame.unionByName, waves) if waves else datasets.sparkSession.createDataFrame([], RESPONSE_SCHEMA)
+    return answers.select(F.xxhash64(*DATASET, "page").alias("request_id"), F.xxhash64(*DATASET).alias("run_id"), *DATASET,
+                          "page", F.lit(PAGE_SIZE).alias("per_page"), "requested_at", "status_code", "body")
 
-    return distinct_ids.repartition(concurrency).mapInPandas(fetch, RESPONSE_SCHEMA)
 
+def fetch_details(ids: DataFrame, transport: Transport = http_transport, replay: DataFrame | None = None,
+                  concurrency: int = 8, timeout: float = 30.0, attempts: int = 5, backoff: float = 1.0) -> DataFrame:
+    """Fetch each distinct id of a dataset (``endpoint, context, id, page``) once, retries apart.
 
-def replay_transport(responses: dict) -> Transport:
-    """A transport answering from a dict of URL (with sorted query) to (status, body)."""
-    def transport(url, params, headers, timeout):
-        query = urllib.parse.urlencode(sorted((params or {}).items()))
-        return responses.get(f"{url}?{query}" if query else url, (404, json.dumps({"message": "not found"})))
-    return transport
+    Returns rows shaped like the recorded detail fetches, with the id's lowest page and the number of requests.
+    """
+    wanted = (ids.filter(F.col("id") != "").groupBy(*DATASET, F.col("id").alias("requested_id"))
+                 .agg(F.min("page").alias("page")))
+    return _send(wanted, transport, replay, (404, None), concurrency, timeout, attempts, backoff)

@@ -1,9 +1,7 @@
 import json
-import sys
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from layerflow.plans import bronze
@@ -113,36 +111,3 @@ def test_detail_reasons(spark):
         rest.detail_reason(fetches.requested_id, fetches.status_code, fetches.body)).collect()]
     assert got == ["empty_id", "no_answer", "http_status", "not_an_object", "missing_id", "id_mismatch", "ok",
                    "not_an_object"]
-
-
-class FakeService:
-    """An in-process stand-in for the REST service (made up for the test): pages of ids, then []."""
-
-    def __init__(self, ids, page_size=2, fail_once=()):
-        self.ids, self.page_size, self.fail_once, self.calls = ids, page_size, set(fail_once), []
-
-    def __call__(self, url, params, headers, timeout):
-        page = int(params.get("page", 0)) if params else 0
-        if page:
-            if page in self.fail_once:
-                self.fail_once.discard(page)
-                return 503, "busy"
-            chunk = self.ids[(page - 1) * self.page_size: page * self.page_size]
-            return 200, json.dumps([{"id": i} for i in chunk])
-        ident = url.rsplit("/", 1)[1]
-        return 200, json.dumps({"id": ident, "name": f"Brewery {ident}"})
-
-
-def test_live_listing_and_fetch_with_fake_transport(spark):
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    service = FakeService([f"id{i}" for i in range(7)], page_size=2)
-    pages = bronze_pages = rest.fetch_pages(spark, "api.example", "breweries", transport=service, wave_size=3,
-                                            backoff=0.0)
-    listed = (pages.withColumn("run_id", __import__("pyspark.sql.functions", fromlist=["lit"]).lit(1).cast("long")))
-    status = rest.listing_status(listed).first()
-    assert status.complete and status.end_page == 5
-    ids = rest.listing_elements(listed).select("id", "page")
-    fetched = rest.fetch_details(ids, "api.example", "breweries", transport=service, concurrency=2, backoff=0.0)
-    assert sorted(r.requested_id for r in fetched.filter("status_code = 200").collect()) == \
-        [f"id{i}" for i in range(7)]
-    assert bronze_pages is pages

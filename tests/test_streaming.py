@@ -1,13 +1,20 @@
 """Streaming jobs end in the same state as their batch counterparts."""
 
+import json
+from datetime import datetime, timedelta, timezone
+
+import pytest
 from pyspark.sql import functions as F
 
-from layerflow.plans import bronze, silver
+from layerflow.plans import bronze, gold, silver
+from layerflow.schemas import RAW_LINES_SCHEMA, RECORD_SCHEMA
 from layerflow.sources.inputs import read_input
 from layerflow.streaming import jobs
 
 from conftest import rows_of
 
+T0 = datetime(2026, 9, 3, tzinfo=timezone.utc)
+
 
 def test_stream_raw_dedup_equals_batch_rebuild(spark, odd):
     assert rows_of(jobs.stream_raw_dedup(spark, odd, n_batches=5)) == rows_of(silver.rebuild_from_history(spark, odd))
@@ -30,6 +37,59 @@ def test_stream_windows_equal_batch_counts(spark, sf):
     assert rows_of(jobs.stream_fetch_status_windows(spark, sf, n_batches=3)) == rows_of(batch)
 
 
+class Stopped(Exception):
+    """Raised in the middle of a batch, as if the job had been stopped there."""
+
+
+def test_gold_refresh_equals_batch_summary_in_any_batches(spark, odd):
+    want = rows_of(gold.summary(silver.curate(spark, odd)))
+    assert rows_of(jobs.stream_gold_refresh(spark, odd, n_batches=1)) == want
+    assert rows_of(jobs.stream_gold_refresh(spark, odd, n_batches=3)) == want
+
+
+def test_a_stopped_refresh_resumes_without_counting_twice(spark, odd, tmp_path, monkeypatch):
+    state = read_input(spark, odd, "directory_state")
+    feed = jobs.stage_as_files(read_input(spark, odd, "raw_lines"), "landed_at", 3, str(tmp_path / "feed"))
+    work = str(tmp_path / "work")
+    change = jobs.SummaryState._change
+
+    def stop_in_second_batch(self, rows, version):
+        change(self, rows, version)
+        if version == 2:  # the batch's tables are written, but Spark does not know yet
+            raise Stopped
+
+    monkeypatch.setattr(jobs.SummaryState, "_change", stop_in_second_batch)
+    with pytest.raises(Exception, match="Stopped"):
+        jobs.gold_refresh_stream(spark, state, feed, work)
+    monkeypatch.undo()
+    want = rows_of(gold.summary(silver.curate(spark, odd)))
+    assert rows_of(jobs.gold_refresh_stream(spark, state, feed, work)) == want
+    assert rows_of(jobs.gold_refresh_stream(spark, state, feed, work)) == want  # nothing new: nothing changes
+
+
+def record(ident, kind, **more):
+    return json.dumps({"id": ident, "brewery_type": kind, **more}) if ident else "{"
+
+
+def test_records_move_between_groups(spark, tmp_path):
+    """Each write is a batch of its own; expected summaries are written out by hand."""
+    def write(n, name, day, value):
+        place = f"bronze-layer/e/raw-data/c/year=2026/month=9/day={day}/{name}.json"
+        return place, "e", "c", 2026, 9, day, T0 + timedelta(hours=n), value
+    steps = [(write(0, "a", 2, record("a", "micro")), {"micro": 1, "bar": 1, "old": 1}),
+             (write(1, "a", 1, record("a", "large")), {"micro": 1, "bar": 1, "old": 1}),  # late, for an older day
+             (write(2, "b", 2, record("b", "micro")), {"micro": 2}),  # both stored rows of b are replaced
+             (write(3, "a", 2, record(None, None)), {"micro": 1, "large": 1}),  # back to the older day's file
+             (write(4, "b", 2, record("c", "micro")), {"micro": 1, "large": 1, "bar": 1, "old": 1}),  # b as it was stored
+             (write(5, "a", 1, record("c", "large")), {"micro": 1, "bar": 1, "old": 1, "none": 0})]
+    stored = [("b", "bar"), ("b", "old"), (None, "none")]
+    state = spark.createDataFrame([(i, None, t, *[None] * 13) for i, t in stored], RECORD_SCHEMA)
+    for n, (row, want) in enumerate(steps):
+        spark.createDataFrame([row], RAW_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+        got = jobs.gold_refresh_stream(spark, state, str(tmp_path / "feed"), str(tmp_path / "work"))
+        assert {r.brewery_type: r.quantity_of_breweries for r in got.collect()} == {"none": 0, **want}, n
+
+
 def test_stream_resumes_without_double_counting(spark, sf, tmp_path):
     feed = jobs.stage_as_files(read_input(spark, sf, "detail_fetches"), "requested_at", 4, str(tmp_path / "feed"))
     work = str(tmp_path / "work")
