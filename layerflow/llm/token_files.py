@@ -88,7 +88,9 @@ class WordEncoder:
         stems = {}
         for word in words:
             stem = word.strip(SIGNS)
-            if stem.decode().isalpha() and b"<|" not in word:
+            letters = stem.decode()
+            # a letter whose lower case is two characters brings a sign along, which joins those around the word
+            if letters.isalpha() and len(letters.lower()) == len(letters) and b"<|" not in word:
                 stems[word] = stem
             else:
                 self.known[word] = self._ids(word.decode()).tobytes()

@@ -10,6 +10,9 @@ from layerflow.llm.huffman import MAX_BITS, Codebook, code_lengths
 from layerflow.llm.token_files import WordEncoder, read_token_files, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+LIBRARY = Tokenizer.from_file(TOKENIZER)
+with open(TOKENIZER, encoding="utf-8") as f:
+    ENCODER = WordEncoder(f.read())
 
 
 @settings(max_examples=60, deadline=None)
@@ -38,6 +41,13 @@ def test_words_are_encoded_like_whole_texts():
     assert encoder.encode(texts) == want == encoder.encode(texts)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("aÀİıßΣς'-,.!12 ", max_size=9), max_size=5))
+def test_any_texts_are_encoded_like_by_the_tokenizer(texts):
+    want = [np.array(LIBRARY.encode(t, add_special_tokens=False).ids, "<u2").tobytes() for t in texts]
+    assert ENCODER.encode(texts) == want
+
+
 def test_files_hold_every_document(spark, odd_documents, tmp_path):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     write_token_files(odd_documents, TOKENIZER, f"file:{tmp_path}/corpus")
