@@ -26,11 +26,14 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    return mixing.mix(docs, position="position")
+    place = "position"
+    while place in docs.columns:
+        place = f"_{place}"
+    return mixing.mix(docs, position=place)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    return token_files.token_digest(docs, order=("position", "doc_id"))
+    return token_files.token_digest(docs, order=(docs.columns[-1], "doc_id"))  # mixing adds the place in training last
 
 
 STAGES = [

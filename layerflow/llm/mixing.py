@@ -136,16 +136,17 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats:
 def mix(docs: DataFrame, position: str | None = None, **options) -> DataFrame:
     """The mixed corpus in training order: the input's rows, repeated or left out as planned.
 
-    ``position`` names a column to add that holds each row's place in training, from 0 to 1.
+    ``position`` names a column to add at the end, which holds each row's place in training, from 0 to 1; it
+    replaces one of the same name.  All other columns are kept, whatever their names.
     """
     plan = plan_mix(docs, **options).select("doc_id", "source", "size", "positions")
-    kept = docs.columns
-    sized = docs.withColumn("_size", word_count("text"))
-    plan = plan.withColumnRenamed("size", "_size").withColumnRenamed("positions", "_positions")
-    return (null_safe_join(sized, plan, ["doc_id", "source", "_size"])
-            .withColumn("_position", F.explode("_positions"))
-            .repartitionByRange("_position").sortWithinPartitions("_position", "doc_id")
-            .select(*kept, *([F.col("_position").alias(position)] if position else [])))
+    # the row travels as one column, so that its names cannot meet those used here
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct(*docs.columns).alias("row"))
+    kept = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != position]
+    return (null_safe_join(sized, plan, ["doc_id", "source", "size"])
+            .withColumn("place", F.explode("positions"))
+            .repartitionByRange("place").sortWithinPartitions("place", "doc_id")
+            .select(*kept, *([F.col("place").alias(position)] if position else [])))
 
 
 def mixing_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -129,9 +129,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     row_id, text_id = F.coalesce("doc_id", F.lit(-(1 << 63))), F.coalesce(F.xxhash64("text"), F.lit(0))
     first = (groups.groupBy("label").agg(F.min(F.struct(row_id.alias("_id"), "_text")).alias("k"))
                    .select("k.*").distinct())
-    marked = docs.withColumns({"_row_id": row_id, "_text_id": text_id})
-    return (marked.join(first, (F.col("_row_id") == F.col("_id")) & (F.col("_text_id") == F.col("_text")), "left_semi")
-                  .dropDuplicates(["_row_id", "_text_id"]).drop("_row_id", "_text_id"))
+    # the row travels as one column, so that its names cannot meet those used here
+    marked = docs.select(row_id.alias("row_id"), text_id.alias("text_id"), F.struct(*docs.columns).alias("row"))
+    return (marked.join(first, (F.col("row_id") == F.col("_id")) & (F.col("text_id") == F.col("_text")), "left_semi")
+                  .dropDuplicates(["row_id", "text_id"]).select("row.*"))
 
 
 def near_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,10 +1,27 @@
 import random
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 from layerflow.session import new_work_dir
 
 
+EXTRA = ["position", "size", "_size", "_position", "row", "_row_id", "_text_id", "fp", "label", "copies"]
+
+
+def test_columns_of_any_name_survive(spark):
+    docs = spark.createDataFrame([(i, f"text number {i} of a few", "en", "ab"[i % 2], 0) for i in range(40)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs = docs.select("*", *[F.lit(name).alias(name) for name in EXTRA])
+    benchmark = new_work_dir(spark, "columns-test")
+    spark.createDataFrame([(1, "one two three four five six seven")], "item_id long, text string").write.parquet(
+        f"{benchmark}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        docs = stage(spark, docs, benchmark)
+        assert docs.count() and all(r[name] == name for r in docs.collect() for name in EXTRA)
+    assert corpus_pipeline.write_tokens(spark, docs, benchmark).count() == docs.count()
+
+
 def test_stages_work_together(spark):
     """Invented documents: copies, toxic texts with a made-up term, and a leaked benchmark item."""
     rng = random.Random(8)
