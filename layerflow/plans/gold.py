@@ -138,7 +138,11 @@ def day_over_day(spark: SparkSession, source_dir: str) -> DataFrame:
     d, p = last_two["d"], last_two["p"]
     if p == d:
         p = None
-    snaps = daily_snapshots(raw).filter(F.col("snapshot_date").isin(*[x for x in (d, p) if x is not None]))
+    on_dates = F.make_date("year", "month", "day").isin(*[x for x in (d, p) if x is not None])
+    # only files written on these dates can hold their records; the rest of the history is not parsed
+    files = raw.filter(on_dates).select("file_path").distinct()
+    snaps = daily_snapshots(raw.join(files, "file_path", "left_semi")).filter(
+        F.col("snapshot_date").isin(*[x for x in (d, p) if x is not None]))
     prev = F.count_distinct(F.when(F.col("snapshot_date") == F.lit(p), F.col("id"))) if p else F.lit(0)
     latest = F.count_distinct(F.when(F.col("snapshot_date") == F.lit(d), F.col("id")))
     return (snaps.groupBy(*DIMS).agg(prev.cast("long").alias("count_prev"), latest.cast("long").alias("count_latest"))

@@ -7,11 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from layerflow.functions.json_text import read_records
+from layerflow.operators.dedup import latest_per_key
 from layerflow.plans.bronze import manifest
 from layerflow.plans.gold import daily_snapshots, partition_dates
-from layerflow.schemas import RECORD_COLUMNS
+from layerflow.schemas import RECORD_COLUMNS, RECORD_SCHEMA
+from layerflow.session import new_work_dir
 from layerflow.sources.inputs import read_input
-from layerflow.sources.raw_zone import scan_raw
+from layerflow.sources.raw_zone import effective_files, scan_raw
 
 VALUE_COLUMNS = [c for c in RECORD_COLUMNS if c != "id"]
 
@@ -92,3 +95,36 @@ def last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
     listed = manifest(pages, runs).select("id").distinct().withColumn("listed_today", F.lit(True))
     return (ids.join(seen, "id", "left").join(listed, "id", "left")
                .select("id", "last_seen_date", F.coalesce("listed_today", F.lit(False)).alias("listed_today")))
+
+
+def missing_records(raw_lines: DataFrame) -> DataFrame:
+    """Records of days on which a dataset does not hold an id that it holds before and after: as they last stood.
+
+    ``certain`` says whether the next record is the same.  A dataset's dates are numbered, so that a gap shows
+    as a jump between an id's neighbouring dates and only what is missing is ever written out.
+    """
+    dataset, day = ["endpoint", "context"], F.make_date("year", "month", "day")
+    dates = raw_lines.select(*dataset, day.alias("date")).distinct()
+    dates = dates.withColumn("n", F.row_number().over(Window.partitionBy(*dataset).orderBy("date"))).checkpoint()
+    own = [*dataset, day.alias("date"), "landed_at", "value"]
+    parsed = read_records(effective_files(raw_lines), "value", RECORD_SCHEMA, own).filter(F.col("id").isNotNull())
+    record = F.struct(*RECORD_COLUMNS).alias("record")
+    held = latest_per_key(parsed.select(*dataset, "id", "date", "landed_at", "value", record), [*dataset, "id", "date"],
+                          ["landed_at", "value"]).join(dates, [*dataset, "date"])
+    later = Window.partitionBy(*dataset, "id").orderBy("n")
+    gaps = (held.withColumn("next", F.lead("n").over(later)).withColumn("next_record", F.lead("record").over(later))
+                .filter(F.col("next") > F.col("n") + 1)
+                .select(*dataset, "id", F.col("date").alias("source_date"), "value",
+                        F.col("record").eqNullSafe(F.col("next_record")).alias("certain"),
+                        F.explode(F.sequence(F.col("n") + 1, F.col("next") - 1)).alias("n")))
+    return (gaps.join(dates.withColumnRenamed("date", "missing_date"), [*dataset, "n"])
+                .select(*dataset, "id", "missing_date", "source_date", "value", "certain"))
+
+
+def repair_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The records that the raw history lacks, stored by day apart from the fetched ones."""
+    folder = f"{new_work_dir(spark, 'history-repair')}/supplied"
+    missing_records(read_input(spark, source_dir, "raw_lines")).write.partitionBy("missing_date").parquet(folder)
+    schema = ("endpoint string, context string, id string, source_date date, value string, certain boolean, missing_date date")
+    return spark.read.schema(schema).parquet(folder).select("endpoint", "context", "id", "missing_date", "source_date",
+                                                            "value", "certain")

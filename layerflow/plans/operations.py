@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerflow.functions.clock import local_date
@@ -176,3 +176,45 @@ SELECT ds.endpoint, ds.context, ds.latest_day,
        ds.open_runs
 FROM ds JOIN day ON day.endpoint = ds.endpoint AND day.context = ds.context AND day.d = ds.latest_day
 """
+
+
+def _with_latest(rows: DataFrame, at: str, earlier: DataFrame, found: str) -> DataFrame:
+    """Add ``found``: of the dataset's ``earlier`` rows (``at, run_id, found``), the last one not after ``rows.at``."""
+    dataset = ["endpoint", "context"]
+    asked = rows.select(*dataset, F.col(at).alias("at"), F.lit(1).alias("asks"), F.lit(None).cast("long").alias("run"),
+                        F.struct(*rows.columns).alias("row"))
+    known = earlier.select(*dataset, "at", F.lit(0).alias("asks"), F.col("run_id").alias("run"), found)
+    order = Window.partitionBy(*dataset).orderBy("at", "asks", "run").rowsBetween(Window.unboundedPreceding, 0)
+    return (asked.unionByName(known, allowMissingColumns=True)
+                 .withColumn(found, F.last(found, ignorenulls=True).over(order))
+                 .filter("asks = 1").select("row.*", found))
+
+
+def summary_age(job_runs: DataFrame) -> DataFrame:
+    """Per dataset and local date, the gold run that last refreshed the summary and the day its data is from.
+
+    A gold run builds on the silver run that ended last before it started, and that one on a bronze run.
+    """
+    dataset = ["endpoint", "context"]
+    done = job_runs.filter((F.col("result") == "SUCCESS") & F.col("ended_at").isNotNull())
+
+    def runs(task):
+        return done.filter(F.col("task") == task).select(*dataset, "run_id", "started_at", F.col("ended_at").alias("at"))
+
+    bronze = runs("bronze").withColumn("data_date", local_date("started_at"))
+    # wrapped, so that a silver run without a bronze run is found as such, and not passed over
+    silver = _with_latest(runs("silver"), "started_at", bronze, "data_date").withColumn("source", F.struct("data_date"))
+    gold = (_with_latest(runs("gold"), "started_at", silver, "source").filter(F.col("source.data_date").isNotNull())
+            .select(*dataset, F.col("at").alias("ended"), "run_id", F.struct("run_id", "source.data_date").alias("refresh")))
+    gold = gold.groupBy(*dataset, local_date("ended").alias("at")).agg(F.max(F.struct("ended", "run_id", "refresh")).alias("last"))
+    gold = gold.select(*dataset, "at", "last.run_id", "last.refresh")
+    first, last = F.min(local_date("started_at")), F.max(local_date("started_at"))
+    days = job_runs.groupBy(*dataset).agg(F.explode(F.sequence(first, last)).alias("snapshot_date"))
+    return _with_latest(days, "snapshot_date", gold, "refresh").select(
+        *dataset, "snapshot_date", F.col("refresh.run_id").alias("gold_run"), F.col("refresh.data_date").alias("data_date"),
+        F.datediff("snapshot_date", "refresh.data_date").alias("age_days"))
+
+
+def gold_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How old the data behind each dataset's gold summary was at the end of every day."""
+    return summary_age(read_input(spark, source_dir, "job_runs"))

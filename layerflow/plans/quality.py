@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.functions.geo import coordinate_status, parse_decimal
-from layerflow.functions.text import WHITESPACE_CLASS, ascii_digits, normalize_name, website_host
+from layerflow.functions.geo import coordinate_status, haversine_km, parse_decimal
+from layerflow.functions.json_text import read_records
+from layerflow.functions.text import WHITESPACE_CLASS, ascii_digits, normalize_name, strip_space, website_host
 from layerflow.operators.classifier import train_naive_bayes
 from layerflow.operators.components import connected_components
 from layerflow.operators.nearest import nearest_neighbours
+from layerflow.plans.gold import summary
 from layerflow.plans.silver import rebuild_from_history
+from layerflow.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from layerflow.session import new_work_dir
 from layerflow.sources.inputs import read_input
+from layerflow.sources.raw_zone import RECORD_ORDER, latest_raw_files
 
 
 def coordinates(df: DataFrame) -> DataFrame:
@@ -85,6 +89,60 @@ def duplicate_record_clusters(spark: SparkSession, source_dir: str) -> DataFrame
                   .select("id", F.col("label").alias("cluster_id"), "cluster_size"))
 
 
+def repaired_positions(records: DataFrame) -> DataFrame:
+    """``id, latitude, longitude, origin``: each record's position as given, with its numbers exchanged, or its city's.
+
+    Of two possible positions, the one nearer to the city's centre is taken.
+    """
+    lat, lon = parse_decimal("latitude"), parse_decimal("longitude")
+    rows = records.select("id", strip_space(F.col("city")).alias("city"), strip_space(F.col("state_province")).alias("state"),
+                          F.when(lat.between(-90, 90) & lon.between(-180, 180), F.struct(lat.alias("lat"), lon.alias("lon"))).alias("given"),
+                          F.when(lon.between(-90, 90) & lat.between(-180, 180), F.struct(lon.alias("lat"), lat.alias("lon")))
+                           .alias("exchanged"))
+    centres = (rows.filter((F.col("city") != "") & (F.col("state") != "") & F.col("given").isNotNull())
+                   .groupBy("city", "state").agg(F.struct(F.median("given.lat").alias("lat"), F.median("given.lon").alias("lon")).alias("centre")))
+
+    def distance(position):
+        return haversine_km(f"{position}.lat", f"{position}.lon", "centre.lat", "centre.lon")
+
+    nearer = F.coalesce(distance("exchanged") < distance("given"), F.lit(False))
+    origin = (F.when(F.col("exchanged").isNotNull() & (F.col("given").isNull() | nearer), "exchanged")
+               .when(F.col("given").isNotNull(), "given").when(F.col("centre").isNotNull(), "city").otherwise("none"))
+    chosen = F.when(F.col("origin") == "exchanged", F.col("exchanged")).otherwise(F.coalesce("given", "centre"))
+    return (rows.join(centres, ["city", "state"], "left").withColumn("origin", origin).withColumn("position", chosen)
+                .select("id", F.col("position.lat").alias("latitude"), F.col("position.lon").alias("longitude"), "origin"))
+
+
+def coordinate_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A usable map position for every brewery of the raw history that can have one."""
+    return repaired_positions(rebuild_from_history(spark, source_dir))
+
+
+def master_records(files: DataFrame) -> DataFrame:
+    """One record for all ids that describe the same brewery: that of the latest file, under the smallest id.
+
+    ``files`` holds each id's latest raw file; ``merged_ids`` lists the ids in order.
+    """
+    records = read_records(files, "value", RECORD_SCHEMA, [])
+    labels = connected_components(match_keys(records)).select("id", "label")
+    grouped = files.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    merged = grouped.groupBy("label").agg(F.array_sort(F.collect_set("id")).alias("merged_ids"),
+                                          F.max(F.struct(*RECORD_ORDER))["value"].alias("value"))
+    return (read_records(merged, "value", RECORD_SCHEMA, ["merged_ids"]).withColumn("id", F.col("merged_ids")[0])
+            .select("id", "merged_ids", *[c for c in RECORD_COLUMNS if c != "id"]))
+
+
+def master_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The directory with one record per brewery, stored with a table from ids to master ids and a summary."""
+    files = latest_raw_files(read_input(spark, source_dir, "raw_lines")).checkpoint()
+    folder = new_work_dir(spark, "master")
+    master_records(files).write.parquet(f"{folder}/records")
+    master = spark.read.parquet(f"{folder}/records")
+    master.select(F.explode("merged_ids").alias("id"), F.col("id").alias("master_id")).write.parquet(f"{folder}/master_ids")
+    summary(master).write.parquet(f"{folder}/summary")
+    return master
+
+
 TRAIN_SUFFIX = "[0-9a-b]"
 EVAL_SUFFIX = "[c-f]"
 
@@ -111,12 +169,24 @@ def type_classifier(spark: SparkSession, source_dir: str, model_path: str | None
     return held_out.select("id", F.col("label").alias("actual")).join(pred, "id")
 
 
-def classifier_report(predictions: DataFrame, label_counts: dict) -> dict:
-    """Evaluation accuracy against always predicting the most frequent training label."""
-    majority = max(sorted(label_counts), key=lambda k: label_counts[k])
-    row = predictions.agg(F.count(F.lit(1)).alias("n"),
-                          F.count_if(F.col("actual") == F.col("predicted")).alias("hit"),
-                          F.count_if(F.col("actual") == F.lit(majority)).alias("base")).first()
-    n = row["n"] or 0
-    return {"eval_rows": n, "accuracy": (row["hit"] / n) if n else None,
-            "baseline_accuracy": (row["base"] / n) if n else None, "majority_label": majority}
+def classifier_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row on the type classifier: its accuracy, and that of always predicting the most frequent label.
+
+    ``law_met`` says whether it is better by 0.05, which is told from 500 evaluated records on.
+    """
+    data = _labelled(spark, source_dir).checkpoint()
+    labels = data.filter(F.col("id").rlike(TRAIN_SUFFIX + "\\z")).groupBy("label").count().checkpoint()
+    majority = labels.orderBy(F.desc("count"), "label").select(F.col("label").alias("majority_label")).limit(1)
+    n_eval = data.filter(F.col("id").rlike(EVAL_SUFFIX + "\\z")).count()
+    if n_eval and not labels.isEmpty():
+        predictions = type_classifier(spark, source_dir)
+    else:
+        predictions = spark.createDataFrame([], "id string, actual string, predicted string")
+    n_train = F.coalesce(F.sum("count"), F.lit(0)).alias("n_train")
+    top = labels.agg(n_train).join(majority, how="left")
+    shares = (predictions.join(majority, how="left")
+                         .agg(F.avg((F.col("actual") == F.col("majority_label")).cast("double")).alias("baseline_accuracy"),
+                              F.avg((F.col("actual") == F.col("predicted")).cast("double")).alias("accuracy")))
+    return top.join(shares).select(
+        "n_train", F.lit(n_eval).cast("long").alias("n_eval"), "majority_label", "baseline_accuracy", "accuracy",
+        F.when(F.lit(n_eval >= 500), F.col("accuracy") >= F.col("baseline_accuracy") + 0.05).alias("law_met"))

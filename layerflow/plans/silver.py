@@ -227,6 +227,24 @@ def retire_unlisted(spark: SparkSession, source_dir: str) -> DataFrame:
     return table.read()
 
 
+def one_row_per_id(state: DataFrame) -> DataFrame:
+    """Of the rows of each id, the one with most values, whole; of several, the greatest by its columns in order."""
+    filled = sum(F.col(c).isNotNull().cast("int") for c in state.columns)
+    rest = [c for c in state.columns if c != "id"]
+    return (latest_per_key(state.filter(F.col("id").isNotNull()).withColumn("_filled", filled), ["id"], ["_filled", *rest])
+            .select(*state.columns))
+
+
+def repair_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The keyed table with one row per id again; all other rows go to a table of their own."""
+    state = _state(spark, source_dir)
+    table = _seeded_table(spark, "key-repair", state)
+    kept = one_row_per_id(state).checkpoint()
+    VersionedTable(spark, f"{table.path}-removed").create(state.exceptAll(kept))
+    table.write(kept, schema_mode="keep")
+    return table.read()
+
+
 def compact_state(spark: SparkSession, source_dir: str, target_file_bytes: int | None = None) -> DataFrame:
     """Store the keyed table, compact its files into a new version, and read the rows back."""
     table = _seeded_table(spark, "compact", _state(spark, source_dir))

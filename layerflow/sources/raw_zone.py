@@ -77,17 +77,18 @@ def latest_records(parsed: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["id"], RECORD_ORDER)
 
 
-def latest_raw_records(raw_lines: DataFrame, from_date=None, to_date=None,
-                       schema: StructType = RECORD_SCHEMA) -> DataFrame:
-    """``latest_records(scan_raw(...))`` for whole histories, without the order columns.
-
-    Only the id is read from every file; the other columns are parsed once per id, from its latest file,
-    and only the file's text travels to get there.
-    """
+def latest_raw_files(raw_lines: DataFrame, from_date=None, to_date=None) -> DataFrame:
+    """``id`` and the order columns of each id's latest file; only the id is parsed, and only the text travels."""
     files = effective_files(restrict_dates(raw_lines, from_date, to_date))
     ident = parse_object(F.col("value"), StructType([RECORD_SCHEMA["id"]]))["id"]
     keyed = files.select(ident.alias("id"), *RECORD_ORDER).filter(F.col("id").isNotNull())
-    return read_records(latest_per_key(keyed, ["id"], RECORD_ORDER), "value", schema, [])
+    return latest_per_key(keyed, ["id"], RECORD_ORDER)
+
+
+def latest_raw_records(raw_lines: DataFrame, from_date=None, to_date=None,
+                       schema: StructType = RECORD_SCHEMA) -> DataFrame:
+    """``latest_records(scan_raw(...))`` for whole histories, without the order columns."""
+    return read_records(latest_raw_files(raw_lines, from_date, to_date), "value", schema, [])
 
 
 def null_key_count(parsed: DataFrame) -> DataFrame:

@@ -108,6 +108,6 @@ def test_classifier_is_deterministic_and_reports(spark, sf, tmp_path):
     a = rows_of(quality.type_classifier(spark, sf, str(tmp_path / "m1")))
     b = rows_of(quality.type_classifier(spark, sf, str(tmp_path / "m2")))
     assert a == b and len(a) > 0
-    counts = {r.label: r.n_docs for r in spark.read.parquet(str(tmp_path / "m1" / "label_counts")).collect()}
-    report = quality.classifier_report(quality.type_classifier(spark, sf, str(tmp_path / "m3")), counts)
-    assert report["eval_rows"] == len(a) and 0 <= report["accuracy"] <= 1
+    report = quality.classifier_report(spark, sf).collect()
+    assert len(report) == 1 and report[0].n_eval == len(a)
+    assert report[0].accuracy == sum(actual == predicted for _, actual, predicted in a) / len(a)
