@@ -11,7 +11,6 @@ Layout under the root path (every table is a versioned Parquet table)::
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from layerflow.operators.dedup import latest_per_key
 from layerflow.plans import bronze

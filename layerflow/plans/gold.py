@@ -286,3 +286,11 @@ def backfill_gold_history(spark: SparkSession, source_dir: str, out_path: str) -
     (todo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("snapshot_date").parquet(out_path))
     return done
+
+
+def stored_history(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:
+    """The summary of every past day, as written by ``backfill_gold_history`` and read back."""
+    out_path = out_path or f"{new_work_dir(spark, 'gold-history')}/snapshots"
+    backfill_gold_history(spark, source_dir, out_path)
+    schema = f"{GOLD_SCHEMA.toDDL()}, snapshot_date date"
+    return spark.read.schema(schema).parquet(out_path).select("snapshot_date", *GOLD_SCHEMA.fieldNames())

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.clock import local_date
 from layerflow.functions.text import digits_as_int, sanitize_string
-from layerflow.operators.dedup import latest_per_key
 from layerflow.sources.inputs import read_input
 
 HOUR_MICROS = 3600 * 1_000_000

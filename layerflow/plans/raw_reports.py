@@ -69,16 +69,11 @@ def unusable_files(raw_lines: DataFrame) -> DataFrame:
                          F.char_length("value").alias("value_chars")))
 
 
-def malformed_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw files set aside as unparsable or without an id."""
-    return unusable_files(_raw(spark, source_dir))
-
-
-def write_quarantine(spark: SparkSession, source_dir: str, out_path: str) -> int:
-    """Write the set-aside files with their reason as Parquet for inspection; returns the row count."""
-    rows = malformed_quarantine(spark, source_dir)
-    rows.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path).count()
+def malformed_quarantine(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:
+    """Raw files that are unparsable or lack an id, set aside as a table at ``out_path`` (by default a new one)."""
+    out_path = out_path or f"{new_work_dir(spark, 'quarantine')}/files"
+    unusable_files(_raw(spark, source_dir)).write.parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def _object_members(files: DataFrame) -> DataFrame:

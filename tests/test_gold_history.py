@@ -4,7 +4,7 @@ import json
 import random
 from datetime import date, datetime, timedelta, timezone
 
-from layerflow.plans.gold import restated_summaries
+from layerflow.plans.gold import history_backfill, restated_summaries, stored_history
 from layerflow.schemas import RAW_LINES_SCHEMA, RECORD_SCHEMA
 
 
@@ -63,3 +63,15 @@ def test_random_histories(spark):
             writes.append((f"{rnd.choice('abcd')}{day}", date(2026, 9, day), landed, value))
         found += len(check(spark, [("a", "micro"), ("a", "large"), ("a", "large"), ("e", "bar"), (None, "bar")], writes))
     assert found > 10
+
+
+def test_a_stopped_backfill_goes_on_where_it_was(spark, odd, tmp_path):
+    want = sorted(map(str, history_backfill(spark, odd).collect()))
+    out = tmp_path / "snapshots"
+    assert sorted(map(str, stored_history(spark, odd, str(out)).collect())) == want
+    written = {p: p.stat().st_mtime_ns for p in out.rglob("*.parquet")}
+    one = min(p.parent for p in written)
+    one.rename(tmp_path / "lost")  # as if the job had stopped before this date
+    assert sorted(map(str, stored_history(spark, odd, str(out)).collect())) == want
+    again = {p for p in out.rglob("*.parquet") if written.get(p) != p.stat().st_mtime_ns}
+    assert {p.parent for p in again} == {one}
