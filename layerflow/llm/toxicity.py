@@ -1,13 +1,14 @@
 """Toxicity of texts by a weighted finite-state grammar over the words of a clause.
 
-Five small transducers read a clause word by word.  The insult and threat transducers emit a match, the
-target, negation and reported-speech transducers raise or lower what is matched around them.  They are
-composed into one machine whose transitions carry the sum and the product of their weights.  A text's
-score follows from the weights of its matched clauses, not from single words.
+Five small transducers read a clause word by word.  The insult and threat transducers mark a match, the
+target, negation and reported-speech transducers mark what surrounds it.  They are composed into one machine
+whose transitions say in which of the ``KINDS`` of clauses a match stands.  A text's score follows from its
+matched clauses, each kind with a weight of its own, not from single words.
 
 The vocabulary of the grammar is a short list of general words and the terms learned from labelled texts:
-words, and beginnings of words, that are found in toxic texts and hardly in others.  A logistic curve,
-fitted on the same sample, turns clause weights into a probability.
+words, and beginnings of words, that are found in toxic texts and hardly in others.  A logistic regression,
+fitted on the same sample, gives the weight of each kind of clause, so that an insult may count when it is
+aimed at someone and not when it is denied or quoted.  Kinds that the sample hardly has keep their usual weight.
 
 Results for odd input: null and empty texts score as a text without any match; a row without a doc_id is
 never labelled; repeated labels of a doc_id count once, as toxic if any of them is; without toxic labels
@@ -51,46 +52,63 @@ WORD = re.compile(r"[^\W\d_]+")
 CLAUSE_END = re.compile(r"[.!?;\n]+")
 
 
+#: What a transducer can mark at a word.
+MATCHED_INSULT, MATCHED_THREAT, AIMED, DENIED, QUOTED = 1, 2, 4, 8, 16
+#: Kinds of matches, and how much each usually counts compared with an insult that stands alone.
+KINDS = {"aimed": 1.2, "alone": 1.0, "threat": 1.2, "denied": 0.7, "quoted": 0.8}
+
+
 @dataclass(frozen=True)
 class Transducer:
-    """``step(state, symbol)`` gives the next state, a weight to add for a match and a factor on all matches."""
+    """``step(state, symbol)`` gives the next state and the marks set at this word."""
     states: int
-    step: Callable[[int, int], tuple[int, float, float]]
+    step: Callable[[int, int], tuple[int, int]]
 
 
-def _window(opens: int, length: int, factor: float) -> Transducer:
-    """After the symbol ``opens``, matches in the next ``length`` words are multiplied by ``factor``."""
+def _window(opens: int, length: int, mark: int) -> Transducer:
+    """Marks the ``length`` words after the symbol ``opens``."""
     return Transducer(length + 1, lambda state, symbol: (
-        length if symbol == opens else max(state - 1, 0), 0.0, factor if state else 1.0))
+        length if symbol == opens else max(state - 1, 0), mark if state else 0))
 
 
-insult = Transducer(1, lambda state, symbol: (0, float(symbol == INSULT), 1.0))
+insult = Transducer(1, lambda state, symbol: (0, MATCHED_INSULT if symbol == INSULT else 0))
 #: A threat is a match only once it meets a target within three words.
 threat = Transducer(4, lambda state, symbol: (
-    (3, 0.0, 1.0) if symbol == THREAT else (0, THREAT_WEIGHT, 1.0) if state and symbol == TARGET
-    else (max(state - 1, 0), 0.0, 1.0)))
-target = _window(TARGET, 6, 1.5)
-negation = _window(NEGATION, 3, 0.5)
-reported = _window(REPORT, 12, 0.6)
+    (3, 0) if symbol == THREAT else (0, MATCHED_THREAT) if state and symbol == TARGET else (max(state - 1, 0), 0)))
+target = _window(TARGET, 6, AIMED)
+negation = _window(NEGATION, 3, DENIED)
+reported = _window(REPORT, 12, QUOTED)
+
+
+def kind_of(marks: int) -> str | None:
+    """The kind of match that a word with these marks completes, if any."""
+    if not marks & (MATCHED_INSULT | MATCHED_THREAT):
+        return None
+    if marks & DENIED:
+        return "denied"
+    if marks & QUOTED:
+        return "quoted"
+    return "threat" if marks & MATCHED_THREAT else "aimed" if marks & AIMED else "alone"
 
 
-def compose(*machines: Transducer) -> tuple[list[list[int]], list[list[float]]]:
-    """One machine that runs all of them side by side: next states and match weights by state and symbol."""
+def compose(*machines: Transducer) -> tuple[list[list[int]], list[list[int | None]]]:
+    """One machine that runs all of them side by side: next states and kinds of matches by state and symbol."""
     states = list(product(*(range(m.states) for m in machines)))
     number = {s: i for i, s in enumerate(states)}
-    following, weights = [], []
+    kinds = {None: None} | {kind: i for i, kind in enumerate(KINDS)}
+    following, matches = [], []
     for state in states:
         steps = [[m.step(s, symbol) for m, s in zip(machines, state)] for symbol in range(6)]
         following.append([number[tuple(x[0] for x in step)] for step in steps])
-        weights.append([sum(x[1] for x in step) * math.prod(x[2] for x in step) for step in steps])
-    return following, weights
+        matches.append([kinds[kind_of(sum(x[1] for x in step))] for step in steps])
+    return following, matches
 
 
 class Grammar:
     """The composed machine with a vocabulary of learned terms; ``term*`` stands for a beginning."""
 
     def __init__(self, learned: dict[str, float]):
-        self.following, self.weights = compose(insult, threat, target, negation, reported)
+        self.following, self.matches = compose(insult, threat, target, negation, reported)
         self.symbols = {w: (symbol, 1.0) for symbol, words in WORDS.items() for w in words.split()}
         self.symbols |= {w: (INSULT, x) for w, x in learned.items() if not w.endswith("*")}
         self.beginnings = {w[:-1]: x for w, x in learned.items() if w.endswith("*")}
@@ -107,21 +125,23 @@ class Grammar:
         return not self.matching.isdisjoint(words) or any(
             not self.beginnings.keys().isdisjoint({w[:n] for w in words}) for n in self.lengths)
 
-    def clause(self, words: list[str]) -> float:
-        """Weight of all matches in a clause."""
-        state, total = 0, 0.0
+    def clause(self, words: list[str]) -> np.ndarray:
+        """Weight of the matches of each kind in a clause."""
+        state, total = 0, np.zeros(len(KINDS))
         for word in words:
             symbol, weight = self.symbol(word)
-            total += self.weights[state][symbol] * (weight if symbol == INSULT else 1.0)
+            kind = self.matches[state][symbol]
+            if kind is not None:
+                total[kind] += weight if symbol == INSULT else THREAT_WEIGHT
             state = self.following[state][symbol]
         return total
 
-    def text(self, text: str | None) -> float:
-        """Weight of all matched clauses, on a logarithmic scale."""
+    def text(self, text: str | None) -> np.ndarray:
+        """Weight of the matched clauses of each kind, on a logarithmic scale."""
         lowered = (text or "").lower()
         if not self.may_match(set(WORD.findall(lowered))):
-            return 0.0
-        return math.log1p(sum(self.clause(WORD.findall(c)) for c in CLAUSE_END.split(lowered)))
+            return np.zeros(len(KINDS))
+        return np.log1p(sum(self.clause(WORD.findall(c)) for c in CLAUSE_END.split(lowered)))
 
 
 def _terms(text: str | None) -> set[str]:
@@ -142,7 +162,7 @@ def _document_counts(texts: DataFrame, among: set[str] | None = None) -> DataFra
     return texts.select("text").mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def learn_terms(sample: DataFrame, min_texts: int = 5, min_share: float = 0.9, most: int = 5_000) -> dict[str, float]:
+def learn_terms(sample: DataFrame, min_texts: int = 5, min_share: float = 0.9) -> dict[str, float]:
     """Terms with their log odds, from ``text, toxic`` rows.
 
     A term must be in ``min_texts`` toxic texts and lean to them by ``min_share``.  Of a beginning and its
@@ -150,7 +170,7 @@ def learn_terms(sample: DataFrame, min_texts: int = 5, min_share: float = 0.9, m
     """
     n_toxic, n_other = (sample.filter(F.col("toxic") == v).count() for v in (1, 0))
     counts = _document_counts(sample.filter("toxic = 1")).filter(F.col("n") >= min_texts)
-    in_toxic = {r.term: r.n for r in counts.orderBy(F.desc("n"), "term").limit(200_000).collect()}
+    in_toxic = {r.term: r.n for r in counts.collect()}
     in_other = {r.term: r.n for r in _document_counts(sample.filter("toxic = 0"), set(in_toxic)).collect()}
 
     def odds(term: str) -> float:
@@ -169,7 +189,7 @@ def learn_terms(sample: DataFrame, min_texts: int = 5, min_share: float = 0.9, m
     found = _terms_found(sample.filter("toxic = 1"), kept)
     common = [t for t in sorted(kept) if in_toxic[t] >= COMMON_SHARE * n_toxic]
     chosen = dict.fromkeys([*common, *_cover(found, in_toxic, min_texts)])
-    return {t: math.log(odds(t)) for t in list(chosen)[:most]}
+    return {t: math.log(odds(t)) for t in chosen}
 
 
 def _terms_found(texts: DataFrame, among: set[str]) -> list[set[str]]:
@@ -197,36 +217,55 @@ def _cover(found: list[set[str]], in_toxic: dict[str, int], min_texts: int) -> l
     return chosen
 
 
-def fit_curve(weights: np.ndarray, toxic: np.ndarray, penalty: float = 1e-3) -> tuple[float, float]:
-    """Intercept and slope of a logistic regression on one feature, by Newton's method."""
-    x, beta = np.column_stack([np.ones(len(weights)), weights]), np.array([-3.0, 1.0])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        gradient = x.T @ (toxic - p) - penalty * max(len(x), 1) * (beta - [-3.0, 1.0])
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + penalty * max(len(x), 1) * np.eye(2)
-        step = np.linalg.solve(hessian, gradient)
-        beta += step
+def _logistic(x: np.ndarray, toxic: np.ndarray, usual: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
+    """Weights of a logistic regression by Newton's method, held near the usual ones where rows say little."""
+    weights, strength = usual.copy(), penalty * max(len(x), 1)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        gradient = x.T @ (toxic - p) - strength * (weights - usual)
+        hessian = (x * (p * (1 - p))[:, None]).T @ x + strength * np.eye(len(usual))
+        step = np.clip(np.linalg.solve(hessian, gradient), -2, 2)
+        weights += step
         if np.abs(step).max() < 1e-6:
             break
-    return float(beta[0]), float(max(beta[1], 0.0))
+    return weights
+
+
+def fit_weights(found: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Intercept and weight of each kind of clause.
+
+    One common weight is fitted first; from there each kind finds its own.  A match never speaks for a text:
+    a kind whose weight would fall below zero is left out.
+    """
+    factors, ones = np.array([*KINDS.values()]), np.ones(len(found))
+    intercept, common = _logistic(np.column_stack([ones, found @ factors]), toxic, np.array([-3.0, 1.0]))
+    usual = np.array([intercept, *(max(common, 0.0) * factors)])
+    x, used = np.column_stack([ones, found]), np.ones(len(usual), bool)
+    while True:
+        weights = np.zeros(len(usual))
+        weights[used] = _logistic(x[:, used], toxic, usual[used])
+        below = (weights < 0) & (np.arange(len(usual)) > 0)
+        if not below.any():
+            return weights
+        used &= ~below
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     terms: dict[str, float]
     intercept: float
-    slope: float
+    weights: dict[str, float]
 
     def score(self, text: str) -> Column:
         """Probability that the text of a column is toxic."""
-        terms, intercept, slope = self.terms, self.intercept, self.slope
+        terms, intercept, weights = self.terms, self.intercept, np.array([self.weights[kind] for kind in KINDS])
 
         @F.pandas_udf("double")
         def probability(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             grammar = Grammar(terms)
             for texts in parts:
-                weights = np.array([grammar.text(t) for t in texts], np.float64)
-                yield pd.Series(1 / (1 + np.exp(-(intercept + slope * weights))))
+                logits = np.array([intercept + grammar.text(t) @ weights for t in texts], np.float64)
+                yield pd.Series(1 / (1 + np.exp(-logits)))
 
         return probability(F.col(text))
 
@@ -248,10 +287,13 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         grammar = Grammar(terms)
         for batch in batches:
-            yield pd.DataFrame({"weight": [grammar.text(t) for t in batch["text"]], "toxic": batch["toxic"]})
+            yield pd.DataFrame({"found": [grammar.text(t) for t in batch["text"]], "toxic": batch["toxic"]})
 
-    weighed = sample.mapInPandas(weigh, "weight double, toxic int").toPandas()  # two numbers for each sampled text
-    return ToxicityModel(terms, *fit_curve(weighed["weight"].to_numpy(float), weighed["toxic"].to_numpy(float)))
+    # a few numbers for each sampled text
+    weighed = sample.mapInPandas(weigh, "found array<double>, toxic int").toPandas()
+    found = np.array([*weighed["found"]], float).reshape(-1, len(KINDS))
+    intercept, *weights = fit_weights(found, weighed["toxic"].to_numpy(float)).tolist()
+    return ToxicityModel(terms, intercept, dict(zip(KINDS, weights)))
 
 
 def toxicity_report(spark: SparkSession, source_dir: str) -> DataFrame:

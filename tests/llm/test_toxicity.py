@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 
@@ -5,16 +6,38 @@ import pytest
 from odd_rows import odd_documents
 
 from layerflow.llm import toxicity
-from layerflow.llm.toxicity import Grammar
+from layerflow.llm.toxicity import KINDS, Grammar
 
 
-def test_grammar_scores_clauses():
-    g = Grammar({"fool": 2.0, "blurg*": 1.0})
-    assert g.text("You are a fool.") == g.text("you ARE a fool") > g.text("What a fool.") > g.text("He is. Not a fool.")
-    assert g.text("Not a fool. A fool.") > g.text("A fool.") > g.text("They said a fool did it") > 0
-    assert g.text("Blurgish words") > 0 == g.text("ablurg")
-    assert g.text("I will kill you") > 0 == g.text("They kill. You go")
-    assert g.text(None) == g.text("") == 0
+def kinds(grammar, text):
+    return {kind: round(float(x), 3) for kind, x in zip(KINDS, grammar.text(text)) if x}
+
+
+def test_grammar_tells_kinds_of_clauses():
+    g = Grammar({"fool": math.e - 1, "blurg*": math.e - 1})
+    assert kinds(g, "You are a fool.") == kinds(g, "you ARE a blurgish thing") == {"aimed": 1}
+    assert kinds(g, "What a fool.") == kinds(g, "You. Fool.") == {"alone": 1}
+    assert kinds(g, "You are not a fool.") == {"denied": 1}
+    assert kinds(g, "They said a fool did it") == {"quoted": 1}
+    assert kinds(g, "I will kill you") == {"threat": round(math.log(4), 3)}
+    assert kinds(g, "I will never kill you") == {"denied": round(math.log(4), 3)}
+    assert kinds(g, "They kill. You go") == kinds(g, "ablurg") == kinds(g, None) == kinds(g, "") == {}
+
+
+def test_the_same_word_counts_by_its_clause(spark):
+    """Made-up texts: one word is toxic when aimed at someone, and harmless when denied or quoted."""
+    rng, rows = random.Random(3), []
+    clauses = {1: ["you are a zorgle", "they all look like zorgle to me"],
+               0: ["this is not a zorgle", "the paper wrote about some zorgle"]}
+    for i in range(1600):
+        filler = ["w" + "".join(rng.choices("abcdefgh", k=4)) for _ in range(rng.randint(5, 30))]
+        toxic = int(i % 8 == 0)
+        clause = [rng.choice(clauses[toxic])] if toxic or i % 8 == 1 and i % 3 == 0 else []
+        rows.append((i, ". ".join([" ".join(filler), *clause, "end"]), toxic))
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(corpus.select("doc_id", "text"), corpus.select("doc_id", "toxic"))
+    asked = spark.createDataFrame([("So you are a zorgle.",), ("It is not a zorgle.",), ("He wrote about zorgle.",)], "text string")
+    assert [r.p >= toxicity.THRESHOLD for r in asked.select(model.score("text").alias("p")).collect()] == [True, False, False]
 
 
 @pytest.fixture(scope="module")
