@@ -4,10 +4,11 @@ A seed is a mask over consecutive words: five of them are hashed, the others are
 under an ignored position does not hide a passage.  Hashes of the benchmark are joined with those of the
 documents; each hit fixes how item and document line up.  Along that line the words are compared one by
 one, and the pair counts as an overlap if some stretch of ``MIN_WORDS`` words agrees in at least
-``MIN_SHARE`` of them.  A shorter item must be there unchanged.
+``MIN_SHARE`` of them.  A shorter item must be there as a whole, with one word changed at most if it has
+``MIN_WORDS_CHANGED`` words or more, else unchanged.
 
-The two masks miss no overlap: 13 words with two changed hold either five words in a row, or two words, a
-changed one and three more.
+The two masks miss no overlap: 13 words with two changed, or eight with one changed, hold either five words in
+a row, or two words, a changed one and three more.
 
 Only DataFrame functions are used.  Seeds of the benchmark are broadcast while they are few; a larger
 benchmark is joined by shuffling.  Candidates are kept per distinct text, so copies cost nothing more.
@@ -32,6 +33,7 @@ from layerflow.sources.inputs import read_input
 MASKS = ("11111", "110111")
 MIN_WORDS = 13
 MIN_SHARE = 0.8
+MIN_WORDS_CHANGED = 8
 #: Seeds of a benchmark that are sent to every executor, about 40 bytes each.
 MOST_BROADCAST_SEEDS = 1_000_000
 
@@ -74,7 +76,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lines = (_seeds(texts, "text_key").join(looked_up, "seed")
              .select("text_key", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint())
 
-    hit_texts = (texts.join(lines.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
+    # copies are merged first, within each task before the shuffle, so that no key gathers them
+    hit_texts = (texts.dropDuplicates(["text_key"]).join(lines.select("text_key").distinct(), "text_key", "left_semi")
                       .select("text_key", words("text").alias("w")))
     item_words = items.select("item_key", "item_id", words("text").alias("v"))
     pairs = lines.join(item_words, "item_key").join(hit_texts, "text_key")
@@ -91,8 +94,10 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("agree") - F.col("stretch") + 1),
                                    lambda i: total(F.slice("agree", i, F.col("stretch")))))
-    return (compared.withColumn("share", best / F.col("stretch"))
-                    .filter(F.col("share") >= F.when(F.col("stretch") < MIN_WORDS, 1.0).otherwise(MIN_SHARE))
+    changed = F.when(F.col("stretch") < MIN_WORDS_CHANGED, 0).when(F.col("stretch") < MIN_WORDS, 1).otherwise(
+        int(MIN_WORDS * (1 - MIN_SHARE)))
+    return (compared.withColumn("best", best).filter(F.col("best") >= F.col("stretch") - changed)
+                    .withColumn("share", F.col("best") / F.col("stretch"))
                     .withColumn("matched", total(F.col("agree")))
                     .groupBy("text_key", "item_id")
                     .agg(F.max(F.struct("share", "matched", "shift")).alias("b")).select("text_key", "item_id", "b.*"))

@@ -3,7 +3,7 @@ import re
 
 from odd_rows import odd_documents
 
-from layerflow.llm.decontamination import MIN_SHARE, MIN_WORDS, contaminated_documents, drop_contaminated
+from layerflow.llm.decontamination import MIN_WORDS, contaminated_documents, drop_contaminated
 
 
 def plain_overlaps(docs, items):
@@ -15,12 +15,13 @@ def plain_overlaps(docs, items):
     for item_id, item in items:
         v = split(item)
         n = min(MIN_WORDS, len(v))
+        changed = 2 if n == MIN_WORDS else 1 if n >= 8 else 0
         for doc_id, text in docs:
             w = split(text)
             for shift in range(-len(v), len(w)):
                 same = [0 <= i + shift < len(w) and v[i] == w[i + shift] for i in range(len(v))]
                 inside = [i for i in range(len(v)) if 0 <= i + shift < len(w)]
-                if len(v) >= 5 and inside and any(sum(same[i:i + n]) >= (MIN_SHARE if n == MIN_WORDS else 1) * n for i in inside if i + n - 1 <= inside[-1]):
+                if len(v) >= 5 and inside and any(sum(same[i:i + n]) >= n - changed for i in inside if i + n - 1 <= inside[-1]):
                     found.add((doc_id, item_id))
     return found
 
@@ -51,6 +52,15 @@ def test_matches_a_full_comparison(spark):
     assert len(want) > 12 and {(r.doc_id, r.item_id) for r in got.collect()} == want
 
 
+def test_short_items_with_every_word_changed_in_turn(spark):
+    items = [(n, " ".join(f"{chr(97 + n)}{i}" for i in range(n))) for n in (5, 7, 8, 10, 12)]
+    docs = [(100 * n + i, "before it " + text.replace(text.split()[i], "other", 1) + " and after")
+            for n, text in items for i in range(n)]
+    got = contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"),
+                                 spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(r.doc_id for r in got.collect()) == [100 * n + i for n in (8, 10, 12) for i in range(n)]
+
+
 def test_odd_rows(spark, odd_documents):
     benchmark = spark.createDataFrame(
         [(1, None), (2, ""), (3, "too short"), (None, "the same short text twice in the table"), (5, "a b c d e f g")],
