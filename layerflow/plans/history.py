@@ -48,39 +48,49 @@ def record_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return versions(read_input(spark, source_dir, "raw_lines"))
 
 
+def changes_by_day(raw_lines: DataFrame) -> DataFrame:
+    """``snapshot_date, id, change``: what is new, changed or removed since the previous partition date.
+
+    One window pass per id over its snapshots: each is compared with the one before, and one that the next
+    partition date no longer has is removed on that date.
+    """
+    by_date = Window.orderBy("snapshot_date")  # one row per day
+    dates = partition_dates(raw_lines).select("snapshot_date", F.lag("snapshot_date").over(by_date).alias("date_before"),
+                                              F.lead("snapshot_date").over(by_date).alias("date_after"))
+    w = Window.partitionBy("id").orderBy("snapshot_date")
+    values = F.struct(*VALUE_COLUMNS)
+    steps = (daily_snapshots(raw_lines).join(F.broadcast(dates), "snapshot_date")
+             .select("id", "snapshot_date", "date_before", "date_after",
+                     F.lag("snapshot_date").over(w).eqNullSafe(F.col("date_before")).alias("held_before"),
+                     F.lead("snapshot_date").over(w).eqNullSafe(F.col("date_after")).alias("held_after"),
+                     values.eqNullSafe(F.lag(values).over(w)).alias("same")))
+    here = F.when(~F.col("held_before"), "new").when(F.col("date_before").isNotNull() & ~F.col("same"), "changed")
+    gone = F.when(~F.col("held_after"), "removed")
+    events = F.array(F.struct(F.col("snapshot_date"), F.col("id"), here.alias("change")),
+                     F.struct(F.col("date_after").alias("snapshot_date"), F.col("id"), gone.alias("change")))
+    return steps.select(F.inline(events)).filter(F.col("change").isNotNull())
+
+
 def daily_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per partition date, ids that are new, changed or removed since the previous date."""
-    raw = read_input(spark, source_dir, "raw_lines")
-    dates = partition_dates(raw)
-    # The list of distinct dates is small (one row per day); a global window over it is cheap.
-    steps = dates.select("snapshot_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date"))
-                         .alias("prev_date")).filter(F.col("prev_date").isNotNull())
-    snaps = daily_snapshots(raw)
-    cur = snaps.join(steps, "snapshot_date").select(
-        "id", "snapshot_date", *[F.col(c).alias(f"_c_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("_in_cur"))
-    prev = (snaps.join(steps, snaps["snapshot_date"] == steps["prev_date"])
-                 .select("id", steps["snapshot_date"].alias("snapshot_date"),
-                         *[F.col(c).alias(f"_p_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("_in_prev")))
-    both = cur.join(prev, ["id", "snapshot_date"], "full")
-    change = (F.when(F.col("_in_prev").isNull(), F.lit("new"))
-               .when(F.col("_in_cur").isNull(), F.lit("removed"))
-               .when(~_same(VALUE_COLUMNS, "_c_", "_p_"), F.lit("changed")))
-    return both.select("snapshot_date", "id", change.alias("change")).filter(F.col("change").isNotNull())
+    return changes_by_day(read_input(spark, source_dir, "raw_lines"))
 
 
 def field_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per record field: changes across consecutive versions and the ids that had them."""
-    vers = record_versions(spark, source_dir)
+    """Per record field: changes across consecutive versions and the ids that had them.
+
+    Changes are summed per id, where the versions already lie together, and then in total.
+    """
     w = Window.partitionBy("id").orderBy("version_no")
-    trans = vers.select("id", "version_no", *VALUE_COLUMNS,
-                        *[F.lag(c).over(w).alias(f"_p_{c}") for c in VALUE_COLUMNS]).filter(F.col("version_no") > 1)
-    diff = {c: ~F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in VALUE_COLUMNS}
-    wide = trans.agg(*[F.count_if(diff[c]).alias(f"n_{i}") for i, c in enumerate(VALUE_COLUMNS)],
-                     *[F.count_distinct(F.when(diff[c], F.col("id"))).alias(f"i_{i}")
-                       for i, c in enumerate(VALUE_COLUMNS)])
-    rows = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"n_{i}").cast("long").alias("n_changes"),
-                              F.col(f"i_{i}").cast("long").alias("n_ids")) for i, c in enumerate(VALUE_COLUMNS)])
-    return wide.select(F.inline(rows))
+    differs = [F.count_if(F.col(f"_d_{c}")).alias(c) for c in VALUE_COLUMNS]
+    per_id = (record_versions(spark, source_dir)
+              .select("id", "version_no", *[(~F.col(c).eqNullSafe(F.lag(c).over(w))).alias(f"_d_{c}") for c in VALUE_COLUMNS])
+              .filter(F.col("version_no") > 1).groupBy("id").agg(*differs))
+    totals = per_id.agg(*[F.struct(F.coalesce(F.sum(c), F.lit(0)).alias("n_changes"), F.count_if(F.col(c) > 0).alias("n_ids"))
+                          .alias(c) for c in VALUE_COLUMNS])
+    rows = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c)["n_changes"].alias("n_changes"),
+                              F.col(c)["n_ids"].alias("n_ids")) for c in VALUE_COLUMNS])
+    return totals.select(F.inline(rows))
 
 
 def last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
