@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from layerflow.functions.clock import partition_parts, run_timestamp
 from layerflow.functions.json_text import object_string_id
 from layerflow.operators.dedup import latest_per_key
+from layerflow.session import new_work_dir
 from layerflow.sources import rest
 from layerflow.sources.inputs import read_input
 from layerflow.sources.raw_store import one_line
 from layerflow.sources.raw_zone import effective_files, file_id
+from layerflow.sources.tables import VersionedTable
 
 LOADED = "Loaded"
 NOT_LOADED = "Not Loaded"
@@ -242,18 +244,25 @@ def pending_restart_ids(spark: SparkSession, source_dir: str) -> DataFrame:
                .select("run_id", "endpoint", "context", "id", "page"))
 
 
-def cumulative_load_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per dataset and listed id, the log row of the latest run that listed it."""
-    pages, fetches, runs = _inputs(spark, source_dir, "list_pages", "detail_fetches", "job_runs")
-    return merge_into_cumulative_log(load_log(pages, fetches, runs), runs)
+def merge_into_stored_log(log: DataFrame, job_runs: DataFrame, stored: VersionedTable) -> None:
+    """Merge runs' log rows into the stored log, which keeps one row per (endpoint, context, id).
+
+    The row of the latest run (start time, then run_id) stays, so runs may be merged in any order and more than
+    once.  Start times are stored with the rows: a merge needs only the runs that it brings.
+    """
+    started = job_runs.groupBy("run_id").agg(F.max("started_at").alias("started_at"))
+    rows = log.join(started, "run_id", "left")
+    if stored.exists():
+        rows = stored.read().unionByName(rows)
+    stored.write(latest_per_key(rows, ["endpoint", "context", "id"], ["started_at", "run_id"]))
 
 
-def merge_into_cumulative_log(log: DataFrame, job_runs: DataFrame) -> DataFrame:
-    """Keep, per (endpoint, context, id), the row of the latest run (start time, then run_id)."""
-    started = job_runs.select("run_id", F.col("started_at").alias("_started"))
-    ranked = log.join(started, "run_id", "left")
-    latest = latest_per_key(ranked, ["endpoint", "context", "id"], ["_started", "run_id"])
-    return latest.select("endpoint", "context", "id", "run_id", "page", "search_datetime", "load_status")
+def cumulative_load_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per dataset and listed id, the log row of the latest run that listed it, as the stored log holds it."""
+    pages, fetches, runs = _inputs(spark, source_dir, "list_pages", "detail_fetches", "job_runs")
+    stored = VersionedTable(spark, new_work_dir(spark, "load-log"))
+    merge_into_stored_log(load_log(pages, fetches, runs), runs, stored)
+    return stored.read().select("endpoint", "context", "id", "run_id", "page", "search_datetime", "load_status")
 
 
 def load_status_by_page(spark: SparkSession, source_dir: str) -> DataFrame:
