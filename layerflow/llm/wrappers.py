@@ -7,6 +7,7 @@ alternatives, the host's wrapper.  Its slots are judged once, by the elements ar
 their text ever changes, and every page of the host then yields the texts of the content slots.
 
 Wrappers are first inferred within each task and then merged, so no task sees all pages of a large host.
+How many different pages share a text is counted over all pages of the host.
 
 Results for odd input: null and empty pages, and pages without content, give an empty text; pages without
 a host share one wrapper; repeated rows are each reported; an empty table gives an empty result.
@@ -17,9 +18,10 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from zlib import crc32
 
 import pandas as pd
@@ -56,8 +58,6 @@ WHOLE_ELEMENTS = "html body main"
 LONGEST_GROUP = 8
 #: Different pages that must agree on a text before it counts as part of the host's template.
 TEMPLATE_PAGES = 3
-#: Different pages of a host by which the share of pages with a text is told: all, or those of smallest hash.
-PAGES_COMPARED = 64
 
 _UNREAD, _INLINE, _GROUPS, _SIDE, _SIDE_WORDS, _LAYOUT_WORDS, _MAIN, _WHOLE, _HEADINGS, _RAW = (
     frozenset(x.split()) for x in (UNREAD, INLINE, GROUPS, SIDE_ELEMENTS, SIDE_WORDS, LAYOUT_WORDS, MAIN_ELEMENTS,
@@ -121,30 +121,31 @@ def _last_block(parts: list[str], groups: list[str], leaf: str) -> Iterator[tupl
 class Part:
     """A group of one or more slots in a wrapper, and the one text that all pages had there, if any.
 
-    ``pages`` are hashes of different pages that have the group, the smallest ``PAGES_COMPARED`` of them.
+    ``pages`` are hashes of the different pages that have the group; a stored wrapper leaves them out.
     """
 
     __slots__ = ("slots", "repeated", "optional", "text", "pages")
 
     def __init__(self, slots, repeated=False, optional=False, text=None, pages=()):
-        self.slots, self.repeated, self.optional, self.text, self.pages = tuple(slots), repeated, optional, text, pages
+        self.slots, self.repeated, self.optional, self.text = tuple(slots), repeated, optional, text
+        self.pages = set(pages)
 
     def state(self) -> list:
-        return [self.slots, self.repeated, self.optional, self.text, self.pages]
+        return [self.slots, self.repeated, self.optional, self.text]
 
     def merge(self, other: Part) -> None:
         self.repeated |= other.repeated
         self.optional |= other.optional
         self.text = self.text if self.text == other.text else None
-        if self.pages != other.pages:
-            self.pages = sorted({*self.pages, *other.pages})[:PAGES_COMPARED]
+        self.pages |= other.pages
 
 
 def page_wrapper(found: list[tuple[str, str]]) -> list[Part]:
     """The wrapper of a single page: its blocks, with repeated runs folded into groups."""
     parts: list[Part] = []
     # copies of an article are one page, whatever stands beside it
-    page = [crc32("\n".join(text for place, text in found if not _is_side(place)).encode("utf-8", "replace"))]
+    article = "\n".join(text for place, text in found if not _is_side(place)).encode("utf-8", "replace")
+    page = [int.from_bytes(blake2b(article, digest_size=8).digest(), "big", signed=True)]
     for place, text in found:
         parts.append(Part([place], text=crc32(text.encode("utf-8", "replace")), pages=page))
         for k in range(1, LONGEST_GROUP + 1):
@@ -210,17 +211,25 @@ def _is_side(place: str) -> bool:
     return False
 
 
-def content_places(wrapper: list[Part]) -> list[str]:
+def pages_by_place(wrapper: list[Part]) -> dict[str, set[int]]:
+    """The different pages that have each changeless place and, under the empty name, all different pages."""
+    found = {p.slots[0]: p.pages for p in wrapper if p.text is not None}
+    return {**found, "": set().union(*(p.pages for p in wrapper))}
+
+
+def content_places(wrapper: list[Part], n_pages: dict[str, int] | None = None) -> list[str]:
     """The wrapper's slots that hold the article or, on pages without a main element, whatever is not aside.
 
-    A text that most pages share belongs to the template, unless it is a heading of the article.
+    A text that most pages share belongs to the template, unless it is a heading of the article.  ``n_pages``
+    counts the pages of ``pages_by_place``, for a wrapper that does not hold them.
     """
+    if n_pages is None:
+        n_pages = {place: len(pages) for place, pages in pages_by_place(wrapper).items()}
     own = {s for p in wrapper for s in p.slots if not _is_side(s)}
     main = {s for s in own if _is_main(s)}
     uses = [s for p in wrapper for s in p.slots]
-    compared = set(sorted({page for p in wrapper for page in p.pages})[:PAGES_COMPARED])
-    fixed = {p.slots[0] for p in wrapper if p.text is not None and len(p.pages) >= TEMPLATE_PAGES
-             and 2 * len(compared.intersection(p.pages)) > len(compared) and uses.count(p.slots[0]) == 1}
+    fixed = {p.slots[0] for p in wrapper if p.text is not None and uses.count(p.slots[0]) == 1
+             and n_pages[p.slots[0]] >= TEMPLATE_PAGES and 2 * n_pages[p.slots[0]] > n_pages[""]}
     fixed -= {s for s in main if s.rpartition("/")[2] in _HEADINGS}
     # where nothing ever changes, the host's pages are copies of one page, which tells nothing
     return sorted({*(main - fixed or main), *(own - main - fixed or own - main)})
@@ -233,15 +242,16 @@ def article_text(page: str | None, places: set[str]) -> str:
     return "\n".join(main or [text for _, text in found])
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, places``: the content slots of every host's wrapper, from ``host, html``."""
+def infer_wrappers(pages: DataFrame, folder: str) -> DataFrame:
+    """``host, places``: the content slots of every host's wrapper, from ``host, html``.
+
+    Below ``folder``, the tasks leave their wrappers and the pages that each changeless place was found on.
+    """
     def load(state: str) -> list[Part]:
         return [Part(*x) for x in json.loads(state)]
 
-    def dump(wrappers: dict[str, list[Part]]) -> pd.DataFrame:
-        return pd.DataFrame({"host": pd.Series(list(wrappers), dtype=object),
-                             "wrapper": pd.Series([json.dumps([p.state() for p in w]) for w in wrappers.values()],
-                                                  dtype=object)})
+    def dump(wrapper: list[Part]) -> str:
+        return json.dumps([p.state() for p in wrapper])
 
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -249,41 +259,51 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             for host, page in zip(batch["host"], batch["html"]):
                 if found := page_wrapper(list(blocks(page))):
                     wrappers[host] = align(wrappers[host], found) if host in wrappers else found
-            yield dump(wrappers)
+            for host, wrapper in wrappers.items():
+                rows = [(host, dump(wrapper), None, None)]
+                rows += [(host, None, place, list(found)) for place, found in pages_by_place(wrapper).items()]
+                yield pd.DataFrame(rows, columns=["host", "wrapper", "place", "pages"], dtype=object)
 
-    def merged(rows: Iterator[pd.DataFrame]) -> list[Part]:
+    def merged(batches: Iterable[pd.DataFrame]) -> list[Part]:
         wrapper: list[Part] = []
-        for batch in rows:
+        for batch in batches:
             for state in sorted(batch["wrapper"]):
                 wrapper = align(wrapper, load(state)) if wrapper else load(state)
         return wrapper
 
     def merge(key: tuple, rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield dump({key[0]: merged(rows)})
+        yield pd.DataFrame({"host": [key[0]], "wrapper": [dump(merged(rows))]})
 
-    def judge(key: tuple, rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({"host": pd.Series([key[0]], dtype=object), "places": [content_places(merged(rows))]})
+    def judge(key: tuple, rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        n_pages = dict(zip(counts["place"], counts["n_pages"]))
+        return pd.DataFrame({"host": pd.Series([key[0]], dtype=object),
+                             "places": [content_places(merged([rows]), n_pages)]})
 
     schema = "host string, wrapper string"
-    partial = pages.select("host", "html").mapInPandas(infer, schema)
-    some = (partial.withColumn("share", F.spark_partition_id() % 32).groupBy("host", "share")
-                   .applyInPandas(merge, schema))
-    return some.groupBy("host").applyInPandas(judge, "host string, places array<string>")
+    (pages.select("host", "html").mapInPandas(infer, f"{schema}, place string, pages array<long>")
+          .write.parquet(f"{folder}/parts"))
+    parts = pages.sparkSession.read.parquet(f"{folder}/parts")
+    some = (parts.filter(F.col("wrapper").isNotNull()).select("host", "wrapper", (F.spark_partition_id() % 32).alias("share"))
+                 .groupBy("host", "share").applyInPandas(merge, schema))
+    counts = (parts.select("host", "place", F.explode("pages").alias("page")).distinct()
+                   .groupBy("host", "place").agg(F.count("*").alias("n_pages")))
+    return (some.groupBy("host").cogroup(counts.groupBy("host"))
+                .applyInPandas(judge, "host string, places array<string>"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every page."""
     spark = pages.sparkSession
     hosted = pages.select("page_id", "url", "html", F.coalesce(url_host("url"), F.lit("")).alias("host"))
-    folder = f"{new_work_dir(spark, 'wrappers')}/hosts"
-    infer_wrappers(hosted).write.parquet(folder)
+    folder = new_work_dir(spark, "wrappers")
+    infer_wrappers(hosted, folder).write.parquet(f"{folder}/hosts")
 
     @F.pandas_udf("string")
     def extract(html_text: pd.Series, places: pd.Series) -> pd.Series:
         return pd.Series([article_text(page, set() if wanted is None else set(wanted))
                           for page, wanted in zip(html_text, places)], dtype=object)
 
-    return (hosted.join(spark.read.parquet(folder), "host", "left")
+    return (hosted.join(spark.read.parquet(f"{folder}/hosts"), "host", "left")
                   .select("page_id", "url", extract("html", "places").alias("text"))
                   .withColumn("n_chars", F.length("text").cast("long")))
 

@@ -74,6 +74,18 @@ def test_a_changeless_place_belongs_to_the_template():
     assert list(blocks(None)) == []
 
 
+def test_every_page_counts_for_what_most_pages_share(spark):
+    """130 of 250 invented pages have the same line; whichever 64 of them were looked at, it is one of the template."""
+    for shared, kept in ((130, False), (120, True)):
+        for start in range(0, 2000, 250):
+            found = [[("article/h1", f"t{n}"), ("article/p", f"p{n}"), *[("article/div", "Subscribe now")] * (n < start + shared)]
+                     for n in range(start, start + 250)]
+            assert ("article/div" in host_places(found)) == kept, (shared, start)
+    page = "<article><h1>Title {0}</h1><p>Text {0}</p>{1}</article>"
+    texts = texts_of(spark, *[page.format(n, "<div>Subscribe now</div>" * (n < 130)) for n in range(250)])
+    assert not any("Subscribe" in t for t in texts) and len(texts) == 250
+
+
 def texts_of(spark, *pages):
     rows = spark.createDataFrame([(n, "http://b.example/", p) for n, p in enumerate(pages)], "page_id long, url string, html string")
     return [r.text for r in sorted(main_text(rows).collect())]
