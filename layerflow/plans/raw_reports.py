@@ -77,29 +77,31 @@ def malformed_quarantine(spark: SparkSession, source_dir: str, out_path: str | N
 
 
 def _object_members(files: DataFrame) -> DataFrame:
-    objects = files.filter(is_json_object("value"))
-    members = F.try_variant_get(variant_of(F.col("value")), "$", "map<string,variant>")
-    texts = F.from_json(F.col("value"), "map<string,string>")
-    return objects.select("*", F.explode(members).alias("field", "_v"), texts.alias("_texts"))
-
+    """``file_path``, the partition, ``field, json_type, text`` of each top-level member; a file has each name once.
 
-def _json_type():
-    kind = variant_type(F.col("_v"))
-    text = F.col("_texts")[F.col("field")]
-    return (F.when(kind.isin("integer", "number"),
-                   F.when(text.rlike("\\A-?[0-9]+\\z"), F.lit("integer")).otherwise(F.lit("number")))
-             .otherwise(kind))
+    The text is read before its members become rows, so once for a file and not once for each of them.
+    """
+    members = F.try_variant_get(variant_of(F.col("value")), "$", "map<string,variant>")
+    read = files.filter(is_json_object("value")).select("file_path", *PARTITION, members.alias("_members"),
+                                                        F.from_json("value", "map<string,string>").alias("_texts"))
+    rows = read.select("file_path", *PARTITION, "_texts", F.explode("_members").alias("field", "_v"))
+    typed = rows.select("file_path", *PARTITION, "field", variant_type(F.col("_v")).alias("_kind"),
+                        F.col("_texts")[F.col("field")].alias("text"))
+    json_type = (F.when(F.col("_kind").isin("integer", "number"),
+                        F.when(F.col("text").rlike("\\A-?[0-9]+\\z"), F.lit("integer")).otherwise(F.lit("number")))
+                  .otherwise(F.col("_kind")))
+    return typed.select("file_path", *PARTITION, "field", json_type.alias("json_type"), "text")
 
 
 def field_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per partition and top-level member name: files carrying it and how its values are typed."""
-    members = _object_members(effective_files(_raw(spark, source_dir))).withColumn("_t", _json_type())
-    return (members.groupBy(*PARTITION, "field")
-                   .agg(F.count_distinct("file_path").alias("n_files"),
-                        F.count_if(F.col("_t") == "null").alias("n_null"),
-                        F.count_if(F.col("_t") == "string").alias("n_text"),
-                        F.count_if(F.col("_t").isin("integer", "number")).alias("n_number"))
-                   .withColumn("in_schema", F.col("field").isin(*RECORD_COLUMNS)))
+    kind = F.col("json_type")
+    return (_object_members(effective_files(_raw(spark, source_dir))).groupBy(*PARTITION, "field")
+            .agg(F.count("file_path").alias("n_files"),
+                 F.count_if(kind == "null").alias("n_null"),
+                 F.count_if(kind == "string").alias("n_text"),
+                 F.count_if(kind.isin("integer", "number")).alias("n_number"))
+            .withColumn("in_schema", F.col("field").isin(*RECORD_COLUMNS)))
 
 
 def type_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,12 +109,9 @@ def type_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A type is lost if any of its values is, as with integers beyond the column's range.
     """
-    members = (_object_members(effective_files(_raw(spark, source_dir)))
-               .filter(F.col("field").isin(*RECORD_COLUMNS))
-               .withColumn("json_type", _json_type()))
-    text = F.col("_texts")[F.col("field")]
+    members = _object_members(effective_files(_raw(spark, source_dir))).filter(F.col("field").isin(*RECORD_COLUMNS))
     int_col = F.col("field").isin(*INT_RECORD_COLUMNS)
-    fits_int = (F.col("json_type") == "integer") & text.try_cast("int").isNotNull()
+    fits_int = (F.col("json_type") == "integer") & F.col("text").try_cast("int").isNotNull()
     outcome = (F.when(F.col("json_type") == "null", F.lit("kept"))
                 .when(~int_col & (F.col("json_type") == "string"), F.lit("kept"))
                 .when(int_col & fits_int, F.lit("kept"))

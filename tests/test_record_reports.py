@@ -1,6 +1,7 @@
 """Reports on raw files, stored rows and coordinates over a few invented records, with the expected rows written by hand."""
 
 import json
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -64,3 +65,10 @@ def test_cells_hold_usable_coordinates(spark, folder):
 def test_latency_quantiles(spark, folder):
     (row,) = fetches.latency_quantiles(spark, folder).collect()
     assert row.n_fetches == 100 and all(abs(got - want) <= 1 for got, want in zip(row[3:], (50, 90, 99)))
+
+
+@pytest.mark.parametrize("report", [raw_reports.field_inventory])
+def test_members_are_counted_without_keeping_their_files(spark, folder, report, capsys):
+    """Groups hold counts alone: memory for the paths of all files would grow with the raw zone."""
+    report(spark, folder).explain()
+    assert not re.search(r"keys=\[[^]]*field#[^]]*file_path#", capsys.readouterr().out)
