@@ -110,16 +110,14 @@ def type_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     A type is lost if any of its values is, as with integers beyond the column's range.
     """
     members = _object_members(effective_files(_raw(spark, source_dir))).filter(F.col("field").isin(*RECORD_COLUMNS))
-    int_col = F.col("field").isin(*INT_RECORD_COLUMNS)
-    fits_int = (F.col("json_type") == "integer") & F.col("text").try_cast("int").isNotNull()
-    outcome = (F.when(F.col("json_type") == "null", F.lit("kept"))
-                .when(~int_col & (F.col("json_type") == "string"), F.lit("kept"))
-                .when(int_col & fits_int, F.lit("kept"))
-                .when(~int_col, F.lit("converted"))
-                .otherwise(F.lit("lost")))
-    return (members.withColumn("outcome", outcome)
-                   .groupBy("field", "json_type")
-                   .agg(F.count_distinct("file_path").alias("n_files"), F.max("outcome").alias("outcome")))
+    kind, int_col = F.col("json_type"), F.col("field").isin(*INT_RECORD_COLUMNS)
+    fits_int = (kind == "integer") & F.col("text").try_cast("int").isNotNull()
+    outcome = (F.when(F.col("_lost"), F.lit("lost"))
+                .when(int_col | kind.isin("null", "string"), F.lit("kept")).otherwise(F.lit("converted")))
+    return (members.groupBy("field", "json_type")
+                   .agg(F.count("file_path").alias("n_files"),
+                        F.bool_or(int_col & (kind != "null") & ~fits_int).alias("_lost"))
+                   .select("field", "json_type", "n_files", outcome.alias("outcome")))
 
 
 # --------------------------------------------------------------------------- writers

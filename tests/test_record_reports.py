@@ -67,7 +67,7 @@ def test_latency_quantiles(spark, folder):
     assert row.n_fetches == 100 and all(abs(got - want) <= 1 for got, want in zip(row[3:], (50, 90, 99)))
 
 
-@pytest.mark.parametrize("report", [raw_reports.field_inventory])
+@pytest.mark.parametrize("report", [raw_reports.field_inventory, raw_reports.type_conflicts])
 def test_members_are_counted_without_keeping_their_files(spark, folder, report, capsys):
     """Groups hold counts alone: memory for the paths of all files would grow with the raw zone."""
     report(spark, folder).explain()
