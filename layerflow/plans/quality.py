@@ -148,9 +148,12 @@ EVAL_SUFFIX = "[c-f]"
 
 
 def _labelled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``id, text, label`` of each record with a type, stored, as training and evaluation read them many times."""
+    path = f"{new_work_dir(spark, 'labelled')}/names"
     recs = rebuild_from_history(spark, source_dir)
-    return (recs.filter(F.col("brewery_type").rlike("\\A[a-z]+\\z"))
-                .select("id", F.col("name").alias("text"), F.col("brewery_type").alias("label")))
+    (recs.filter(F.col("brewery_type").rlike("\\A[a-z]+\\z"))
+         .select("id", F.col("name").alias("text"), F.col("brewery_type").alias("label")).write.parquet(path))
+    return spark.read.parquet(path)
 
 
 def type_classifier(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
@@ -160,11 +163,15 @@ def type_classifier(spark: SparkSession, source_dir: str, model_path: str | None
     model and its label counts are stored under ``model_path`` (a new folder in
     the shared working folder by default).
     """
-    data = _labelled(spark, source_dir)
+    return predicted_types(_labelled(spark, source_dir), model_path or new_work_dir(spark, "type-model"))
+
+
+def predicted_types(data: DataFrame, model_path: str) -> DataFrame:
+    """``id, actual, predicted`` of the held-out records among ``id, text, label``; stores the model."""
     train = data.filter(F.col("id").rlike(TRAIN_SUFFIX + "\\z"))
     held_out = data.filter(F.col("id").rlike(EVAL_SUFFIX + "\\z"))
     model = train_naive_bayes(train.withColumn("text", F.coalesce("text", F.lit(""))))
-    model.save(model_path or new_work_dir(spark, "type-model"))
+    model.save(model_path)
     pred = model.predict(held_out.withColumn("text", F.coalesce("text", F.lit(""))))
     return held_out.select("id", F.col("label").alias("actual")).join(pred, "id")
 
@@ -174,7 +181,7 @@ def classifier_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
     ``law_met`` says whether it is better by 0.05, which is told from 500 evaluated records on.
     """
-    data = _labelled(spark, source_dir).checkpoint()
+    data = _labelled(spark, source_dir)
     labels = data.filter(F.col("id").rlike(TRAIN_SUFFIX + "\\z")).groupBy("label").count().checkpoint()
     majority = labels.orderBy(F.desc("count"), "label").select(F.col("label").alias("majority_label")).limit(1)
     n_eval = data.filter(F.col("id").rlike(EVAL_SUFFIX + "\\z")).count()

@@ -72,3 +72,17 @@ def test_members_are_counted_without_keeping_their_files(spark, folder, report,
     """Groups hold counts alone: memory for the paths of all files would grow with the raw zone."""
     report(spark, folder).explain()
     assert not re.search(r"keys=\[[^]]*field#[^]]*file_path#", capsys.readouterr().out)
+
+
+@pytest.fixture(scope="module")
+def typed_names(spark, tmp_path_factory):
+    """Invented records: a and b train, c and d are evaluated."""
+    names = {"a": ("Old Mill", "micro"), "b": ("Big Hall", "large"), "c": ("New Mill", "micro"), "d": ("Hall", "micro")}
+    return write(spark, tmp_path_factory.mktemp("types") / "tables", raw_lines=[
+        raw("c", 30, i, json.dumps({"id": i, "name": name, "brewery_type": kind})) for i, (name, kind) in names.items()])
+
+
+def test_types_are_predicted_without_reading_the_raw_zone_again(spark, typed_names):
+    found = quality.type_classifier(spark, typed_names)
+    assert {tuple(r) for r in found.collect()} == {("c", "micro", "micro"), ("d", "micro", "large")}
+    assert not any("raw_lines" in f for f in found.inputFiles())
