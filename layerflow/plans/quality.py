@@ -186,7 +186,7 @@ def classifier_report(spark: SparkSession, source_dir: str) -> DataFrame:
     majority = labels.orderBy(F.desc("count"), "label").select(F.col("label").alias("majority_label")).limit(1)
     n_eval = data.filter(F.col("id").rlike(EVAL_SUFFIX + "\\z")).count()
     if n_eval and not labels.isEmpty():
-        predictions = type_classifier(spark, source_dir)
+        predictions = predicted_types(data, new_work_dir(spark, "type-model"))
     else:
         predictions = spark.createDataFrame([], "id string, actual string, predicted string")
     n_train = F.coalesce(F.sum("count"), F.lit(0)).alias("n_train")

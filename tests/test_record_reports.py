@@ -86,3 +86,10 @@ def test_types_are_predicted_without_reading_the_raw_zone_again(spark, typed_nam
     found = quality.type_classifier(spark, typed_names)
     assert {tuple(r) for r in found.collect()} == {("c", "micro", "micro"), ("d", "micro", "large")}
     assert not any("raw_lines" in f for f in found.inputFiles())
+
+
+def test_the_classifiers_report_reads_the_raw_zone_once(spark, typed_names, monkeypatch):
+    rebuild, calls = quality.rebuild_from_history, []
+    monkeypatch.setattr(quality, "rebuild_from_history", lambda *a: calls.append(a) or rebuild(*a))
+    assert [tuple(r) for r in quality.classifier_report(spark, typed_names).collect()] == [(2, 2, "large", 0.0, 0.5, None)]
+    assert len(calls) == 1
