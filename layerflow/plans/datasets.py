@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from layerflow.functions.clock import partition_parts
-from layerflow.functions.json_text import array_objects, object_string_id, read_records
+from layerflow.functions.json_text import array_objects, object_string_id, parse_object, read_records
 from layerflow.operators.dedup import latest_per_key
 from layerflow.plans.bronze import landed_objects, latest_complete_runs
 from layerflow.plans.gold import DIMS
@@ -14,7 +15,7 @@ from layerflow.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from layerflow.session import new_work_dir
 from layerflow.sources.inputs import read_input
 from layerflow.sources.raw_store import PLACE, read_files, write_files
-from layerflow.sources.raw_zone import effective_files, file_id
+from layerflow.sources.raw_zone import RECORD_ORDER, effective_files, file_id
 from layerflow.sources.rest import listed_pages, loaded_body_id
 
 DATASET = ["endpoint", "context"]
@@ -70,11 +71,14 @@ def with_landed(raw_lines: DataFrame, detail_fetches: DataFrame, job_runs: DataF
     return landed.unionByName(stored.join(landed, [*PLACE, "file_id"], "left_anti"))
 
 
-def keyed_by_dataset(files: DataFrame) -> DataFrame:
-    """Each dataset's keyed table: the record in the latest file of each id that it holds."""
-    order = ["year", "month", "day", "landed_at", "value"]
-    parsed = read_records(files, "value", RECORD_SCHEMA, [*DATASET, *order]).filter(F.col("id").isNotNull())
-    return latest_per_key(parsed, [*DATASET, "id"], order).select(*DATASET, *RECORD_COLUMNS)
+def latest_by_dataset(files: DataFrame) -> DataFrame:
+    """The latest file of each id that a dataset holds, and ``n_files`` that hold it; null stands for files without an id.
+
+    Only the id is parsed, and files of one id are merged before they are shuffled.
+    """
+    ident = parse_object("value", StructType([RECORD_SCHEMA["id"]]))["id"]
+    return (files.select(*DATASET, ident.alias("id"), F.struct(*RECORD_ORDER).alias("_file")).groupBy(*DATASET, "id")
+                 .agg(F.max("_file")["value"].alias("value"), F.count("*").alias("n_files")))
 
 
 def build_dataset_tables(spark: SparkSession, raw_root: str, root: str) -> int:
@@ -83,19 +87,22 @@ def build_dataset_tables(spark: SparkSession, raw_root: str, root: str) -> int:
     Dataset E, C has its keyed table at ``{root}/silver/endpoint=E/context=C`` and its summary at
     ``{root}/gold/endpoint=E/context=C``.
     """
-    files = read_files(spark, raw_root)
-    keyed_by_dataset(files).write.partitionBy(*DATASET).parquet(f"{root}/silver")
+    latest_by_dataset(read_files(spark, raw_root)).write.parquet(f"{root}/latest")
+    latest = spark.read.parquet(f"{root}/latest")
+    keyed = read_records(latest.filter(F.col("id").isNotNull()), "value", RECORD_SCHEMA, DATASET)
+    keyed.write.partitionBy(*DATASET).parquet(f"{root}/silver")
     (spark.read.schema(f"{RECORD_SCHEMA.toDDL()}, endpoint string, context string").parquet(f"{root}/silver")
           .groupBy(*DATASET, *DIMS).agg(F.count_distinct("id").alias("quantity_of_breweries"))
           .write.partitionBy(*DATASET).parquet(f"{root}/gold"))
-    return read_records(files, "value", RECORD_SCHEMA, []).filter(F.col("id").isNull()).count()
+    return latest.filter(F.col("id").isNull()).agg(F.coalesce(F.sum("n_files"), F.lit(0))).first()[0]
 
 
 def dataset_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the current runs' objects, build each dataset's tables from what was landed, and return the summaries."""
     raw, fetches, runs = (read_input(spark, source_dir, t) for t in ("raw_lines", "detail_fetches", "job_runs"))
     root = new_work_dir(spark, "datasets")
-    write_files(with_landed(raw, fetches, runs), f"{root}/raw-data")
+    with_landed(raw, fetches, runs).write.parquet(f"{root}/files")
+    write_files(spark.read.parquet(f"{root}/files"), f"{root}/raw-data")
     set_aside = build_dataset_tables(spark, f"{root}/raw-data", root)
     spark.createDataFrame([(set_aside,)], "files_without_id long").write.parquet(f"{root}/set-aside")
     schema = "brewery_type string, city string, state_province string, quantity_of_breweries long, endpoint string, context string"

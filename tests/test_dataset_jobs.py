@@ -53,3 +53,16 @@ def test_each_dataset_has_its_own_summary(spark, tmp_path):
     folder = write(spark, tmp_path, raw_lines=files, detail_fetches=fetches, job_runs=[run(1, "x")])
     assert sorted((r.context, r.brewery_type, r.quantity_of_breweries) for r in datasets.dataset_summaries(spark, folder).collect()) == [
         ("x", "micro", 2), ("y", "micro", 1)]
+
+
+def test_landed_files_are_worked_out_once(spark, tmp_path, monkeypatch):
+    """Lines and index are written from the stored files, not each from the raw zone's whole history."""
+    store, inputs = datasets.write_files, []
+    monkeypatch.setattr(datasets, "write_files", lambda files, root: inputs.extend(files.inputFiles()) or store(files, root))
+    lines = [raw("x", 29, "a", '{"id":"a"}'), raw("x", 30, "a", '{"id":"a","city":"C"}'), raw("x", 30, "n", "{"), raw("x", 30, "m", "{}")]
+    folder = write(spark, tmp_path, raw_lines=lines, detail_fetches=[], job_runs=[run(1, "x")])
+    assert [(r.city, r.quantity_of_breweries) for r in datasets.dataset_summaries(spark, folder).collect()] == [("C", 1)]
+    assert inputs and not any("raw_lines" in f for f in inputs)
+    datasets.write_files(datasets.with_landed(*(datasets.read_input(spark, folder, t) for t in ("raw_lines", "detail_fetches", "job_runs"))),
+                         f"{folder}/zone")
+    assert datasets.build_dataset_tables(spark, f"{folder}/zone", f"{folder}/built") == 2  # files without an id
