@@ -6,8 +6,8 @@ shared folder, so a stopped job resumes where it left off.
 
 State that a built-in stateful operator cannot express (a latest-per-key
 table fed by two levels of "latest": per file, then per record id) is kept in
-keyed tables of which a micro-batch rewrites only the buckets it touches, see
-``streaming.state``.  A batch replayed after a failure rewrites the same
+a log that micro-batches append to, and in keyed tables of which they rewrite
+only the buckets they touch, see ``streaming.state``.  A batch replayed after a failure rewrites the same
 version from the same input, and the result never counts a batch twice.
 """
 
@@ -27,7 +27,7 @@ from layerflow.session import new_work_dir
 from layerflow.sources import rest
 from layerflow.sources.inputs import read_input
 from layerflow.sources.raw_zone import RECORD_ORDER, WRITE_ORDER
-from layerflow.streaming.state import BucketedTable
+from layerflow.streaming.state import BatchLog, BucketedTable
 
 
 # --------------------------------------------------------------------------- helpers
@@ -89,49 +89,71 @@ class BatchVersionedState:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/b{batches[-1]:012d}")
 
 
-FILE_SCHEMA = T.StructType([*RAW_LINES_SCHEMA, T.StructField("id", T.StringType())])
-ID_KEYED_SCHEMA = T.StructType([FILE_SCHEMA[c] for c in ("id", "file_path", *RECORD_ORDER)])
+_BATCH = T.StructField("batch", T.LongType())
+LATEST_SCHEMA = T.StructType([RECORD_SCHEMA["id"], *(RAW_LINES_SCHEMA[c] for c in ("file_path", *RECORD_ORDER)), _BATCH])
+FILE_SCHEMA = T.StructType([*LATEST_SCHEMA, T.StructField("old_id", T.StringType())])
 
 
 class RawRecordState:
-    """The raw zone's files as they stand, by path and by the id of the record they hold."""
+    """The raw zone's files as they stand, and each id's latest record.
+
+    A file's text is stored once, when it arrives.  Later batches read the log's small columns, and texts only
+    of records that they may replace: an id's latest record is known, and is looked for among all files only
+    when the file that held it came to hold something else.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.files = BucketedTable(spark, f"{root}/files", FILE_SCHEMA, ["file_path"])
-        self.by_id = BucketedTable(spark, f"{root}/by-id", ID_KEYED_SCHEMA, ["id"])
+        #: Each batch's writes that became their file's content; a file stands as its last batch left it.
+        self.files = BatchLog(spark, f"{root}/files", FILE_SCHEMA)
+        self.latest = BucketedTable(spark, f"{root}/latest", LATEST_SCHEMA, ["id"])
+        self.lost = BatchLog(spark, f"{root}/lost", T.StructType([RECORD_SCHEMA["id"]]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Fold a batch of raw writes in; returns the ids it affected, and the records of those that have one.
 
         A file may come to hold another id, or none; the id that it held before is affected too.
         """
-        ident = parse_object("value", T.StructType([FILE_SCHEMA["id"]]))["id"]
-        columns = RAW_LINES_SCHEMA.fieldNames()
-        incoming = latest_per_key(batch.select(*columns), ["file_path"], WRITE_ORDER).withColumn("id", ident).checkpoint()
-        touched = self.files.touched_by(incoming)
-        stored = self.files.read(batch_id, touched)
-        self.files.write(batch_id, latest_per_key(stored.unionByName(incoming), ["file_path"], WRITE_ORDER), touched)
-
-        order = F.struct(*WRITE_ORDER)
-        before = stored.select("file_path", F.col("id").alias("_old_id"), order.alias("_old"))
-        changed = (incoming.join(before, "file_path", "left")
-                           .filter(F.col("_old").isNull() | (order > F.col("_old"))).checkpoint())
-        ids = (changed.select("id").unionByName(changed.select(F.col("_old_id").alias("id")))
+        changed = self._store(batch, batch_id)
+        ids = (changed.select("id").unionByName(changed.select(F.col("old_id").alias("id")))
                       .filter(F.col("id").isNotNull()).distinct().checkpoint())
-        touched = self.by_id.touched_by(ids)
-        gone = changed.select(F.col("_old_id").alias("id"), "file_path")
-        now = (self.by_id.read(batch_id, touched).join(gone, ["id", "file_path"], "left_anti")
-                   .unionByName(changed.filter(F.col("id").isNotNull()).select(*ID_KEYED_SCHEMA.fieldNames())))
-        self.by_id.write(batch_id, now, touched)
-        return ids, latest_of_ids(self.by_id.read(batch_id + 1, touched).join(ids, "id", "left_semi"))
+        touched = self.latest.touched_by(ids)
+        stored = self.latest.read(batch_id, touched)
+        columns = LATEST_SCHEMA.fieldNames()
+        known = stored.join(ids, "id", "left_semi").unionByName(changed.filter(F.col("id").isNotNull()).select(*columns))
+        best = latest_per_key(known, ["id"], RECORD_ORDER).checkpoint()
+        self.lost.write(batch_id, best.filter(F.col("batch") < batch_id).join(changed.select("file_path"), "file_path", "left_semi")
+                                      .select("id"))
+        lost = self.lost.read(batch_id, batch_id)
+        if not lost.isEmpty():
+            files = self.files.read(0, batch_id)
+            standing = files.groupBy("file_path").agg(F.max("batch").alias("batch"))
+            found = files.select(*columns).join(lost, "id", "left_semi").join(standing, ["file_path", "batch"], "left_semi")
+            best = best.join(lost, "id", "left_anti").unionByName(latest_per_key(found.select(*columns), ["id"], RECORD_ORDER))
+        self.latest.write(batch_id, stored.join(ids, "id", "left_anti").unionByName(best), touched)
+        return ids, _parsed(self.latest.read(batch_id + 1, touched).join(ids, "id", "left_semi"))
+
+    def _store(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Append the writes that are later than what their files held, with the id held before."""
+        incoming = latest_per_key(batch.select(*RAW_LINES_SCHEMA.fieldNames()), ["file_path"], WRITE_ORDER)
+        oldest = batch.agg(F.min(F.unix_micros("landed_at"))).first()[0]
+        # the time alone decides against writes from before the batch; only for others is the text compared
+        earlier = F.coalesce(F.unix_micros("landed_at") < F.lit(oldest), F.lit(False))
+        order = F.struct("landed_at", F.when(~earlier, F.col("value")).alias("value"))
+        before = latest_per_key(self.files.read(0, batch_id - 1)
+                                    .select("file_path", "batch", F.col("id").alias("old_id"), order.alias("_old")),
+                                ["file_path"], ["batch"]).drop("batch")
+        ident = parse_object("value", T.StructType([RECORD_SCHEMA["id"]]))["id"]
+        later = F.col("_old").isNull() | (F.struct(*WRITE_ORDER) > F.col("_old"))
+        self.files.write(batch_id, incoming.join(before, "file_path", "left").filter(later)
+                                           .withColumns({"id": ident, "batch": F.lit(batch_id).cast("long")}))
+        return self.files.read(batch_id, batch_id)
 
     def records(self) -> DataFrame:
-        return latest_of_ids(self.by_id.read())
+        return _parsed(self.latest.read())
 
 
-def latest_of_ids(files: DataFrame) -> DataFrame:
-    """The record in each id's latest file."""
-    return read_records(latest_per_key(files.select("id", *RECORD_ORDER), ["id"], RECORD_ORDER), "value", RECORD_SCHEMA, [])
+def _parsed(files: DataFrame) -> DataFrame:
+    return read_records(files, "value", RECORD_SCHEMA, [])
 
 
 # --------------------------------------------------------------------------- jobs

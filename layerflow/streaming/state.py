@@ -1,6 +1,6 @@
-"""Keyed tables that micro-batches change.
+"""Tables that micro-batches change: logs, which they append to, and keyed tables.
 
-Rows lie in buckets by key.  A batch rewrites only the buckets that it touches, under its own batch id, and
+In a keyed table, rows lie in buckets by key.  A batch rewrites only the buckets that it touches, under its own batch id, and
 reads what batches before it wrote.  A batch that is repeated after a stop therefore reads the same rows and
 writes the same result again, and nothing counts twice.
 """
@@ -14,6 +14,28 @@ from pyspark.sql import types as T
 N_BUCKETS = 16
 
 
+class BatchLog:
+    """``{path}/b000000000003/...``: the rows that batch 3 appended."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def read(self, first: int, last: int) -> DataFrame:
+        """The rows of the batches from ``first`` to ``last``, as far as there are any."""
+        root = self._Path(self.path)
+        names = [s.getPath().getName() for s in self._fs.listStatus(root)] if self._fs.exists(root) else []
+        paths = [f"{self.path}/{n}" for n in sorted(names) if n[1:].isdigit() and first <= int(n[1:]) <= last]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, batch: int, rows: DataFrame) -> None:
+        """Append a batch's rows; a repeated batch replaces those that it wrote before."""
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/b{batch:012d}")
+
+
 class BucketedTable:
     """``{path}/b000000000003/_bucket=7/...``: bucket 7 as batch 3 left it."""
 

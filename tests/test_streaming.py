@@ -96,3 +96,13 @@ def test_stream_resumes_without_double_counting(spark, sf, tmp_path):
     first = rows_of(jobs.fetch_window_stream(spark, feed, work))
     again = rows_of(jobs.fetch_window_stream(spark, feed, work))  # restart on the same checkpoint
     assert first == again
+
+
+@pytest.mark.parametrize("stream", [jobs.raw_dedup_stream])
+def test_a_batch_stores_only_its_own_files(spark, tmp_path, stream):
+    """Texts that earlier batches stored are not written again."""
+    for day in (1, 2):
+        rows = [(f"e/day={day}/{n}.json", "e", "c", 2026, 9, day, T0 + timedelta(days=day), record(str(n), "bar")) for n in range(40)]
+        spark.createDataFrame(rows, RAW_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+    assert stream(spark, str(tmp_path / "feed"), str(tmp_path / "work")).count() in (1, 40)
+    assert spark.read.parquet(str(tmp_path / "work/state/files/b000000000001")).count() == 40
