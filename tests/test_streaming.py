@@ -99,7 +99,8 @@ def test_stream_resumes_without_double_counting(spark, sf, tmp_path):
 
 
 @pytest.mark.parametrize("stream", [
-    jobs.raw_dedup_stream, lambda spark, *a: jobs.silver_upsert_stream(spark, spark.createDataFrame([], RECORD_SCHEMA), *a)])
+    jobs.raw_dedup_stream, lambda spark, *a: jobs.silver_upsert_stream(spark, spark.createDataFrame([], RECORD_SCHEMA), *a),
+    lambda spark, *a: jobs.gold_refresh_stream(spark, spark.createDataFrame([], RECORD_SCHEMA), *a)])
 def test_a_batch_stores_only_its_own_files(spark, tmp_path, stream):
     """Texts that earlier batches stored are not written again."""
     for day in (1, 2):
