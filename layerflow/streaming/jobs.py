@@ -13,6 +13,8 @@ version from the same input, and the result never counts a batch twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +37,7 @@ from layerflow.streaming.state import BatchLog, BucketedTable
 
 def stage_as_files(df: DataFrame, order_col: str, n_files: int, path: str) -> str:
     """Write rows as ``n_files`` Parquet files split by ranges of ``order_col`` (a replayable feed)."""
-    df.repartitionByRange(n_files, order_col).sortWithinPartitions(order_col).write.parquet(path)
+    df.repartitionByRange(n_files, order_col).sortWithinPartitions(order_col).write.parquet(path, compression="zstd")
     return path
 
 
@@ -46,6 +48,22 @@ def stage_feed(df: DataFrame, order_col: str, n_batches: int, path: str) -> tupl
     return stage_as_files(df, order_col, n_batches * per_batch, path), per_batch
 
 
+def land_in_steps(df: DataFrame, order_col: str, n_steps: int, path: str) -> Iterator[int]:
+    """Append the rows to the feed at ``path`` in steps by ranges of the time ``order_col``; yields after each step.
+
+    Each step filters the input, so rows go to the feed without a shuffle.  Rows without a time come first.
+    """
+    time, shares = F.col(order_col), [k / n_steps for k in range(1, n_steps)]
+    found = df.agg(F.percentile_approx(F.unix_micros(time), shares, 10_000)).first()[0] if shares else None
+    cuts = sorted(set(found or []))
+    for step, (low, high) in enumerate(zip([None, *cuts], [*cuts, None])):
+        rows = df if low is None else df.filter(time >= F.timestamp_micros(F.lit(low)))
+        if high is not None:
+            rows = rows.filter((time < F.timestamp_micros(F.lit(high))) | time.isNull())
+        rows.write.mode("append").parquet(path, compression="zstd")
+        yield step
+
+
 def _run_to_end(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -53,6 +71,10 @@ def _run_to_end(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+#: As ``files_per_batch``: everything that has landed is one micro-batch.
+ALL_FILES = 2**31 - 1
+
+
 class BatchVersionedState:
     """A table stored as one Parquet folder per micro-batch id; the newest earlier batch is the input."""
 
@@ -89,64 +111,68 @@ class BatchVersionedState:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/b{batches[-1]:012d}")
 
 
-_BATCH = T.StructField("batch", T.LongType())
-LATEST_SCHEMA = T.StructType([RECORD_SCHEMA["id"], *(RAW_LINES_SCHEMA[c] for c in ("file_path", *RECORD_ORDER)), _BATCH])
-FILE_SCHEMA = T.StructType([*LATEST_SCHEMA, T.StructField("old_id", T.StringType())])
+#: A write with the id it holds; ``batch`` says which micro-batch brought it or, in the latest records, made it the latest.
+WRITE_SCHEMA = T.StructType([RECORD_SCHEMA["id"], *(RAW_LINES_SCHEMA[c] for c in ("file_path", *RECORD_ORDER)),
+                             T.StructField("batch", T.LongType())])
+_NEVER = -2**62
 
 
 class RawRecordState:
-    """The raw zone's files as they stand, and each id's latest record.
+    """All raw writes, and each id's latest record among the files as they stand.
 
-    A file's text is stored once, when it arrives.  Later batches read the log's small columns, and texts only
-    of records that they may replace: an id's latest record is known, and is looked for among all files only
-    when the file that held it came to hold something else.
+    A text is stored once, when it arrives, and moves once, to the other writes of its id.  The greatest write of an
+    id is its latest record unless its file was written again later; which of them were is found from hashes of
+    paths and texts.  Only for their ids is the latest record looked for among all files, by paths and texts
+    themselves, so hashes that agree by chance change nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        #: Each batch's writes that became their file's content; a file stands as its last batch left it.
-        self.files = BatchLog(spark, f"{root}/files", FILE_SCHEMA)
-        self.latest = BucketedTable(spark, f"{root}/latest", LATEST_SCHEMA, ["id"])
+        self.writes = BatchLog(spark, f"{root}/files", WRITE_SCHEMA)
+        self.latest = BucketedTable(spark, f"{root}/latest", WRITE_SCHEMA, ["id"])
         self.lost = BatchLog(spark, f"{root}/lost", T.StructType([RECORD_SCHEMA["id"]]))
+        self.searched = BatchLog(spark, f"{root}/searched", T.StructType([T.StructField("file", T.LongType())]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Fold a batch of raw writes in; returns the ids it affected, and the records of those that have one.
+        """Fold a batch of raw writes in; returns the records that became their id's latest, and the ids left without one.
 
-        A file may come to hold another id, or none; the id that it held before is affected too.
+        A file may come to hold another id, or none; the id that it held before then gets an earlier record, if there is one.
         """
-        changed = self._store(batch, batch_id)
-        ids = (changed.select("id").unionByName(changed.select(F.col("old_id").alias("id")))
-                      .filter(F.col("id").isNotNull()).distinct().checkpoint())
-        touched = self.latest.touched_by(ids)
-        stored = self.latest.read(batch_id, touched)
-        columns = LATEST_SCHEMA.fieldNames()
-        known = stored.join(ids, "id", "left_semi").unionByName(changed.filter(F.col("id").isNotNull()).select(*columns))
-        best = latest_per_key(known, ["id"], RECORD_ORDER).checkpoint()
-        self.lost.write(batch_id, best.filter(F.col("batch") < batch_id).join(changed.select("file_path"), "file_path", "left_semi")
-                                      .select("id"))
+        columns, number = WRITE_SCHEMA.fieldNames(), F.lit(batch_id).cast("long")
+        ident = parse_object("value", T.StructType([RECORD_SCHEMA["id"]]))["id"]
+        self.writes.write(batch_id, batch.withColumns({"id": ident, "batch": number}))
+        new = self.writes.read(batch_id, batch_id).filter(F.col("id").isNotNull())
+        best = latest_per_key(self.latest.read(batch_id).unionByName(new), ["id"], RECORD_ORDER).checkpoint()
+        self.lost.write(batch_id, self._written_again(best, batch_id))
         lost = self.lost.read(batch_id, batch_id)
+        touched = self.latest.touched_by(best.filter(F.col("batch") == number).select("id").unionByName(lost))
+        after = best.filter(self.latest.bucket().isin(touched))
         if not lost.isEmpty():
-            files = self.files.read(0, batch_id)
-            standing = files.groupBy("file_path").agg(F.max("batch").alias("batch"))
-            found = files.select(*columns).join(lost, "id", "left_semi").join(standing, ["file_path", "batch"], "left_semi")
-            best = best.join(lost, "id", "left_anti").unionByName(latest_per_key(found.select(*columns), ["id"], RECORD_ORDER))
-        self.latest.write(batch_id, stored.join(ids, "id", "left_anti").unionByName(best), touched)
-        return ids, _parsed(self.latest.read(batch_id + 1, touched).join(ids, "id", "left_semi"))
-
-    def _store(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Append the writes that are later than what their files held, with the id held before."""
-        incoming = latest_per_key(batch.select(*RAW_LINES_SCHEMA.fieldNames()), ["file_path"], WRITE_ORDER)
-        oldest = batch.agg(F.min(F.unix_micros("landed_at"))).first()[0]
-        # the time alone decides against writes from before the batch; only for others is the text compared
-        earlier = F.coalesce(F.unix_micros("landed_at") < F.lit(oldest), F.lit(False))
-        order = F.struct("landed_at", F.when(~earlier, F.col("value")).alias("value"))
-        before = latest_per_key(self.files.read(0, batch_id - 1)
-                                    .select("file_path", "batch", F.col("id").alias("old_id"), order.alias("_old")),
-                                ["file_path"], ["batch"]).drop("batch")
-        ident = parse_object("value", T.StructType([RECORD_SCHEMA["id"]]))["id"]
-        later = F.col("_old").isNull() | (F.struct(*WRITE_ORDER) > F.col("_old"))
-        self.files.write(batch_id, incoming.join(before, "file_path", "left").filter(later)
-                                           .withColumns({"id": ident, "batch": F.lit(batch_id).cast("long")}))
-        return self.files.read(batch_id, batch_id)
+            found = self._search(lost, batch_id).withColumn("batch", number)
+            after = after.join(lost, "id", "left_anti").unionByName(found.select(*columns))
+        self.latest.write(batch_id, after, touched)
+        latest = self.latest.read(batch_id + 1, touched)
+        kept = latest.select("id").join(lost, "id", "left_semi")
+        return _parsed(latest.filter(F.col("batch") == number)), lost.join(kept, "id", "left_anti").checkpoint()
+
+    def _written_again(self, best: DataFrame, batch_id: int) -> DataFrame:
+        """The ids whose greatest write may not be what its file holds now."""
+        time = F.coalesce(F.unix_micros("landed_at"), F.lit(_NEVER))
+        file, text = F.xxhash64("file_path"), F.xxhash64("value")
+        oldest = self.writes.read(batch_id, batch_id).agg(F.min(time)).first()[0]
+        writes = self.writes.read(0, batch_id)
+        if oldest is not None and oldest != _NEVER:  # writes from before the batch neither replace its own nor each other anew
+            writes = writes.filter(F.col("landed_at") >= F.timestamp_micros(F.lit(oldest)))
+        writes = writes.select(file.alias("file"), time.alias("time"), text.alias("text"))
+        mine = best.select("id", file.alias("_file"), time.alias("_time"), text.alias("_text"))
+        later = (F.col("time") > F.col("_time")) | ((F.col("time") == F.col("_time")) & (F.col("text") != F.col("_text")))
+        return mine.join(writes, (F.col("file") == F.col("_file")) & later, "left_semi").select("id")
+
+    def _search(self, ids: DataFrame, batch_id: int) -> DataFrame:
+        """The latest record of each of the ids among all files as they stand."""
+        writes, file = self.writes.read(0, batch_id), F.xxhash64("file_path")
+        self.searched.write(batch_id, writes.join(ids, "id", "left_semi").select(file.alias("file")).distinct())
+        near = writes.withColumn("file", file).join(self.searched.read(batch_id, batch_id), "file", "left_semi").drop("file")
+        return latest_per_key(latest_per_key(near, ["file_path"], WRITE_ORDER).join(ids, "id", "left_semi"), ["id"], RECORD_ORDER)
 
     def records(self) -> DataFrame:
         return _parsed(self.latest.read())
@@ -168,10 +194,12 @@ def raw_dedup_stream(spark: SparkSession, feed: str, work: str, files_per_batch:
 
 
 def stream_raw_dedup(spark: SparkSession, source_dir: str, n_batches: int = 4) -> DataFrame:
-    """Replay raw_lines as a stream of ``n_batches`` files in landed_at order and dedup it."""
+    """Replay raw_lines as a stream of ``n_batches`` micro-batches in landed_at order and dedup it."""
     work = new_work_dir(spark, "stream-raw-dedup")
-    feed, per_batch = stage_feed(read_input(spark, source_dir, "raw_lines"), "landed_at", n_batches, f"{work}/feed")
-    return raw_dedup_stream(spark, feed, work, per_batch)
+    feed = f"{work}/feed"
+    for _ in land_in_steps(read_input(spark, source_dir, "raw_lines"), "landed_at", n_batches, feed):
+        records = raw_dedup_stream(spark, feed, work, ALL_FILES)
+    return records
 
 
 def status_class(status) -> F.Column:
@@ -258,19 +286,17 @@ class KeyedTableState:
         if not self.table.batches():
             self.table.write(0, initial, list(range(self.table.n_buckets)))
 
-    def apply(self, ids: DataFrame, records: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Upsert the records of the affected ids; returns the ids' rows before and after.
+    def apply(self, records: DataFrame, gone: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Upsert the records; returns the rows of the buckets that this touches, before and after.
 
-        An id whose last raw record is gone gets back the rows it had at the start.
+        The ids in ``gone``, whose last raw record is gone, get back the rows they had at the start.
         """
-        touched = self.table.touched_by(ids)
+        touched = self.table.touched_by(records.select("id").unionByName(gone))
         before = self.table.read(batch_id + 1, touched)
-        lost = ids.join(records, "id", "left_anti")
-        restored = self.table.read(1, touched).join(lost, "id", "left_semi")
-        self.table.write(batch_id + 1, upsert_by_key(before.join(lost, "id", "left_anti"), records, ["id"])
+        restored = self.table.read(1, touched).join(gone, "id", "left_semi")
+        self.table.write(batch_id + 1, upsert_by_key(before.join(gone, "id", "left_anti"), records, ["id"])
                          .unionByName(restored), touched)
-        after = self.table.read(batch_id + 2, touched)
-        return before.join(ids, "id", "left_semi"), after.join(ids, "id", "left_semi")
+        return before, self.table.read(batch_id + 2, touched)
 
 
 class SummaryState:
@@ -285,7 +311,7 @@ class SummaryState:
             self._change(initial.select(*DIMS, "id", F.lit(1).alias("n")), 0)
 
     def apply(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
-        """Take rows out of their groups and put those that replace them into theirs."""
+        """Take rows out of their groups and put those that replace them into theirs; rows in both change nothing."""
         self._change(before.select(*DIMS, "id", F.lit(-1).alias("n"))
                            .unionByName(after.select(*DIMS, "id", F.lit(1).alias("n"))), batch_id + 1)
 
@@ -341,12 +367,16 @@ def gold_refresh_stream(spark: SparkSession, initial: DataFrame, feed: str, work
 def stream_silver_upsert(spark: SparkSession, source_dir: str, n_batches: int = 4) -> DataFrame:
     """Replay raw_lines as a stream of micro-batches upserted into directory_state."""
     work = new_work_dir(spark, "stream-silver")
-    feed, per_batch = stage_feed(read_input(spark, source_dir, "raw_lines"), "landed_at", n_batches, f"{work}/feed")
-    return silver_upsert_stream(spark, read_input(spark, source_dir, "directory_state"), feed, work, per_batch)
+    feed, initial = f"{work}/feed", read_input(spark, source_dir, "directory_state")
+    for _ in land_in_steps(read_input(spark, source_dir, "raw_lines"), "landed_at", n_batches, feed):
+        table = silver_upsert_stream(spark, initial, feed, work, ALL_FILES)
+    return table
 
 
 def stream_gold_refresh(spark: SparkSession, source_dir: str, n_batches: int = 4) -> DataFrame:
     """Replay raw_lines as a stream through the keyed table into the gold summary."""
     work = new_work_dir(spark, "stream-gold")
-    feed, per_batch = stage_feed(read_input(spark, source_dir, "raw_lines"), "landed_at", n_batches, f"{work}/feed")
-    return gold_refresh_stream(spark, read_input(spark, source_dir, "directory_state"), feed, work, per_batch)
+    feed, initial = f"{work}/feed", read_input(spark, source_dir, "directory_state")
+    for _ in land_in_steps(read_input(spark, source_dir, "raw_lines"), "landed_at", n_batches, feed):
+        summary = gold_refresh_stream(spark, initial, feed, work, ALL_FILES)
+    return summary

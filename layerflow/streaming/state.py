@@ -33,7 +33,7 @@ class BatchLog:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Append a batch's rows; a repeated batch replaces those that it wrote before."""
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/b{batch:012d}")
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/b{batch:012d}", compression="zstd")
 
 
 class BucketedTable:

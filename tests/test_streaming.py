@@ -90,6 +90,36 @@ def test_records_move_between_groups(spark, tmp_path):
         assert {r.brewery_type: r.quantity_of_breweries for r in got.collect()} == {"none": 0, **want}, n
 
 
+def raw_write(n, name, day, value, hour=None):
+    return f"e/day={day}/{name}.json", "e", "c", 2026, 9, day, T0 + timedelta(hours=n if hour is None else hour), value
+
+
+def test_only_records_that_became_the_latest_travel_on(spark, tmp_path):
+    """Late writes for older days change no record; of two texts written to a file at once, the greater one stands."""
+    state = jobs.RawRecordState(spark, str(tmp_path))
+    steps = [([raw_write(0, "a", 2, record("a", "micro")), raw_write(0, "b", 2, record("b", "micro"))], {"a": "micro", "b": "micro"}, set()),
+             ([raw_write(1, "a", 1, record("a", "large")), raw_write(1, "b", 3, record("b", "large"))], {"b": "large"}, set()),
+             ([raw_write(2, "b", 3, record("x", "bar"), hour=1)], {"x": "bar", "b": "micro"}, set()),
+             ([raw_write(3, "a", 2, "{"), raw_write(3, "a", 1, "{")], {}, {"a"})]
+    for n, (rows, want, gone) in enumerate(steps):
+        records, without = state.apply(spark.createDataFrame(rows, RAW_LINES_SCHEMA), n)
+        assert {r.id: r.brewery_type for r in records.collect()} == want, n
+        assert {r.id for r in without.collect()} == gone, n
+
+
+def test_writes_land_in_steps_by_time_without_a_shuffle(spark, tmp_path, monkeypatch):
+    rows = [raw_write(n % 10, str(n), 1, "{}") for n in range(40)]
+    df, seen = spark.createDataFrame(rows, RAW_LINES_SCHEMA), []
+    for name in ("repartition", "repartitionByRange", "sort", "orderBy"):
+        monkeypatch.delattr(type(df), name)
+    for _ in jobs.land_in_steps(df, "landed_at", 3, str(tmp_path / "feed")):
+        landed = {r.file_path: r.landed_at for r in spark.read.parquet(str(tmp_path / "feed")).collect()}
+        new = [landed[p] for p in landed.keys() - {p for step in seen for p in step[0]}]
+        assert not seen or min(new) > seen[-1][1]
+        seen.append((set(landed), max(new)))
+    assert len(seen) == 3 and len(landed) == 40
+
+
 def test_stream_resumes_without_double_counting(spark, sf, tmp_path):
     feed = jobs.stage_as_files(read_input(spark, sf, "detail_fetches"), "requested_at", 4, str(tmp_path / "feed"))
     work = str(tmp_path / "work")
