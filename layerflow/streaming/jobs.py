@@ -29,7 +29,7 @@ from layerflow.session import new_work_dir
 from layerflow.sources import rest
 from layerflow.sources.inputs import read_input
 from layerflow.sources.raw_zone import RECORD_ORDER, WRITE_ORDER
-from layerflow.streaming.state import BatchLog, BucketedTable
+from layerflow.streaming.state import RAW_WRITE_FILES, BatchLog, BucketedTable
 
 
 # --------------------------------------------------------------------------- helpers
@@ -60,7 +60,7 @@ def land_in_steps(df: DataFrame, order_col: str, n_steps: int, path: str) -> Ite
         rows = df if low is None else df.filter(time >= F.timestamp_micros(F.lit(low)))
         if high is not None:
             rows = rows.filter((time < F.timestamp_micros(F.lit(high))) | time.isNull())
-        rows.write.mode("append").parquet(path, compression="zstd")
+        rows.write.mode("append").options(**RAW_WRITE_FILES).parquet(path)
         yield step
 
 

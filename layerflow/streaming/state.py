@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 
 N_BUCKETS = 16
 
+#: How to store raw writes.  Most records stay as they are from day to day; with a dictionary of up to 32 MB, a file holds each
+#: text once, while Parquet's own limit of 1 MB is soon reached on large inputs, and texts are then stored with every write.
+RAW_WRITE_FILES = {"compression": "zstd", "parquet.dictionary.page.size": 32 * 2**20}
+
 
 class BatchLog:
     """``{path}/b000000000003/...``: the rows that batch 3 appended."""
@@ -33,7 +37,8 @@ class BatchLog:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Append a batch's rows; a repeated batch replaces those that it wrote before."""
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/b{batch:012d}", compression="zstd")
+        (rows.select(*self.schema.fieldNames()).write.mode("overwrite").options(**RAW_WRITE_FILES)
+             .parquet(f"{self.path}/b{batch:012d}"))
 
 
 class BucketedTable:
@@ -86,7 +91,7 @@ class BucketedTable:
                        .select(*empty, F.lit(False).alias("_row"), "_bucket"))
         (rows.select(*self.schema.fieldNames(), F.lit(True).alias("_row"), self.bucket().alias("_bucket"))
              .unionByName(markers).hint("rebalance", "_bucket")
-             .write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/b{batch:012d}"))
+             .write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/b{batch:012d}", compression="zstd"))
         for bucket in buckets:
             written = self._written.setdefault(bucket, [])
             for old in written[:-1]:  # a repeated batch still needs the version before it

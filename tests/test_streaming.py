@@ -120,6 +120,20 @@ def test_writes_land_in_steps_by_time_without_a_shuffle(spark, tmp_path, monkeyp
     assert len(seen) == 3 and len(landed) == 40
 
 
+def test_a_text_that_is_written_daily_is_stored_once(spark, tmp_path):
+    """2,700 texts of 512 random characters, each written on one day or on six; a tenth of the writes hold one placeholder."""
+    def stored(n_days):
+        n, root = F.when(F.col("id") % 10 == 0, 0).otherwise(F.col("id") % 3000), f"{tmp_path}/{n_days}"
+        text = F.concat(*[F.sha2(F.concat_ws("-", n, F.lit(k)), 256) for k in range(8)])
+        writes = spark.range(3000 * n_days, numPartitions=1).select(
+            F.lit("e/a.json").alias("file_path"), F.lit("e").alias("endpoint"), F.lit("c").alias("context"), F.lit(2026).alias("year"),
+            F.lit(9).alias("month"), F.lit(1).alias("day"), F.lit(T0).alias("landed_at"), text.alias("value"))
+        list(jobs.land_in_steps(writes, "landed_at", 1, f"{root}/feed"))
+        jobs.BatchLog(spark, f"{root}/log", RAW_LINES_SCHEMA).write(0, writes)
+        return [sum(f.stat().st_size for f in (tmp_path / str(n_days) / part).rglob("*.parquet")) for part in ("feed", "log")]
+    assert all(six < 1.5 * one for one, six in zip(stored(1), stored(6)))
+
+
 def test_stream_resumes_without_double_counting(spark, sf, tmp_path):
     feed = jobs.stage_as_files(read_input(spark, sf, "detail_fetches"), "requested_at", 4, str(tmp_path / "feed"))
     work = str(tmp_path / "work")
