gold_restatement: follow late files without shuffling every raw text for each step

Symptom: gold_restatement shuffled far more than it read: raw texts moved up to four times, and records were parsed again for each use.
Evidence: On 559,533 raw writes, Spark's event log showed 637 MB of shuffle written, 901 MB read and 285 CPU seconds; the history's records were worked out in full for the first dates and for the spans.
Fix: Records get their spans in one pass per id, with only the columns that the summary groups by; late files and their ids are looked up through small stored lists, which Spark broadcasts only while they are small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1803 -> 979 s, shuffle 6.12 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 520 -> 453 MB; at 6 GB of input CPU 9321 -> 4572 s, shuffle 37.38 -> 23.57 GB, spill 0.00 -> 0.00 GB, read 11.05 -> 11.02 GB, longest task 60 -> 52 s, peak JVM execution memory of a task 744 -> 738 MB; with hot keys, at 1 GB of input CPU 1822 -> 1035 s, shuffle 5.94 -> 2.70 GB, spill 0.05 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 907 -> 705 MB.

@@ -17,7 +17,7 @@ from layerflow.functions.json_text import read_records
 from layerflow.operators.aggregate import (group_approx_distinct, group_count_distinct,
                                            rollup_count_distinct, top_n_per_group)
 from layerflow.operators.dedup import latest_per_key
-from layerflow.schemas import GOLD_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
+from layerflow.schemas import GOLD_SCHEMA, RECORD_SCHEMA
 from layerflow.session import new_work_dir
 from layerflow.sources.inputs import read_input
 from layerflow.sources.raw_zone import scan_raw
@@ -113,16 +113,17 @@ def publish_summary(state: DataFrame, table: VersionedTable, retention_hours: fl
 # --------------------------------------------------------------------------- history
 
 
-def daily_snapshots(raw_lines: DataFrame) -> DataFrame:
+def daily_snapshots(raw_lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFrame:
     """Per id and partition date, the record the raw zone held that day.
 
     Files are taken as they stand (latest write), null ids dropped, and per id
-    and date the latest write (landed_at, then value) wins.
+    and date the latest write (landed_at, then value) wins.  Only the columns of
+    ``schema`` are parsed and shuffled.
     """
-    parsed = scan_raw(raw_lines).filter(F.col("id").isNotNull())
-    per_day = latest_per_key(parsed.select(*RECORD_COLUMNS, "year", "month", "day", "landed_at", "value"),
+    parsed = scan_raw(raw_lines, schema=schema).filter(F.col("id").isNotNull())
+    per_day = latest_per_key(parsed.select(*schema.fieldNames(), "year", "month", "day", "landed_at", "value"),
                              ["id", "year", "month", "day"], ["landed_at", "value"])
-    return per_day.select(*RECORD_COLUMNS, F.make_date("year", "month", "day").alias("snapshot_date"))
+    return per_day.select(*schema.fieldNames(), F.make_date("year", "month", "day").alias("snapshot_date"))
 
 
 def partition_dates(raw_lines: DataFrame) -> DataFrame:
@@ -165,29 +166,28 @@ def history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def backfill_summaries(state: DataFrame, raw: DataFrame) -> DataFrame:
     dates = partition_dates(raw)
-    snaps = daily_snapshots(raw).select("id", *DIMS, "snapshot_date")
-    first_seen = snaps.groupBy("id").agg(F.min("snapshot_date").alias("_first"))
     bounds = dates.agg(F.min("snapshot_date").alias("lo"), F.max("snapshot_date").alias("hi")).first()
     if bounds["lo"] is None:
         return dates.select("snapshot_date", *[F.lit(None).cast("string").alias(c) for c in DIMS],
                             F.lit(0).cast("long").alias("quantity_of_breweries")).limit(0)
     first_date, last_date = F.lit(bounds["lo"]), F.lit(bounds["hi"])
 
-    w = Window.partitionBy("id").orderBy("snapshot_date")
-    raw_spans = snaps.select(*DIMS, "id", F.col("snapshot_date").alias("_from"),
-                             F.lead("snapshot_date").over(w).alias("_to"),
-                             F.lit(1).alias("_ids"), F.lit(1).alias("_rows"))
-    base = (state.select(*DIMS, "id").distinct()
-            .join(first_seen, "id", "left")
-            .select(*DIMS, "id", first_date.alias("_from"), F.col("_first").alias("_to"),
-                    F.when(F.col("id").isNotNull(), 1).otherwise(0).alias("_ids"), F.lit(1).alias("_rows"))
-            .filter(F.col("_to").isNull() | (F.col("_to") > F.col("_from"))))
-    spans = raw_spans.unionByName(base)
-    events = (spans.select(*DIMS, F.col("_from").alias("d"), F.col("_ids").alias("di"), F.col("_rows").alias("dr"))
-              .unionByName(spans.filter(F.col("_to").isNotNull())
-                           .select(*DIMS, F.col("_to").alias("d"), (-F.col("_ids")).alias("di"),
-                                   (-F.col("_rows")).alias("dr")))
-              .groupBy(*DIMS, "d").agg(F.sum("di").alias("di"), F.sum("dr").alias("dr")))
+    # Each id's records from the last date back, then its stored rows: a record holds until the date of the one
+    # before it here, and stored rows hold until the id's first date.
+    snaps = daily_snapshots(raw, KEYED_DIMS).withColumn("_stored", F.lit(False))
+    stored = (state.select(*DIMS, "id").distinct()
+                   .withColumns({"snapshot_date": F.lit(None).cast("date"), "_stored": F.lit(True)}))
+    back = Window.partitionBy("id").orderBy(F.col("snapshot_date").desc_nulls_last(), "_stored")
+    so_far = back.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = (snaps.unionByName(stored)
+             .select(*DIMS, "_stored", F.when(F.col("_stored"), first_date).otherwise(F.col("snapshot_date")).alias("_from"),
+                     F.when(F.col("_stored"), F.min("snapshot_date").over(so_far)).otherwise(F.lag("snapshot_date").over(back)).alias("_to"),
+                     F.when(F.col("id").isNotNull(), 1).otherwise(0).alias("_ids"))
+             .filter(~F.col("_stored") | F.col("_to").isNull() | (F.col("_to") > F.col("_from"))))
+    enters = F.struct(F.col("_from").alias("d"), F.col("_ids").alias("di"), F.lit(1).alias("dr"))
+    leaves = F.struct(F.col("_to").alias("d"), (-F.col("_ids")).alias("di"), F.lit(-1).alias("dr"))
+    events = (spans.select(*DIMS, F.inline(F.when(F.col("_to").isNull(), F.array(enters)).otherwise(F.array(enters, leaves))))
+                   .groupBy(*DIMS, "d").agg(F.sum("di").alias("di"), F.sum("dr").alias("dr")))
     g = Window.partitionBy(*DIMS).orderBy("d")
     steps = (events.select(*DIMS, "d", F.sum("di").over(g).alias("ids"), F.sum("dr").over(g).alias("rows"),
                            F.lead("d").over(g).alias("_next"))
@@ -198,8 +198,8 @@ def backfill_summaries(state: DataFrame, raw: DataFrame) -> DataFrame:
                  .select("snapshot_date", *DIMS, F.col("ids").cast("long").alias("quantity_of_breweries")))
 
 
-def _spans_of_ids(writes: DataFrame) -> DataFrame:
-    """``id, *DIMS, snapshot_date``: the record of each id on every date on which it has one.
+def _spans_of_ids(writes: DataFrame, days: list) -> DataFrame:
+    """``id, *DIMS, snapshot_date``: the record of each id on every one of the dates ``days`` on which it has one.
 
     ``writes`` say from which date on, and until which (excluded; null: for good) they hold.  Of those that
     hold on a date, the one with the latest partition date, write time and text counts.
@@ -209,50 +209,60 @@ def _spans_of_ids(writes: DataFrame) -> DataFrame:
     greater = (Window.partitionBy("id").orderBy(*[F.col(c).desc() for c in order])
                      .rowsBetween(Window.unboundedPreceding, -1))
     replaced = F.min(F.when(F.col("_to").isNull(), F.col("_from"))).over(greater)
-    dates = F.filter("_dates", lambda d: (d >= F.col("_from")) & F.coalesce(d < F.col("_until"), F.lit(True)))
+    dates = F.filter(F.lit(days), lambda d: (d >= F.col("_from")) & F.coalesce(d < F.col("_until"), F.lit(True)))
     held = (writes.withColumn("_until", F.least("_to", replaced))
                   .filter(F.col("_until").isNull() | (F.col("_until") > F.col("_from")))
                   .select("id", *DIMS, *order, F.explode(dates).alias("snapshot_date")))
     return latest_per_key(held, ["id", "snapshot_date"], order).select("id", *DIMS, "snapshot_date")
 
 
+def _kept(rows: DataFrame, path: str) -> DataFrame:
+    """The rows, written to ``path``: joins then know their size, and broadcast them only if they are few."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def restated_summaries(state: DataFrame, raw: DataFrame) -> DataFrame:
     """Past summary figures that differ from those that could be computed on their own date.
 
     Only ids in files that were written after their partition's date can differ, so only these are followed
-    through both histories; what they change is then set against the restated summary.
+    through both histories; what they change is then set against the restated summary.  Files are looked up by
+    hashes of their paths: one that is followed because of an equal hash has the same records in both histories.
     """
+    work = new_work_dir(raw.sparkSession, "restatement")
     days = sorted(r[0] for r in partition_dates(raw).collect())  # one row per day of history
     day, landed = F.make_date("year", "month", "day"), local_date("landed_at")
-    late_files = raw.filter(landed > day).select("file_path").distinct()
-    files = (read_records(raw.join(late_files, "file_path", "left_semi"), "value", KEYED_DIMS, ["file_path", "landed_at", "value",
-                          day.alias("_day"), F.greatest(day, landed).alias("_from")]))
-    ids = files.select("id").filter(F.col("id").isNotNull()).distinct().checkpoint()
+    named = raw.filter(F.col("file_path").isNotNull()).withColumn("_file", F.xxhash64("file_path"))
+    only_id = StructType([RECORD_SCHEMA["id"]])
+    late_files = _kept(named.filter(landed > day).select("_file").distinct(), f"{work}/late")
+    late = read_records(named.join(late_files, "_file", "left_semi"), "value", only_id, [])
+    # null ids are dropped afterwards: Spark would test for them before the join, and so parse all files
+    ids = _kept(late.distinct(), f"{work}/ids").filter(F.col("id").isNotNull())
     if ids.isEmpty():
         return backfill_summaries(state, raw).select("snapshot_date", *DIMS, F.lit(0).cast("long").alias("published"),
                                                      F.lit(0).cast("long").alias("restated"),
                                                      F.lit(0).cast("long").alias("delta")).limit(0)
-    # all writes of all files that ever held one of these ids
-    parsed = read_records(raw, "value", KEYED_DIMS, ["file_path", "landed_at", "value", day.alias("_day"),
-                                                     F.greatest(day, landed).alias("_from")])
-    paths = parsed.join(ids, "id", "left_semi").select("file_path").distinct()
-    writes = parsed.join(paths, "file_path", "left_semi").distinct().withColumn("_dates", F.lit(days)).checkpoint()
-
-    later = Window.partitionBy("file_path").orderBy("landed_at", "value")
-    published = writes.withColumn("_to", F.lead("_from").over(later))
-    last = Window.partitionBy("file_path").orderBy(F.desc("landed_at"), F.desc("value"))
-    restated = (writes.withColumn("_rank", F.row_number().over(last)).filter("_rank = 1").drop("_rank")
-                      .withColumn("_from", F.col("_day")).withColumn("_to", F.lit(None).cast("date")))
+    # all writes of all files that ever held one of these ids, each until the next write of its file
+    holders = read_records(named, "value", only_id, ["_file"]).join(ids, "id", "left_semi")
+    files = _kept(holders.select("_file").distinct(), f"{work}/files")
+    later = Window.partitionBy("_file", "file_path").orderBy("landed_at", "value")
+    writes = (read_records(named.join(files, "_file", "left_semi"), "value", KEYED_DIMS,
+                           ["_file", "file_path", "landed_at", "value", day.alias("_day"), F.greatest(day, landed).alias("_from")])
+              .withColumns({"_to": F.lead("_from").over(later), "_last": F.lead(F.lit(False), 1, True).over(later)})
+              .drop("_file", "file_path").filter(F.col("id").isNotNull()).join(ids, "id", "left_semi").checkpoint())
+    restated = writes.filter("_last").withColumn("_from", F.col("_day")).withColumn("_to", F.lit(None).cast("date"))
 
     stored = (state.select("id", *DIMS).distinct().join(ids, "id", "left_semi")
-                   .withColumn("snapshot_date", F.explode(F.lit(days))))
+                   .select("id", *DIMS, F.explode(F.lit(days)).alias("snapshot_date"), F.lit(True).alias("_stored")))
 
     def members(history: DataFrame, sign: int) -> DataFrame:
-        raw_rows = _spans_of_ids(history.filter(F.col("id").isNotNull())).join(ids, "id", "left_semi")
-        kept = stored.join(raw_rows, ["id", "snapshot_date"], "left_anti")
-        return raw_rows.unionByName(kept).withColumn("_n", F.lit(sign))
+        """Each id's record on each date or, where it has none, its stored rows."""
+        rows = _spans_of_ids(history, days).withColumn("_stored", F.lit(False)).unionByName(stored)
+        without_record = F.min("_stored").over(Window.partitionBy("id", "snapshot_date"))
+        return (rows.withColumn("_without", without_record).filter(F.col("_stored") == F.col("_without"))
+                    .select("snapshot_date", *DIMS, F.lit(sign).alias("_n")))
 
-    changes = (members(restated, 1).unionByName(members(published, -1))
+    changes = (members(restated, 1).unionByName(members(writes, -1))
                .groupBy("snapshot_date", *DIMS).agg(F.sum("_n").alias("delta")).filter(F.col("delta") != 0))
     now = backfill_summaries(state, raw).select(F.col("snapshot_date").alias("_d"), *[F.col(c).alias(f"_{c}") for c in DIMS],
                                                 "quantity_of_breweries")

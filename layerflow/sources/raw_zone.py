@@ -56,19 +56,19 @@ def file_id(path_col="file_path"):
     return F.regexp_replace(F.regexp_extract(F.col(path_col), "([^/]*)\\z", 1), "\\.json\\z", "")
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Parse each file's value under the 16 stored columns, keeping the file's own columns.
+def parse_files(files: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFrame:
+    """Parse each file's value under the 16 stored columns or some of them, keeping the file's own columns.
 
-    A value that is not one complete JSON object gives null in all 16 columns.
+    A value that is not one complete JSON object gives null in all these columns.
     """
     own = ["file_path", "year", "month", "day", "landed_at", "value"]
     own += [c for c in ("endpoint", "context") if c in files.columns]
-    return read_records(files, "value", RECORD_SCHEMA, own, whether="is_object")
+    return read_records(files, "value", schema, own, whether="is_object")
 
 
-def scan_raw(raw_lines: DataFrame, from_date=None, to_date=None) -> DataFrame:
+def scan_raw(raw_lines: DataFrame, from_date=None, to_date=None, schema: StructType = RECORD_SCHEMA) -> DataFrame:
     """The raw zone as its files stand, parsed: one row per file_path."""
-    return parse_files(effective_files(restrict_dates(raw_lines, from_date, to_date)))
+    return parse_files(effective_files(restrict_dates(raw_lines, from_date, to_date)), schema)
 
 
 def latest_records(parsed: DataFrame) -> DataFrame:

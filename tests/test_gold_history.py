@@ -4,7 +4,7 @@ import json
 import random
 from datetime import date, datetime, timedelta, timezone
 
-from layerflow.plans.gold import history_backfill, restated_summaries, stored_history
+from layerflow.plans.gold import backfill_summaries, history_backfill, restated_summaries, stored_history
 from layerflow.schemas import RAW_LINES_SCHEMA, RECORD_SCHEMA
 
 
@@ -65,6 +65,24 @@ def test_random_histories(spark):
     assert found > 10
 
 
+def test_repeated_writes_and_ids_count_once(spark):
+    days = [date(2026, 9, d) for d in (1, 2, 3)]
+    writes = [("p1", days[0], datetime(2026, 9, 1, 12), '{"id":"a","brewery_type":"micro"}'),
+              ("p1", days[0], datetime(2026, 9, 3, 12), '{"id":"b"}'),  # the file comes to hold another id
+              ("q2", days[1], datetime(2026, 9, 2, 12), '{"id":"a"}'), ("r3", days[2], datetime(2026, 9, 4, 12), '{"id":null}'),
+              ("s3", days[2], datetime(2026, 9, 5, 12), "{")]
+    stored = [("a", "bar"), ("a", "bar"), ("a", "old"), (None, "none")]
+    once = check(spark, stored, writes)
+    assert once and check(spark, stored, writes * 2) == once
+    assert check(spark, stored, writes[3:] * 2) == []  # late files without an id change nothing
+
+
+def test_the_history_is_read_once_for_its_records_and_once_for_its_dates(spark, odd):
+    state, raw = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("directory_state", "raw_lines"))
+    plan = backfill_summaries(state, raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [file_path") == 2
+
+
 def test_a_stopped_backfill_goes_on_where_it_was(spark, odd, tmp_path):
     want = sorted(map(str, history_backfill(spark, odd).collect()))
     out = tmp_path / "snapshots"
