@@ -12,7 +12,7 @@ from layerflow.operators.dedup import latest_per_key
 from layerflow.plans.bronze import landed_objects, latest_complete_runs
 from layerflow.plans.gold import DIMS
 from layerflow.schemas import RECORD_COLUMNS, RECORD_SCHEMA
-from layerflow.session import new_work_dir
+from layerflow.session import new_work_dir, stored_rows
 from layerflow.sources.inputs import read_input
 from layerflow.sources.raw_store import PLACE, read_files, write_files
 from layerflow.sources.raw_zone import RECORD_ORDER, effective_files, file_id
@@ -64,9 +64,13 @@ def filled_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def with_landed(raw_lines: DataFrame, detail_fetches: DataFrame, job_runs: DataFrame) -> DataFrame:
-    """The raw zone's files after the runs' objects were landed: an object replaces any file at its place."""
+    """The raw zone's files after the runs' objects were landed: an object replaces any file at its place.
+
+    The objects are worked out once, for their rows and for the files that they replace.
+    """
     landed = (landed_objects(detail_fetches, job_runs, keep=["requested_at"])
               .withColumnRenamed("id", "file_id").withColumnRenamed("requested_at", "landed_at"))
+    landed = stored_rows(landed, new_work_dir(landed.sparkSession, "landed"))
     stored = effective_files(raw_lines).select(*PLACE, file_id().alias("file_id"), "landed_at", "value")
     return landed.unionByName(stored.join(landed, [*PLACE, "file_id"], "left_anti"))
 

@@ -18,7 +18,7 @@ from layerflow.operators.aggregate import (group_approx_distinct, group_count_di
                                            rollup_count_distinct, top_n_per_group)
 from layerflow.operators.dedup import latest_per_key
 from layerflow.schemas import GOLD_SCHEMA, RECORD_SCHEMA
-from layerflow.session import new_work_dir
+from layerflow.session import new_work_dir, stored_rows
 from layerflow.sources.inputs import read_input
 from layerflow.sources.raw_zone import scan_raw
 from layerflow.sources.tables import VersionedTable
@@ -216,12 +216,6 @@ def _spans_of_ids(writes: DataFrame, days: list) -> DataFrame:
     return latest_per_key(held, ["id", "snapshot_date"], order).select("id", *DIMS, "snapshot_date")
 
 
-def _kept(rows: DataFrame, path: str) -> DataFrame:
-    """The rows, written to ``path``: joins then know their size, and broadcast them only if they are few."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def restated_summaries(state: DataFrame, raw: DataFrame) -> DataFrame:
     """Past summary figures that differ from those that could be computed on their own date.
 
@@ -234,17 +228,17 @@ def restated_summaries(state: DataFrame, raw: DataFrame) -> DataFrame:
     day, landed = F.make_date("year", "month", "day"), local_date("landed_at")
     named = raw.filter(F.col("file_path").isNotNull()).withColumn("_file", F.xxhash64("file_path"))
     only_id = StructType([RECORD_SCHEMA["id"]])
-    late_files = _kept(named.filter(landed > day).select("_file").distinct(), f"{work}/late")
+    late_files = stored_rows(named.filter(landed > day).select("_file").distinct(), f"{work}/late")
     late = read_records(named.join(late_files, "_file", "left_semi"), "value", only_id, [])
     # null ids are dropped afterwards: Spark would test for them before the join, and so parse all files
-    ids = _kept(late.distinct(), f"{work}/ids").filter(F.col("id").isNotNull())
+    ids = stored_rows(late.distinct(), f"{work}/ids").filter(F.col("id").isNotNull())
     if ids.isEmpty():
         return backfill_summaries(state, raw).select("snapshot_date", *DIMS, F.lit(0).cast("long").alias("published"),
                                                      F.lit(0).cast("long").alias("restated"),
                                                      F.lit(0).cast("long").alias("delta")).limit(0)
     # all writes of all files that ever held one of these ids, each until the next write of its file
     holders = read_records(named, "value", only_id, ["_file"]).join(ids, "id", "left_semi")
-    files = _kept(holders.select("_file").distinct(), f"{work}/files")
+    files = stored_rows(holders.select("_file").distinct(), f"{work}/files")
     later = Window.partitionBy("_file", "file_path").orderBy("landed_at", "value")
     writes = (read_records(named.join(files, "_file", "left_semi"), "value", KEYED_DIMS,
                            ["_file", "file_path", "landed_at", "value", day.alias("_day"), F.greatest(day, landed).alias("_from")])

@@ -63,6 +63,7 @@ def test_landed_files_are_worked_out_once(spark, tmp_path, monkeypatch):
     folder = write(spark, tmp_path, raw_lines=lines, detail_fetches=[], job_runs=[run(1, "x")])
     assert [(r.city, r.quantity_of_breweries) for r in datasets.dataset_summaries(spark, folder).collect()] == [("C", 1)]
     assert inputs and not any("raw_lines" in f for f in inputs)
-    datasets.write_files(datasets.with_landed(*(datasets.read_input(spark, folder, t) for t in ("raw_lines", "detail_fetches", "job_runs"))),
-                         f"{folder}/zone")
+    files = datasets.with_landed(*(datasets.read_input(spark, folder, t) for t in ("raw_lines", "detail_fetches", "job_runs")))
+    assert not any("detail_fetches" in f for f in files.inputFiles())  # landed objects are worked out once too
+    datasets.write_files(files, f"{folder}/zone")
     assert datasets.build_dataset_tables(spark, f"{folder}/zone", f"{folder}/built") == 2  # files without an id

@@ -55,3 +55,18 @@ def test_landing_status_names_the_run_whose_object_stands(spark, tmp_path):
     got = landing_status(table, str(tmp_path / "zone")).drop("endpoint", "context").collect()
     assert sorted(map(tuple, got)) == [(1, "a", 1, 2, "Loaded", 2), (1, "b", 1, 1, "Loaded", 1), (2, "a", 5, 1, "Loaded", 2),
                                        (3, "b", 1, 1, "Not Loaded", None)]
+
+
+def test_texts_are_shuffled_once_when_read(spark, tmp_path):
+    """Files that share a text in one day each get it back once; the join uses the rows as they were grouped."""
+    root = str(tmp_path)
+    write_files(files(spark, ("a", "{}"), ("b", "{}"), ("c", "{\n}"), ("d", "")), root)
+    assert contents(spark, root) == [(30, "a", "{}"), (30, "b", "{}"), (30, "c", "{\n}"), (30, "d", "")]
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = read_files(spark, root)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert plan.count("Exchange hashpartitioning") == 2
