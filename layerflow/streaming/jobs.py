@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,9 +114,17 @@ class BatchVersionedState:
 #: A write with the id it holds; ``batch`` says which micro-batch brought it or, in the latest records, made it the latest.
 WRITE_SCHEMA = T.StructType([RECORD_SCHEMA["id"], *(RAW_LINES_SCHEMA[c] for c in ("file_path", *RECORD_ORDER)),
                              T.StructField("batch", T.LongType())])
+#: The log also has each write's time as a number: Parquet keeps its range in every file, which it does not for timestamps,
+#: so that reading late writes skips the files of older batches.
+LOG_SCHEMA = T.StructType([*WRITE_SCHEMA, T.StructField("time", T.LongType())])
 _NEVER = -2**62
 
 
+def _write_time() -> F.Column:
+    """``landed_at`` in microseconds; writes without a time come before all others."""
+    return F.coalesce(F.unix_micros("landed_at"), F.lit(_NEVER))
+
+
 class RawRecordState:
     """All raw writes, and each id's latest record among the files as they stand.
 
@@ -127,7 +135,7 @@ class RawRecordState:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.writes = BatchLog(spark, f"{root}/files", WRITE_SCHEMA)
+        self.writes = BatchLog(spark, f"{root}/files", LOG_SCHEMA)
         self.latest = BucketedTable(spark, f"{root}/latest", WRITE_SCHEMA, ["id"])
         self.lost = BatchLog(spark, f"{root}/lost", T.StructType([RECORD_SCHEMA["id"]]))
         self.searched = BatchLog(spark, f"{root}/searched", T.StructType([T.StructField("file", T.LongType())]))
@@ -139,10 +147,12 @@ class RawRecordState:
         """
         columns, number = WRITE_SCHEMA.fieldNames(), F.lit(batch_id).cast("long")
         ident = parse_object("value", T.StructType([RECORD_SCHEMA["id"]]))["id"]
-        self.writes.write(batch_id, batch.withColumns({"id": ident, "batch": number}))
-        new = self.writes.read(batch_id, batch_id).filter(F.col("id").isNotNull())
+        times = Observation()
+        self.writes.write(batch_id, batch.withColumns({"id": ident, "batch": number, "time": _write_time()})
+                                         .observe(times, F.min("time").alias("oldest")))
+        new = self.writes.read(batch_id, batch_id).filter(F.col("id").isNotNull()).select(*columns)
         best = latest_per_key(self.latest.read(batch_id).unionByName(new), ["id"], RECORD_ORDER).checkpoint()
-        self.lost.write(batch_id, self._written_again(best, batch_id))
+        self.lost.write(batch_id, self._written_again(best, batch_id, times.get["oldest"]))
         lost = self.lost.read(batch_id, batch_id)
         touched = self.latest.touched_by(best.filter(F.col("batch") == number).select("id").unionByName(lost))
         after = best.filter(self.latest.bucket().isin(touched))
@@ -154,14 +164,12 @@ class RawRecordState:
         kept = latest.select("id").join(lost, "id", "left_semi")
         return _parsed(latest.filter(F.col("batch") == number)), lost.join(kept, "id", "left_anti").checkpoint()
 
-    def _written_again(self, best: DataFrame, batch_id: int) -> DataFrame:
-        """The ids whose greatest write may not be what its file holds now."""
-        time = F.coalesce(F.unix_micros("landed_at"), F.lit(_NEVER))
-        file, text = F.xxhash64("file_path"), F.xxhash64("value")
-        oldest = self.writes.read(batch_id, batch_id).agg(F.min(time)).first()[0]
+    def _written_again(self, best: DataFrame, batch_id: int, oldest: int | None) -> DataFrame:
+        """The ids whose greatest write may not be what its file holds now; ``oldest`` is the first write time in the batch."""
+        file, text, time = F.xxhash64("file_path"), F.xxhash64("value"), _write_time()
         writes = self.writes.read(0, batch_id)
         if oldest is not None and oldest != _NEVER:  # writes from before the batch neither replace its own nor each other anew
-            writes = writes.filter(F.col("landed_at") >= F.timestamp_micros(F.lit(oldest)))
+            writes = writes.filter((F.col("time") >= oldest) | F.col("time").isNull())  # null: logged before the column was there
         writes = writes.select(file.alias("file"), time.alias("time"), text.alias("text"))
         mine = best.select("id", file.alias("_file"), time.alias("_time"), text.alias("_text"))
         later = (F.col("time") > F.col("_time")) | ((F.col("time") == F.col("_time")) & (F.col("text") != F.col("_text")))
@@ -169,7 +177,7 @@ class RawRecordState:
 
     def _search(self, ids: DataFrame, batch_id: int) -> DataFrame:
         """The latest record of each of the ids among all files as they stand."""
-        writes, file = self.writes.read(0, batch_id), F.xxhash64("file_path")
+        writes, file = self.writes.read(0, batch_id).select(*WRITE_SCHEMA.fieldNames()), F.xxhash64("file_path")
         self.searched.write(batch_id, writes.join(ids, "id", "left_semi").select(file.alias("file")).distinct())
         near = writes.withColumn("file", file).join(self.searched.read(batch_id, batch_id), "file", "left_semi").drop("file")
         return latest_per_key(latest_per_key(near, ["file_path"], WRITE_ORDER).join(ids, "id", "left_semi"), ["id"], RECORD_ORDER)

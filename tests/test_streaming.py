@@ -3,6 +3,7 @@
 import json
 from datetime import datetime, timedelta, timezone
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,33 @@ def test_only_records_that_became_the_latest_travel_on(spark, tmp_path):
         assert {r.id for r in without.collect()} == gone, n
 
 
+def test_older_batches_are_skipped_when_rewritten_files_are_looked_for(spark, tmp_path):
+    """Only writes from the batch's first write time on matter; their times lie in the log so that Parquet can leave out the rest."""
+    state = jobs.RawRecordState(spark, str(tmp_path))
+    for n in (0, 1):
+        state.apply(spark.createDataFrame([raw_write(n, str(n), 1, record(str(n), "micro"))], RAW_LINES_SCHEMA), n)
+    plan = state._written_again(state.latest.read(), 1, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(time,5)" in plan
+    for file in (tmp_path / "files").rglob("*.parquet"):
+        groups = pq.ParquetFile(file).metadata
+        assert all(groups.row_group(k).column(groups.num_columns - 1).statistics.has_min_max for k in range(groups.num_row_groups))
+
+
+def test_empty_batches_and_writes_without_a_time(spark, tmp_path):
+    """The first batch is logged as it was before the log had the times as numbers."""
+    state = jobs.RawRecordState(spark, str(tmp_path))
+    log = jobs.BatchLog(spark, f"{tmp_path}/files", jobs.WRITE_SCHEMA)
+    timeless = (*raw_write(0, "c", 2, record("c", "bar"))[:6], None, record("c", "bar"))
+    steps = [([raw_write(5, "a", 2, record("a", "micro"))], {"a": "micro"}, set()), ([], {}, set()),
+             ([raw_write(3, "a", 2, record("b", "large"))], {}, {"b"}),  # arrives late: the file holds a since
+             ([timeless], {"c": "bar"}, set())]
+    for n, (rows, want, gone) in enumerate(steps):
+        records, without = state.apply(spark.createDataFrame(rows, RAW_LINES_SCHEMA), n)
+        assert ({r.id: r.brewery_type for r in records.collect()}, {r.id for r in without.collect()}) == (want, gone), n
+        if n == 0:
+            log.write(0, spark.createDataFrame(log.read(0, 0).collect(), jobs.WRITE_SCHEMA))
+
+
 def test_writes_land_in_steps_by_time_without_a_shuffle(spark, tmp_path, monkeypatch):
     rows = [raw_write(n % 10, str(n), 1, "{}") for n in range(40)]
     df, seen = spark.createDataFrame(rows, RAW_LINES_SCHEMA), []
